@@ -70,7 +70,8 @@ def archive_ranges(
     ``names`` maps part_id to archive name; existing archive folders are never written.
     Returns the count and checksum of each written archive as read back from storage.
     """
-    todo = {p: n for p, n in names.items() if not ST.exists(spark, f"{archive_root}/{ARCHIVE_COL}={n}")}
+    present = ST.list_values(spark, archive_root, ARCHIVE_COL)
+    todo = {p: n for p, n in names.items() if n not in present}
     if todo:
         mapping = spark.createDataFrame([(int(p), n) for p, n in todo.items()], f"{ST.PART_COL} long, {ARCHIVE_COL} string")
         rows = ST.read_table(spark, path, schema).where(F.col(ST.PART_COL).isin(list(todo)))
@@ -81,7 +82,8 @@ def archive_ranges(
 
 def archive_summaries(spark: SparkSession, archive_root: str, schema: T.StructType, names: list[str]) -> dict[str, RangeSummary]:
     """Count and checksum of archives as stored."""
-    present = [n for n in names if ST.exists(spark, f"{archive_root}/{ARCHIVE_COL}={n}")]
+    stored = ST.list_values(spark, archive_root, ARCHIVE_COL)
+    present = [n for n in names if n in stored]
     if not present:
         return {}
     s = T.StructType([f for f in schema.fields if f.name != ST.PART_COL] + [T.StructField(ARCHIVE_COL, T.StringType())])

@@ -8,6 +8,7 @@ stable ``part_id``: its lower bound as the long yyyyMMddHHmm, and 0 for the firs
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,7 +97,18 @@ class _Grid:
     first: object  # smallest boundary; keys below it and NULL keys go to bucket -2
     tail: object  # keys at or above it go to bucket -1
     integer: bool
-    grain: int  # bucket width: seconds for times, key units for integers
+    grain: int  # bucket width: 86400 or 3600 seconds for times, key units for integers
+    size: int  # rows of the expanded range table
+
+
+_EPOCH_ORDINAL = datetime.date(1970, 1, 1).toordinal()
+
+
+def _py_bucket(v, grid: _Grid) -> int:
+    if grid.integer:
+        return int(v) // grid.grain
+    days = v.date().toordinal() - _EPOCH_ORDINAL
+    return days * 24 + v.hour if grid.grain == 3600 else days
 
 
 def _bucket(key: Column, grid: _Grid) -> Column:
@@ -108,22 +120,26 @@ def _bucket(key: Column, grid: _Grid) -> Column:
     return d
 
 
-def _grid_for(ranges: DataFrame, integer: bool, grain: int) -> _Grid | None:
-    """Collect the two scalars that fix the bucket grid (control-sized ranges table)."""
-    lo_c, hi_c = ("lo_key", "hi_key") if integer else ("lo", "hi")
-    first_row = ranges.agg(F.min(hi_c).alias("first")).first()
-    first = first_row["first"] if first_row else None
-    if first is None:
+def _grid_for(ranges: DataFrame, integer: bool, grain: str) -> _Grid | None:
+    """Fix the bucket grid from the layout's upper bounds (one small collect).
+
+    The ranges of one layout are control data, bounded by its boundary count.
+    """
+    hi_c = "hi_key" if integer else "hi"
+    his = sorted(r[0] for r in ranges.where(F.col(hi_c).isNotNull()).select(hi_c).distinct().collect())
+    if not his:
         return None
-    grid0 = _Grid(first=first, tail=first, integer=integer, grain=grain)
-    first_bucket = ranges.select(_bucket(F.lit(first), grid0).alias("b")).first()["b"]
-    tail = (
-        ranges.where(F.col(hi_c).isNotNull())
-        .where(_bucket(F.col(hi_c), grid0) <= F.lit(first_bucket + MAX_DENSE_BUCKETS))
-        .agg(F.max(hi_c).alias("t"))
-        .first()["t"]
-    )
-    return _Grid(first=first, tail=tail, integer=integer, grain=grain)
+    if integer:
+        g = 1
+        while (his[-1] - his[0]) // g > MAX_DENSE_BUCKETS:
+            g *= 10
+    else:
+        g = 3600 if grain == "hour" else 86400
+    probe = _Grid(his[0], his[0], integer, g, 0)
+    b0 = _py_bucket(his[0], probe)
+    tail = max(h for h in his if _py_bucket(h, probe) <= b0 + MAX_DENSE_BUCKETS)
+    size = 1 + len([h for h in his if h > tail]) + (_py_bucket(tail, probe) - b0 + 1) + len(his)
+    return _Grid(his[0], tail, integer, g, size)
 
 
 def expand_ranges(ranges: DataFrame, grid: _Grid) -> DataFrame:
@@ -163,18 +179,9 @@ def assign_ranges(
     ``BROADCAST_ROW_LIMIT``; otherwise both sides are shuffled on the bucket and adaptive
     execution splits a hot bucket.
     """
-    keep = tuple(keep)
-    k = F.col(key)
-    if integer:
-        span = ranges.agg(F.min("hi_key").alias("a"), F.max("hi_key").alias("b")).first()
-        g = 1
-        if span and span["a"] is not None:
-            while (span["b"] - span["a"]) // g > MAX_DENSE_BUCKETS:
-                g *= 10
-        grid = _grid_for(ranges, True, g)
-    else:
-        grid = _grid_for(ranges, False, 3600 if grain == "hour" else 86400)
     payload = list(keep)
+    k = F.col(key)
+    grid = _grid_for(ranges, integer, grain)
     if grid is None:
         # No boundaries: the whole table is one open range.
         single = {
@@ -197,8 +204,7 @@ def assign_ranges(
     expanded = expand_ranges(ranges, grid).select(
         F.col("_bucket").alias("_rb"), *[F.col(c).alias(f"_r_{c}") for c in side_cols]
     )
-    n_rows = expanded.count()
-    right = F.broadcast(expanded) if n_rows <= BROADCAST_ROW_LIMIT else expanded
+    right = F.broadcast(expanded) if grid.size <= BROADCAST_ROW_LIMIT else expanded
     left = df.withColumn("_kb", bucket)
     rlo, rhi = F.col(f"_r_{lo_c}"), F.col(f"_r_{hi_c}")
     cond = (F.col("_kb") == F.col("_rb")) & (

@@ -129,13 +129,6 @@ def _token(r, integer: bool) -> str:
     return r["hi"].strftime("%Y%m%d_%H%M%S") + f"{r['hi'].microsecond // 1000:03d}"
 
 
-def _size_mb(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength() // 1_048_576) if fs.exists(p) else 0
-
-
 def _value(df: DataFrame):
     w = key_width("boundary_key")
     return F.coalesce(F.col("boundary"), F.when(w.isin(6, 8, 10), decode_date_key(F.col("boundary_key"))))
@@ -244,7 +237,8 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
             summ = summaries[spec.table_name]
             keep = conflicts.get(spec.table_name, set())
             drop = [p for p in ids if p not in keep]
-            sizes = {p: _size_mb(spark, f"{path}/{ST.PART_COL}={p}") for p in drop} if not dry_run else {}
+            stored = ST.part_sizes(spark, path, spec.schema, drop) if not dry_run else {}
+            sizes = {p: stored.get(p, 0) // 1_048_576 for p in drop}
             if not dry_run:
                 ST.delete_parts(spark, path, drop)
             for r in expired:

@@ -60,15 +60,44 @@ def delete_parts(spark: SparkSession, path: str, part_ids) -> int:
     """Delete range folders under a table root this library laid out; returns folders removed."""
     if not exists(spark, path.rstrip("/") + "/" + MARKER):
         raise PermissionError(f"{path} is not a range-partitioned table written by this library")
+    present = set(list_part_ids(spark, path))
+    fs, root = _path(spark, path)
+    jvm = spark.sparkContext._jvm
     n = 0
     for pid in part_ids:
-        fs, p = _path(spark, f"{path.rstrip('/')}/{PART_COL}={int(pid)}")
-        if fs.exists(p):
-            fs.delete(p, True)
+        if int(pid) in present:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(root, f"{PART_COL}={int(pid)}"), True)
             n += 1
     return n
 
 
+def part_sizes(spark: SparkSession, path: str, schema: T.StructType, part_ids) -> dict[int, int]:
+    """Bytes stored per range folder, from the scan's file metadata (no data columns read)."""
+    ids = [int(p) for p in part_ids]
+    if not ids:
+        return {}
+    files = (
+        read_table(spark, path, schema)
+        .where(F.col(PART_COL).isin(ids))
+        .select(PART_COL, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b"))
+        .distinct()
+    )
+    return {int(r[0]): int(r[1]) for r in files.groupBy(PART_COL).agg(F.sum("b")).collect()}
+
+
+def list_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of a partition column that have a folder under ``path``."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return set()
+    out = set()
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(column + "="):
+            out.add(name.split("=", 1)[1])
+    return out
+
+
 def table_schema(schema: T.StructType) -> T.StructType:
     """A fact schema plus the long part_id column."""
     fields = [f for f in schema.fields if f.name != PART_COL]
