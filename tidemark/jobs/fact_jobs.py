@@ -369,3 +369,25 @@ def partition_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("partition_number", "lo", "rows")
     scored = S.robust_scores(days)
     return scored.where(F.abs(F.col("score")) > 3)
+
+
+def known_range_counts(c: Catalog) -> DataFrame:
+    """Rows per range for the fact tables whose rows the catalog holds."""
+    mr = meter_ranges(c).select("partition_number", "lo", "hi")
+    parts = []
+    for table, key in METER_TABLES:
+        s = ST.range_counts(c.table(table).select(key), key, mr)
+        parts.append(s.select(F.lit(METER_DB).alias("database_name"), F.lit(table).alias("table_name"), "partition_number", "rows"))
+    lr = ledger_ranges(c).select("partition_number", "lo_key", "hi_key")
+    s = ST.range_counts(c.ledger_entries.select("date_key"), "date_key", lr, integer=True)
+    parts.append(s.select(F.lit(LEDGER_DB).alias("database_name"), F.lit("ledger_entries").alias("table_name"), "partition_number", "rows"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def slide_window_dry_run(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Every action the valid policies need at the clock, planned without writing anything."""
+    from tidemark.plans.dry_run import plan_actions
+
+    c = Catalog(spark, data_dir)
+    valid = P.valid_policies(c.retention_policies, c.layout_boundaries, c.layout_tables)
+    return plan_actions(valid, c.layout_boundaries, c.layout_tables, known_range_counts(c), as_of)
