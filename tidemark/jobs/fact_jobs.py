@@ -391,3 +391,42 @@ def slide_window_dry_run(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Dat
     c = Catalog(spark, data_dir)
     valid = P.valid_policies(c.retention_policies, c.layout_boundaries, c.layout_tables)
     return plan_actions(valid, c.layout_boundaries, c.layout_tables, known_range_counts(c), as_of)
+
+
+def archive_manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter archive in the manifest against the live range it names."""
+    c = Catalog(spark, data_dir)
+    ranges = meter_ranges(c).select("partition_number", "lo", "hi")
+    live = None
+    for table, key in METER_TABLES:
+        s = ST.partition_stats(c.table(table).select(key), key, ranges).select(
+            F.lit(table).alias("table_name"), F.col("hi").alias("boundary"), F.col("rows").alias("live_rows")
+        )
+        live = s if live is None else live.unionByName(s)
+    live = live.where(F.col("boundary").isNotNull())
+    m = c.archive_manifest.where(
+        (F.col("database_name") == METER_DB) & F.col("table_name").isin(*[t for t, _ in METER_TABLES])
+    )
+    j = m.join(F.broadcast(live), ["table_name", "boundary"], "left")
+    status = (
+        F.when(F.col("live_rows").isNull(), "gone")
+        .when(F.col("live_rows") == F.col("rows"), "match")
+        .otherwise("differs")
+    )
+    return j.select("manifest_id", "table_name", "archive_name", "boundary", "rows", "live_rows", status.alias("status"))
+
+
+def archive_manifest_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive names recorded more than once, and whether their row counts agree."""
+    c = Catalog(spark, data_dir)
+    g = c.archive_manifest.groupBy("database_name", "table_name", "archive_name").agg(
+        F.count("*").alias("entries"),
+        F.count_distinct("rows").alias("distinct_counts"),
+        F.min("written_at").alias("first_written"),
+        F.max("written_at").alias("last_written"),
+        F.array_sort(F.collect_list("manifest_id")).alias("manifest_ids"),
+    )
+    return g.where(F.col("entries") > 1).select(
+        "database_name", "table_name", "archive_name", "entries", "distinct_counts",
+        (F.col("distinct_counts") == 1).alias("agree"), "first_written", "last_written", "manifest_ids",
+    )
