@@ -112,9 +112,9 @@ fut AS (
   SELECT database_name, layout, nb AS boundary,
     CASE key_width WHEN 6 THEN CAST(strftime(nb, '%Y%m') AS BIGINT) WHEN 8 THEN CAST(strftime(nb, '%Y%m%d') AS BIGINT)
       WHEN 10 THEN CAST(strftime(nb, '%Y%m%d%H') AS BIGINT) WHEN 12 THEN CAST(strftime(nb, '%Y%m%d%H%M') AS BIGINT) END AS new_key
-  FROM (SELECT f.*, {_padd('f.seed', 'f.unit_norm', 'k.k')} AS nb
+  FROM (SELECT f.*, {_padd('f.seed', 'f.unit_norm', 'k.k')} AS nb, {_padd('f.seed', 'f.unit_norm', 'k.k - 1')} AS prev
         FROM fpol f, LATERAL (SELECT unnest(generate_series(1, greatest({_pindex('f.required', 'f.unit_norm')} - {_pindex('f.seed', 'f.unit_norm')} + 1, 0))) AS k) k)
-  WHERE nb < required)"""
+  WHERE prev < required)"""
 
 METER = "database_name = 'iot_core' AND layout = 'pf_meter_daily'"
 LEDGER = "database_name = 'fin_books' AND layout = 'pf_ledger_monthly'"

@@ -50,8 +50,8 @@ def future_boundaries(valid: DataFrame, boundaries: DataFrame, as_of) -> DataFra
     """Boundaries each layout must gain to reach future_partitions units ahead.
 
     From the seed (largest non-sentinel head value, or floor(clock) + 1 unit when there
-    is none) one unit is added at a time while the value stays below ``required``; each
-    new value is output, the seed is not. Only policies with is_split and
+    is none) one unit is added at a time while the current value is below ``required``;
+    each new value is output, the seed is not. Only policies with is_split and
     future_partitions > 0 take part. Output: database_name, layout, boundary, new_key.
     """
     clock = _clock(as_of)
@@ -71,8 +71,9 @@ def future_boundaries(valid: DataFrame, boundaries: DataFrame, as_of) -> DataFra
     )
     steps = period_index(F.col("required"), u) - period_index(F.col("seed"), u) + 1
     p = p.withColumn("_k", F.explode(F.when(steps >= 1, F.sequence(F.lit(1).cast("long"), steps)).otherwise(F.array())))
+    # Step while the current value is below required; each step emits the new value.
     p = p.withColumn("boundary", period_add(F.col("seed"), u, F.col("_k").cast("int"))).where(
-        F.col("boundary") < F.col("required")
+        period_add(F.col("seed"), u, (F.col("_k") - 1).cast("int")) < F.col("required")
     )
     return p.select(
         "database_name",
