@@ -25,11 +25,20 @@ def with_periods(df: DataFrame, key: str, keep: list[str]) -> DataFrame:
 
 
 def period_row_counts(df: DataFrame, key: str, device: str = "device_id") -> DataFrame:
-    """Rows, distinct devices, first and last key per unit and period (NULL key: own row)."""
-    p = with_periods(df, key, [key, device])
-    per_dev = p.groupBy("unit", "period_start", device).agg(
+    """Rows, distinct devices, first and last key per unit and period (NULL key: own row).
+
+    Every period of the six units is a union of whole hours, so rows are first reduced
+    to one per (hour, device) (a map-side combined aggregate over the raw rows) and only
+    that much smaller table is expanded to the six units and rolled up.
+    """
+    hourly = df.groupBy(period_start(F.col(key), "HOUR").alias("_hour"), F.col(device)).agg(
         F.count("*").alias("n"), F.min(key).alias("first_read"), F.max(key).alias("last_read")
     )
+    periods = F.array(*[F.struct(F.lit(u).alias("unit"), period_start(F.col("_hour"), u).alias("period_start")) for u in UNITS])
+    expanded = hourly.select(F.inline(periods), device, "n", "first_read", "last_read")
+    per_dev = expanded.groupBy("unit", "period_start", device).agg(
+        F.sum("n").alias("n"), F.min("first_read").alias("first_read"), F.max("last_read").alias("last_read")
+    )
     return per_dev.groupBy("unit", "period_start").agg(
         F.sum("n").cast("long").alias("rows"),
         F.count(device).alias("devices"),
