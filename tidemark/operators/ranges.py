@@ -22,6 +22,8 @@ BROADCAST_ROW_LIMIT = 2_000_000
 # At most this many dense buckets are laid out past the first boundary; later ranges
 # (far-future placeholders) share one tail bucket.
 MAX_DENSE_BUCKETS = 400_000
+# Layouts with at most this many ranges have their ranges taken as a local relation.
+LOCAL_RANGE_LIMIT = 100_000
 
 
 def boundary_values(boundaries: DataFrame) -> DataFrame:
@@ -84,10 +86,21 @@ def partition_ranges(boundaries: DataFrame) -> DataFrame:
     )
 
 
-def layout_ranges(boundaries: DataFrame, database: str, layout: str) -> DataFrame:
-    """Ranges of one layout; a layout without boundaries is one open range."""
+def layout_ranges(boundaries: DataFrame, database: str, layout: str, *, local: bool = True) -> DataFrame:
+    """Ranges of one layout.
+
+    With ``local`` the ranges (control data, one row per range) are taken as a local
+    relation when there are at most LOCAL_RANGE_LIMIT of them, so that plans using them
+    scan a literal table instead of re-deriving it from the boundaries each time.
+    """
     b = boundaries.where((F.col("database_name") == database) & (F.col("layout") == layout))
-    return partition_ranges(b)
+    ranges = partition_ranges(b)
+    if not local:
+        return ranges
+    rows = ranges.limit(LOCAL_RANGE_LIMIT + 1).collect()
+    if len(rows) > LOCAL_RANGE_LIMIT:
+        return ranges
+    return boundaries.sparkSession.createDataFrame(rows, ranges.schema)
 
 
 @dataclass(frozen=True)
@@ -99,6 +112,7 @@ class _Grid:
     integer: bool
     grain: int  # bucket width: 86400 or 3600 seconds for times, key units for integers
     size: int  # rows of the expanded range table
+    ranges: int  # number of ranges
 
 
 _EPOCH_ORDINAL = datetime.date(1970, 1, 1).toordinal()
@@ -135,11 +149,11 @@ def _grid_for(ranges: DataFrame, integer: bool, grain: str) -> _Grid | None:
             g *= 10
     else:
         g = 3600 if grain == "hour" else 86400
-    probe = _Grid(his[0], his[0], integer, g, 0)
+    probe = _Grid(his[0], his[0], integer, g, 0, 0)
     b0 = _py_bucket(his[0], probe)
     tail = max(h for h in his if _py_bucket(h, probe) <= b0 + MAX_DENSE_BUCKETS)
     size = 1 + len([h for h in his if h > tail]) + (_py_bucket(tail, probe) - b0 + 1) + len(his)
-    return _Grid(his[0], tail, integer, g, size)
+    return _Grid(his[0], tail, integer, g, size, len(his) + 1)
 
 
 def expand_ranges(ranges: DataFrame, grid: _Grid) -> DataFrame:
@@ -201,6 +215,11 @@ def assign_ranges(
         .otherwise(_bucket(k, grid))
     )
     side_cols = list(dict.fromkeys(payload + [lo_c, hi_c]))
+    if grid.ranges <= LOCAL_RANGE_LIMIT:
+        # One layout's ranges are control data: take them as a local relation so every
+        # plan that places rows broadcasts a literal table instead of re-deriving it.
+        side = ranges.select(*side_cols)
+        ranges = df.sparkSession.createDataFrame(side.collect(), side.schema)
     expanded = expand_ranges(ranges, grid).select(
         F.col("_bucket").alias("_rb"), *[F.col(c).alias(f"_r_{c}") for c in side_cols]
     )

@@ -45,7 +45,8 @@ def range_counts(df: DataFrame, key: str, ranges: DataFrame, *, integer: bool =
 def partition_stats(df: DataFrame, key: str, ranges: DataFrame, *, integer: bool = False, extra=None) -> DataFrame:
     """One row per range, empty ones included: bounds, rows, is_empty, min and max key."""
     counts = range_counts(df, key, ranges, integer=integer, extra=extra)
-    r = ranges.join(counts, "partition_number", "left")
+    # Both sides are bounded by the number of ranges of one layout.
+    r = ranges.join(F.broadcast(counts), "partition_number", "left")
     return r.withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("long")).withColumn(
         "is_empty", F.col("rows") == 0
     )
