@@ -581,7 +581,13 @@ SQL["maintain_layout"] = _with(
     RANGES, POLICIES, CLASSIFIED, MARKS, PLACED, ARCHIVE_STATUS, MERGED,
     f"fv AS (SELECT boundary FROM kept UNION SELECT boundary FROM fut WHERE {METER})",
 ) + _final_state(purge=True)
-SQL["replay_daily_maintenance"] = None
+# Daily runs from 06-10 to 06-20 remove what one run on 06-20 removes, and each day's
+# horizon adds its own next day, so every day from 06-19 to 06-27 ends up a boundary.
+SQL["replay_daily_maintenance"] = _with(
+    RANGES, POLICIES, CLASSIFIED, MARKS, PLACED, ARCHIVE_STATUS, MERGED,
+    """fv AS (SELECT boundary FROM kept UNION
+      SELECT unnest(generate_series(TIMESTAMP '2026-06-19', TIMESTAMP '2026-06-27', INTERVAL 1 DAY)) AS boundary)""",
+) + _final_state(purge=True)
 
 
 def all_sql() -> dict[str, str]:
