@@ -66,6 +66,11 @@ def test_run_keeps_every_row_and_rerun_is_a_no_op(spark, small):
     log = store.log()
     assert log.where(F.col("operation") == "start").count() == 2
     assert log.where(F.col("operation") == "end").count() == 2
+    # Earlier log rows are kept as they were, and new runs use new ids.
+    earlier = c.maintenance_log.where((F.col("database_name") == "iot_core") & (F.col("layout") == "pf_meter_daily"))
+    assert log.where(F.col("status").isNull() & F.col("operation").isin("Start", "End")).count() == earlier.where(
+        F.col("operation").isin("Start", "End")).count()
+    assert earlier.where(F.col("run_id").isin(res.run_id, again.run_id)).count() == 0
 
 
 @pytest.mark.parametrize("stop", ["archive", "purge", "merge"])

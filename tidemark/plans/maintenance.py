@@ -119,10 +119,26 @@ def init_store(
     names = [t.table_name for t in store.tables]
     m = catalog.archive_manifest.where((F.col("database_name") == database) & F.col("table_name").isin(names))
     m.select(*LC.MANIFEST_SCHEMA.names).write.mode("append").parquet(store.manifest_path)
+    _copy_log(catalog, store)
     store.save_registry()
     return store
 
 
+def _copy_log(catalog: Catalog, store: LayoutStore) -> None:
+    """Start the store's log from the layout's earlier log rows, unchanged."""
+    from pyspark.sql import Window
+
+    from tidemark.plans.store import LOG_SCHEMA
+
+    log = catalog.maintenance_log.where((F.col("database_name") == store.database) & (F.col("layout") == store.layout))
+    seq = F.row_number().over(Window.partitionBy("run_id").orderBy("insert_time", "log_id"))
+    out = log.select(
+        "run_id", seq.cast("int").alias("seq"), "insert_time", "operation", "database_name", "layout", "table_name",
+        "partition_number", "partition_boundary", "rows", "size_mb", F.lit(None).cast("string").alias("status"), "error", "command",
+    )
+    out.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]).write.mode("append").parquet(store.log_path)
+
+
 def _token(r, integer: bool) -> str:
     if integer and r["hi_key"] is not None:
         return str(r["hi_key"])
@@ -170,10 +186,13 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
     integer = store.integer
 
     # Archive every expired range of every table, and verify, before any purge.
+    # Only ranges that still have a folder hold rows; ranges purged earlier need no scan.
     summaries = {}
     for spec in store.tables:
         path = store.table_path(spec.table_name)
-        summaries[spec.table_name] = LC.range_summaries(spark, path, spec.schema, ids, with_checksum=policy.is_archive)
+        present = set(ST.list_part_ids(spark, path))
+        held = [p for p in ids if p in present]
+        summaries[spec.table_name] = LC.range_summaries(spark, path, spec.schema, held, with_checksum=policy.is_archive)
     if "archive" in steps and policy.is_archive:
         manifest = store.manifest().where(F.col("database_name") == store.database).select(
             "table_name", "archive_name", "rows"
