@@ -130,6 +130,8 @@ def _copy_log(catalog: Catalog, store: LayoutStore) -> None:
 
     from tidemark.plans.store import LOG_SCHEMA
 
+    if not ST.exists(store.spark, catalog.path("maintenance_log")):
+        return
     log = catalog.maintenance_log.where((F.col("database_name") == store.database) & (F.col("layout") == store.layout))
     seq = F.row_number().over(Window.partitionBy("run_id").orderBy("insert_time", "log_id"))
     out = log.select(
