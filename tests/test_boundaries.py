@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators.boundaries import find_boundary_gaps, future_boundaries
 from tidemark.operators.storage import estimate_next_size

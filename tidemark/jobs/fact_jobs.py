@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import decode_date_key, encode_date_key, key_width
-from tidemark.functions.periods import UNITS
 from tidemark.jobs.defaults import AS_OF, LEDGER_DB, LEDGER_LAYOUT, METER_DB, METER_LAYOUT, METER_TABLES
 from tidemark.operators import policies as P
 from tidemark.operators import series as S
