@@ -46,7 +46,7 @@ def range_summaries(spark: SparkSession, path: str, schema: T.StructType, part_i
     """Rows (and multiset checksum) of the given range folders, one pruned scan."""
     if not part_ids:
         return {}
-    t = ST.read_table(spark, path, schema).where(F.col(ST.PART_COL).isin([int(p) for p in part_ids]))
+    t = ST.read_parts(spark, path, schema, part_ids)
     data = t.drop(ST.PART_COL)
     aggs = [F.count("*").alias("rows")]
     if with_checksum:
@@ -74,7 +74,7 @@ def archive_ranges(
     todo = {p: n for p, n in names.items() if n not in present}
     if todo:
         mapping = spark.createDataFrame([(int(p), n) for p, n in todo.items()], f"{ST.PART_COL} long, {ARCHIVE_COL} string")
-        rows = ST.read_table(spark, path, schema).where(F.col(ST.PART_COL).isin(list(todo)))
+        rows = ST.read_parts(spark, path, schema, list(todo))
         rows = rows.join(F.broadcast(mapping), ST.PART_COL).drop(ST.PART_COL)
         rows.write.mode("append").partitionBy(ARCHIVE_COL).parquet(archive_root)
     return archive_summaries(spark, archive_root, schema, list(names.values()))
@@ -125,19 +125,20 @@ def rebalance(
     if not ST.is_complete(spark, staging):
         if not affected:
             return {"moved_rows": 0, "rewritten": [], "removed": []}
-        src = ST.read_table(spark, path, schema).where(F.col(ST.PART_COL).isin(affected))
+        src = ST.read_parts(spark, path, schema, affected)
         src.withColumnRenamed(ST.PART_COL, "_from").write.mode("overwrite").parquet(staging)
     s = T.StructType([f for f in schema.fields if f.name != ST.PART_COL] + [T.StructField("_from", T.LongType())])
     staged = spark.read.schema(s).parquet(staging)
-    sources = sorted({int(r["_from"]) for r in staged.select("_from").distinct().collect()})
-    placed = ST.place(staged.drop("_from"), key, new_ranges, integer=integer)
-    targets = sorted({int(r[ST.PART_COL]) for r in placed.select(ST.PART_COL).distinct().collect()})
+    placed = ST.place(staged, key, new_ranges, integer=integer)
+    # One small aggregate gives the source folders, the target folders and the row count.
+    moves = placed.groupBy("_from", ST.PART_COL).count().collect()
+    sources = {int(r["_from"]) for r in moves}
+    targets = sorted({int(r[ST.PART_COL]) for r in moves})
     if targets:
-        ST.overwrite_parts(placed, key, path, compression=compression)
-    stale = sorted((set(sources) | set(affected)) - set(targets))
+        ST.overwrite_parts(placed.drop("_from"), key, path, compression=compression)
+    stale = sorted((sources | set(affected)) - set(targets))
     ST.delete_parts(spark, path, stale)
-    moved = staged.count()
-    return {"moved_rows": moved, "rewritten": targets, "removed": stale}
+    return {"moved_rows": sum(int(r["count"]) for r in moves), "rewritten": targets, "removed": stale}
 
 
 def switch_out(
@@ -156,7 +157,7 @@ def switch_out(
         raise FileExistsError(f"staging table {staging_path} already exists")
     ids = [int(p) for p in part_ids]
     src_counts = range_summaries(spark, path, schema, ids, with_checksum=False)
-    rows = ST.read_table(spark, path, schema).where(F.col(ST.PART_COL).isin(ids)) if ids else ST.read_table(spark, path, schema).where(F.lit(False))
+    rows = ST.read_parts(spark, path, schema, ids)
     rows.write.mode("errorifexists").partitionBy(ST.PART_COL).parquet(staging_path)
     ST.mark_table(spark, staging_path)
     staged = range_summaries(spark, staging_path, schema, ids, with_checksum=False)

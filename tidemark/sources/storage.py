@@ -73,12 +73,11 @@ def delete_parts(spark: SparkSession, path: str, part_ids) -> int:
 
 def part_sizes(spark: SparkSession, path: str, schema: T.StructType, part_ids) -> dict[int, int]:
     """Bytes stored per range folder, from the scan's file metadata (no data columns read)."""
-    ids = [int(p) for p in part_ids]
+    ids = sorted({int(p) for p in part_ids} & set(list_part_ids(spark, path)))
     if not ids:
         return {}
     files = (
-        read_table(spark, path, schema)
-        .where(F.col(PART_COL).isin(ids))
+        read_parts(spark, path, schema, ids)
         .select(PART_COL, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b"))
         .distinct()
     )
@@ -109,6 +108,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(table_schema(schema)).parquet(path)
 
 
+def read_parts(spark: SparkSession, path: str, schema: T.StructType, part_ids) -> DataFrame:
+    """Read only the named range folders (those that exist), listing nothing else."""
+    present = set(list_part_ids(spark, path))
+    ids = sorted({int(p) for p in part_ids} & present)
+    full = table_schema(schema)
+    if not ids:
+        return spark.createDataFrame([], full)
+    paths = [f"{path.rstrip('/')}/{PART_COL}={p}" for p in ids]
+    return spark.read.schema(full).option("basePath", path).parquet(*paths)
+
+
 def place(df: DataFrame, key: str, ranges: DataFrame, *, integer: bool = False) -> DataFrame:
     """Add part_id of each row's range; every row has one, NULL keys in range 1."""
     cols = [c for c in df.columns if c != PART_COL]
@@ -198,8 +208,7 @@ def copy_like(
     The copy is clustered by the key (ascending unless ``descending``) within each range.
     With no ranges the result is an empty table with the same schema.
     """
-    src = read_table(spark, path, schema)
-    chosen = src.where(F.col(PART_COL).isin([int(p) for p in part_ids])) if part_ids else src.where(F.lit(False))
+    chosen = read_parts(spark, path, schema, part_ids or [])
     order = F.col(key).desc() if descending else F.col(key).asc()
     out = chosen.repartitionByRange(PART_COL, order).sortWithinPartitions(PART_COL, order)
     w = out.write.mode("errorifexists").partitionBy(PART_COL)
