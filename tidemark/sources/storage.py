@@ -108,13 +108,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(table_schema(schema)).parquet(path)
 
 
+# Up to this many range folders are read by path; more are read through one listing of
+# the table root with a partition filter, which is cheaper than many separate paths.
+MAX_PATHS = 32
+
+
 def read_parts(spark: SparkSession, path: str, schema: T.StructType, part_ids) -> DataFrame:
-    """Read only the named range folders (those that exist), listing nothing else."""
+    """Read only the named range folders (those that exist)."""
     present = set(list_part_ids(spark, path))
     ids = sorted({int(p) for p in part_ids} & present)
     full = table_schema(schema)
     if not ids:
         return spark.createDataFrame([], full)
+    if len(ids) > MAX_PATHS:
+        return read_table(spark, path, schema).where(F.col(PART_COL).isin(ids))
     paths = [f"{path.rstrip('/')}/{PART_COL}={p}" for p in ids]
     return spark.read.schema(full).option("basePath", path).parquet(*paths)
 
