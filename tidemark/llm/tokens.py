@@ -13,7 +13,7 @@ from array import array
 from tokenizers import Tokenizer
 
 #: Unicode white space as the tokenizers' patterns understand it.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words with the space before them, and runs of white space, for tokenizers that keep white space.
 SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words alone, for tokenizers that drop white space.
