@@ -30,7 +30,7 @@ def test_word_table_gives_the_ids_of_whole_texts(name, spark, data_root):
     texts = [r[1] for r in odd_documents()]
     texts += [r[0] for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").collect()]
     texts += [r[0] for r in spark.read.parquet(f"{data_root}/sf0.001/pages.parquet").select("html").collect()]
-    texts += ["  two  spaces ", "it's they'll 'sun ''s 'LL", "a\r\n\r\n b", "\u200b x\u3000y\u2009\u2009z", "e\u0301 \u0301 \u03a3\u03b1\u03c2 \u0130", "x" * 5000, "1234 56,7 ½²"]
+    texts += ["  two  spaces ", "it's they'll 'sun ''s 'LL", "a\r\n\r\n b", "\u200b x\u3000y\u2009\u2009z", "e\u0301 \u0301 \u03a3\u03b1\u03c2 \u0130", "x" * 5000, "ab\u0436c abc\u0301 e\u0301x a\u02b0b don't,'t''s x's\u0301 a1b2", "1234 56,7 ½²"]
     for text in texts:
         assert np.frombuffer(ours(text), "<u4").tolist() == whole(text).ids
 

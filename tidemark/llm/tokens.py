@@ -14,27 +14,37 @@ from tokenizers import Tokenizer
 
 #: Unicode white space as the tokenizers' patterns understand it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Letters that every engine knows as such, and the characters after which their class may vary.
+LETTERS, OTHER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ", r"ɐ-\U0010ffff"
+#: Tokens never cross from a run of letters into what follows it. Splitting there leaves fewer
+#: different words, as in "word" and "word,".
+LETTER_RUN = f"[{LETTERS}]++(?![{OTHER}])"
 #: Words with the space before them, and runs of white space, for tokenizers that keep white space.
-SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+SPACED_WORDS = re.compile(f" ?{LETTER_RUN}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words alone, for tokenizers that drop white space.
-BARE_WORDS = re.compile(f"[^{SPACE}]+")
+BARE_WORDS = re.compile(f"{LETTER_RUN}|[^{SPACE}]+")
 
 
 class WordIds(dict):
     """Little-endian 32-bit ids of a word, encoded at its first use.
 
-    The table starts anew when it holds ``limit`` words; longer words than ``longest``
-    characters are encoded each time. Both bound a worker's memory and leave results alone.
+    The table starts anew when it holds ``limit`` words, taking over what is used again from
+    the one before; longer words than ``longest`` characters are encoded each time. Both bound
+    a worker's memory and leave results alone.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000, longest: int = 48):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 400_000, longest: int = 48):
         super().__init__()
         self.tokenizer, self.limit, self.longest = tokenizer, limit, longest
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        ids = self.before.get(word)
+        if ids is None:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= self.longest:
             if len(self) >= self.limit:
+                self.before = dict(self)
                 self.clear()
             self[word] = ids
         return ids
