@@ -24,6 +24,8 @@ WINDOW g AS (PARTITION BY t)
 #: over this many rows. The share bounds the table of such texts to 100,000 rows.
 SPLIT_SHARE = 1e-5
 SPLIT_ROWS = 200
+#: Characters of a text that the sort looks at first.
+HEAD_CHARS = 32
 
 
 def normalised(text: str) -> Column:
@@ -47,13 +49,15 @@ def exact_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> D
     large = df.groupBy(F.col("text_sha256").alias("_sha")).agg(F.count("*").alias("_size"), F.min(doc_id).alias("_first")).where(F.col("_size") > limit)
     run = F.when(F.col("_size").isNotNull(), F.pmod(F.xxhash64(doc_id), F.ceil(F.col("_size") / limit))).otherwise(F.lit(0))
     dealt = df.join(F.broadcast(large), F.col("text_sha256") == F.col("_sha"), "left").withColumn("_run", run.cast("long"))
-    # The range partitioning already keeps a run together, so the window only sorts.
-    neighbours = Window.partitionBy("_text", "_run").orderBy(F.col(doc_id).asc_nulls_last())
+    # Splitters are sampled from the start of the text and a hash of it, which keeps them small
+    # whatever the texts' lengths. They keep a run together, so the window only has to sort.
+    dealt = dealt.withColumn("_head", F.left("_text", F.lit(HEAD_CHARS))).withColumn("_hash", F.xxhash64("_text"))
+    neighbours = Window.partitionBy("_head", "_hash", "_run", "_text").orderBy(F.col(doc_id).asc_nulls_last())
     group = neighbours.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        dealt.repartitionByRange("_text", "_run")
+        dealt.repartitionByRange("_head", "_hash", "_run")
         .withColumn("keep_id", F.coalesce("_first", F.min(doc_id).over(group)))
         .withColumn("group_size", F.coalesce("_size", F.count(F.lit(1)).over(group)))
         .withColumn("kept", (F.row_number().over(neighbours) == 1) & F.col(doc_id).eqNullSafe(F.col("keep_id")))
-        .drop("_text", "_sha", "_size", "_first", "_run")
+        .drop("_text", "_sha", "_size", "_first", "_run", "_head", "_hash")
     )

@@ -47,5 +47,5 @@ def shuffled(seed: int, *columns: Column) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
-def bucket_count(rows: int, rows_per_bucket: int = 20_000) -> int:
+def bucket_count(rows: int, rows_per_bucket: int = 5_000) -> int:
     return max(1, -(-rows // rows_per_bucket))
