@@ -33,7 +33,7 @@ class WordIds(dict):
     a worker's memory and leave results alone.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 400_000, longest: int = 48):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 600_000, longest: int = 48):
         super().__init__()
         self.tokenizer, self.limit, self.longest = tokenizer, limit, longest
         self.before: dict[str, bytes] = {}
