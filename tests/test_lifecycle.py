@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import lifecycle as LC
 from tidemark.operators.ranges import layout_ranges
@@ -104,14 +105,20 @@ def test_switch_out_and_restore_round_trip(spark, small):
     staged = ST.read_table(spark, staging, schema).drop("part_id")
     assert remaining.count() + staged.count() == original.count()
     assert sum(moved.values()) == staged.count()
-    with pytest.raises(FileExistsError):
-        LC.switch_out(spark, path, schema, staging, ids)
+    # A row that arrives in a range meanwhile does not stop its restore.
+    late = staged.limit(1).withColumn("reading_id", F.lit(-1).cast("long"))
+    ST.place(late, "read_at", ranges).write.mode("append").partitionBy("part_id").parquet(path)
     done = LC.restore(spark, staged, path, schema, "read_at", ranges, ids)
-    assert all(a == b for a, b in done.values())
-    restored = ST.read_table(spark, path, schema).drop("part_id")
+    assert {p: a for p, (a, _) in done.items()} == moved
+    restored = ST.read_table(spark, path, schema).drop("part_id").where("reading_id <> -1")
     assert restored.exceptAll(original).count() == 0 and original.exceptAll(restored).count() == 0
     again = LC.restore(spark, staged, path, schema, "read_at", ranges, ids)
     assert all(a == 0 for a, _ in again.values())
+    # The next switch starts from an empty staging table; other folders are refused.
+    last = LC.switch_out(spark, path, schema, staging, ids[:2])
+    assert ST.read_table(spark, staging, schema).count() == sum(last.values())
+    with pytest.raises(PermissionError):
+        LC.switch_out(spark, path, schema, tempfile.mkdtemp(prefix="tidemark-other-"), ids)
 
 
 def test_checksum_ignores_order_and_storage_but_not_content(spark, small):
@@ -130,17 +137,88 @@ def test_checksum_ignores_order_and_storage_but_not_content(spark, small):
     assert a != e
 
 
-def test_archive_is_never_overwritten(spark, small):
+def test_an_archive_left_half_written_is_ignored(spark, small, monkeypatch):
     c, store = _fresh(spark, small)
-    spec = store.tables[0]
-    path = store.table_path(spec.table_name)
-    pid = [p for p in ST.list_part_ids(spark, path) if p != 0][0]
-    names = {pid: "x_archive"}
-    first = LC.archive_ranges(spark, path, spec.schema, store.archive_root(spec.table_name), names)
-    before = _files(store.archive_root(spec.table_name))
-    second = LC.archive_ranges(spark, path, spec.schema, store.archive_root(spec.table_name), names)
-    assert _files(store.archive_root(spec.table_name)) == before
-    assert first["x_archive"].rows == second["x_archive"].rows
+    policy = MJ._policy(c, "iot_core", "pf_meter_daily")
+    with monkeypatch.context() as m:
+        m.setattr(store, "append_manifest", lambda rows: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            M.maintain(store, policy, AS_OF, dry_run=False, steps=("archive",))
+    before = set(_files(store.archive_root("meter_readings")))
+    res = M.maintain(store, policy, AS_OF, dry_run=False, steps=("archive",))
+    assert before <= set(_files(store.archive_root("meter_readings")))
+    assert {a["status"] for a in res.archive} & {"archived"}
+    for r in store.manifest().where(F.col("archive_file").startswith(store.root)).orderBy("manifest_id").limit(3).collect():
+        assert spark.read.parquet(r["archive_file"]).count() == r["rows"]
+
+
+def test_an_archiving_policy_purges_only_archived_ranges(spark, small):
+    c, store = _fresh(spark, small)
+    policy = MJ._policy(c, "iot_core", "pf_meter_daily")
+    before = sum(r[4] for r in _state(store))
+    named = {r[0]: r[1] for r in store.manifest().groupBy("archive_name").agg(F.max("rows")).collect()}
+    res = M.maintain(store, policy, AS_OF, dry_run=False, steps=("purge",))
+    purged = sum(p["rows"] for p in res.purge if p["purged"])
+    assert sum(r[4] for r in _state(store)) == before - purged
+    assert policy.is_archive and all(a["archive_name"] in named for a in res.archive if a["status"] == "exists")
+    assert not [p for p in res.purge if p["purged"] and p["rows"] and (p["table_name"], p["hi"]) not in {(a["table_name"], a["hi"]) for a in res.archive if a["status"] == "exists"}]
+
+
+def _toy(spark, days=range(1, 7)):
+    """A store of one made-up table with a boundary per day of June 2026."""
+    root = tempfile.mkdtemp(prefix="tidemark-toy-")
+    store = M.LayoutStore(spark, root + "/s", "d", "l")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.TimestampNTZType())])
+    store.tables.append(M.TableSpec("t", "at", False, None, schema.json()))
+    store.publish_boundaries(_june(spark, days))
+    store.mark_placed(1)
+    ST.write_partitioned(_rows(spark, schema, 0), "at", store.ranges(), store.table_path("t"))
+    return store, schema
+
+
+def _june(spark, days):
+    return spark.createDataFrame([("d", "l", dt.datetime(2026, 6, d), None) for d in days], "database_name string, layout string, boundary timestamp_ntz, boundary_key long")
+
+
+def _rows(spark, schema, first):
+    return spark.createDataFrame([(first + i, dt.datetime(2026, 5, 31) + dt.timedelta(hours=5 * i)) for i in range(60)], schema)
+
+
+@pytest.mark.parametrize("days", [[1, 6], [1, 2, 3, 4, 5, 6, 7, 8, 9], [3]])
+@pytest.mark.parametrize("stop", ["swap_files", "_lines", "finish_swaps", "mark_placed"])
+def test_no_row_is_lost_doubled_or_misplaced_by_a_stop(spark, monkeypatch, days, stop):
+    store, schema = _toy(spark)
+    store.publish_boundaries(_june(spark, days))
+    owner = M.LayoutStore if stop == "mark_placed" else ST
+    real, calls = getattr(owner, stop), []
+
+    def failing(*args, **kwargs):
+        calls.append(1)
+        # The third call to finish swaps is the one after the new files were written.
+        if stop != "finish_swaps" or len(calls) == 3:
+            raise OSError("stopped")
+        return real(*args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(owner, stop, failing)
+        with pytest.raises(OSError):
+            M.settle(store)
+    # Rows arrive before the step is repeated.
+    new = ST.place(_rows(spark, schema, 1000), "at", store.ranges())
+    new.write.mode("append").partitionBy("part_id").parquet(store.table_path("t"))
+    M.settle(store)
+    table = store.read(store.tables[0])
+    assert sorted(r["id"] for r in table.collect()) == [*range(60), *range(1000, 1060)]
+    right = ST.place(table.withColumnRenamed("part_id", "lies_in"), "at", store.ranges())
+    assert right.where("part_id <> lies_in").count() == 0
+    assert not [f for f in os.listdir(store.table_path("t")) if f.startswith("_swap")] or stop == "swap_files"
+
+
+def test_one_error_names_every_failed_layout(spark):
+    report = spark.createDataFrame([(1, "a", "x", "failed", "no space"), (2, "a", "y", "done", None), (3, "b", "z", "failed", "gone")], "id int, database_name string, layout string, status string, reason string")
+    with pytest.raises(MJ.MaintenanceFailed, match="a.x: no space; b.z: gone"):
+        MJ.require_success(report)
+    assert MJ.require_success(report.where("status = 'done'")).count() == 1
 
 
 def test_window_read_prunes_range_folders(spark, small):

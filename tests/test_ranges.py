@@ -4,9 +4,10 @@ import bisect
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.ranges import assign_ranges, partition_ranges
+from tidemark.operators.ranges import assign_ranges, layout_ranges, partition_ranges
 
 D = dt.datetime
 
@@ -71,3 +72,29 @@ def test_assign_plan_is_a_hash_join(spark):
     assert "BroadcastHashJoin" in plan
     assert "NestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize(
+    ("grain", "values"),
+    [
+        ("day", [dt.datetime(1900, 1, 1), dt.datetime(1969, 12, 30), dt.datetime(1970, 1, 1), dt.datetime(2024, 5, 3, 7, 30), dt.datetime(2024, 5, 3, 9), dt.datetime(9999, 12, 31)]),
+        ("hour", [dt.datetime(2024, 2, 29, h) for h in range(0, 24, 3)] + [dt.datetime(2025, 1, 1), dt.datetime(2100, 1, 1)]),
+    ],
+)
+def test_placement_against_brute_force(spark, grain, values):
+    bounds = spark.createDataFrame([("d", "l", v, None) for v in values], "database_name string, layout string, boundary timestamp_ntz, boundary_key long")
+    step = dt.timedelta(microseconds=1)
+    keys = [v + d for v in values for d in (-step, dt.timedelta(0), step) if v.year < 9999 or d <= dt.timedelta(0)]
+    keys += [dt.datetime(1969, 12, 29) + dt.timedelta(hours=7 * i) for i in range(12)] + [dt.datetime(y, 7, 1) for y in range(1850, 2200, 9)] + [None, None]
+    df = spark.createDataFrame(list(enumerate(keys)), "id long, k timestamp_ntz")
+    got = assign_ranges(df, "k", layout_ranges(bounds, "d", "l"), grain=grain).collect()
+    assert sorted((r["id"], r["partition_number"]) for r in got) == [(i, 1 + sum(k is not None and v <= k for v in values)) for i, k in enumerate(keys)]
+
+
+@pytest.mark.parametrize("values", [[20240101, 20240201, 20250101, 99991231], [2024010100, 2024010106, 2024020100], [202401, 202402, 209912]])
+def test_integer_placement_against_brute_force(spark, values):
+    bounds = spark.createDataFrame([("d", "l", None, v) for v in values], "database_name string, layout string, boundary timestamp_ntz, boundary_key long")
+    keys = [v + d for v in values for d in (-1, 0, 1, 250, -12345)] + [0, -5, None, 10**12]
+    df = spark.createDataFrame(list(enumerate(keys)), "id long, k long")
+    got = assign_ranges(df, "k", layout_ranges(bounds, "d", "l"), integer=True, keep=("partition_number",)).collect()
+    assert sorted((r["id"], r["partition_number"]) for r in got) == [(i, 1 + sum(k is not None and v <= k for v in values)) for i, k in enumerate(keys)]

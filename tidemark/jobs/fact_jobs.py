@@ -97,7 +97,7 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalog(spark, data_dir)
     top = ST.busiest_device(c.meter_readings, "read_at", meter_ranges(c).select("partition_number", "lo", "hi"))
     med = top.agg(F.median("rows").alias("m"))
-    return top.crossJoin(F.broadcast(med)).select(
+    return top.crossJoin(med).select(
         "partition_number", "rows", "top_device", "top_share", (F.col("rows") / F.col("m")).alias("ratio_to_median")
     )
 
@@ -125,7 +125,7 @@ def retention_what_if(spark: SparkSession, data_dir: str, as_of=AS_OF, days=(30,
     opts = spark.createDataFrame([(int(d),) for d in days], "days_to_keep int").withColumn(
         "cutoff", retention_cutoff(clock, F.col("days_to_keep"))
     )
-    joined = stats.crossJoin(F.broadcast(opts)).withColumn(
+    joined = stats.crossJoin(opts).withColumn(
         "expired", F.col("hi").isNotNull() & (F.col("hi") < F.col("cutoff"))
     )
     return joined.groupBy("days_to_keep", "cutoff").agg(
@@ -179,7 +179,7 @@ def retention_compliance(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Dat
         ).select("partition_number", "expired")
         stale_candidates = df.where(F.col("ts") < F.lit(cutoff))
         placed = assign_ranges(stale_candidates, "k", ranges, integer=integer, keep=("partition_number",))
-        kept = placed.join(F.broadcast(classified.where(~F.col("expired"))), "partition_number", "left_semi")
+        kept = placed.join(classified.where(~F.col("expired")), "partition_number", "left_semi")
         out.append(
             kept.groupBy(F.to_date("ts").cast("timestamp_ntz").alias("day"))
             .agg(F.count("*").alias("stale_rows"))
@@ -406,7 +406,7 @@ def archive_manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     m = c.archive_manifest.where(
         (F.col("database_name") == METER_DB) & F.col("table_name").isin(*[t for t, _ in METER_TABLES])
     )
-    j = m.join(F.broadcast(live), ["table_name", "boundary"], "left")
+    j = m.join(live, ["table_name", "boundary"], "left")
     status = (
         F.when(F.col("live_rows").isNull(), "gone")
         .when(F.col("live_rows") == F.col("rows"), "match")

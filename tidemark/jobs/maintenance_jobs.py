@@ -181,7 +181,7 @@ def copy_partitions_like(
     ]
     ST.copy_like(spark, src, schema, "read_at", dest, chosen, compression=compression)
     copy = ST.read_table(spark, dest, schema)
-    return copy.join(F.broadcast(ranges.select("part_id", "partition_number")), "part_id").select(
+    return copy.join(ranges.select("part_id", "partition_number"), "part_id").select(
         *schema.names, F.col("partition_number").cast("int")
     )
 
@@ -196,7 +196,7 @@ def switch_out_partitions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Da
     ids = [int(r["part_id"]) for r in _expired_meter_parts(c, as_of).select("part_id").collect()]
     LC.switch_out(spark, path, schema, staging, ids)
     staged = ST.read_table(spark, staging, schema)
-    return staged.join(F.broadcast(ranges.select("part_id", "partition_number")), "part_id").select(
+    return staged.join(ranges.select("part_id", "partition_number"), "part_id").select(
         *schema.names, F.col("partition_number").cast("int")
     )
 
@@ -240,7 +240,7 @@ def slide_window_all_policies(spark: SparkSession, data_dir: str, as_of=AS_OF) -
             out.append((row["id"], row["database_name"], row["layout"], res.run_id, status, "; ".join(res.errors) or None,
                         len(res.archive), purged, len(res.merged), len(res.split)))
         except Exception as e:
-            out.append((row["id"], row["database_name"], row["layout"], None, "failed", f"{type(e).__name__}: {e}"[:2000], 0, 0, 0, 0))
+            out.append((row["id"], row["database_name"], row["layout"], None, "failed", f"{type(e).__name__}: {e}", 0, 0, 0, 0))
     return spark.createDataFrame(
         out,
         "id int, database_name string, layout string, run_id string, status string, reason string, "
@@ -248,6 +248,19 @@ def slide_window_all_policies(spark: SparkSession, data_dir: str, as_of=AS_OF) -
     )
 
 
+class MaintenanceFailed(RuntimeError):
+    """Some layouts did not finish; the message names each with its reason."""
+
+
+def require_success(report: DataFrame) -> DataFrame:
+    """The report of :func:`slide_window_all_policies`, or one error that names every failed
+    layout, so that a scheduler sees the run fail after all other layouts were maintained."""
+    failed = report.where("status = 'failed'").orderBy("id").collect()
+    if failed:
+        raise MaintenanceFailed("; ".join(f"{r['database_name']}.{r['layout']}: {r['reason']}" for r in failed))
+    return report
+
+
 def resume_interrupted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layouts whose latest logged run never ended, and whether a valid policy lets them rerun."""
     from tidemark.jobs.log_jobs import interrupted_layouts

@@ -3,12 +3,13 @@
 Every step works on whole range folders. Row work (counting, hashing, copying, moving
 rows between ranges) runs as Spark jobs over pruned scans; the driver only sees one
 summary row per range and performs metadata operations (list, delete) on range folders.
-Each step can be repeated after a stop: archives are checked against the manifest,
-deleting an absent folder is a no-op, and a rebalance re-reads its staged rows.
+Each step can be repeated after a stop: an archive counts once the manifest names it,
+deleting an absent folder is a no-op, and a rebalance finishes the swap it began.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,41 +59,22 @@ def range_summaries(spark: SparkSession, path: str, schema: T.StructType, part_i
     return out
 
 
-def archive_ranges(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    archive_root: str,
-    names: dict[int, str],
-) -> dict[str, RangeSummary]:
-    """Write the rows of each range folder to its own archive folder and read them back.
+def archive_ranges(spark: SparkSession, path: str, schema: T.StructType, archive_root: str, names: dict[int, str]) -> tuple[str, dict[str, RangeSummary]]:
+    """Write the rows of range folders to archives and read them back.
 
-    ``names`` maps part_id to archive name; existing archive folders are never written.
-    Returns the count and checksum of each written archive as read back from storage.
+    ``names`` maps part_id to archive name. Each call writes a folder of its own under
+    ``archive_root``, so what a stopped call left is never read or written again. Returns
+    that folder, and the count and checksum of each archive as stored.
     """
-    present = ST.list_values(spark, archive_root, ARCHIVE_COL)
-    todo = {p: n for p, n in names.items() if n not in present}
-    if todo:
-        mapping = spark.createDataFrame([(int(p), n) for p, n in todo.items()], f"{ST.PART_COL} long, {ARCHIVE_COL} string")
-        rows = ST.read_parts(spark, path, schema, list(todo))
-        rows = rows.join(F.broadcast(mapping), ST.PART_COL).drop(ST.PART_COL)
-        rows.write.mode("append").partitionBy(ARCHIVE_COL).parquet(archive_root)
-    return archive_summaries(spark, archive_root, schema, list(names.values()))
-
-
-def archive_summaries(spark: SparkSession, archive_root: str, schema: T.StructType, names: list[str]) -> dict[str, RangeSummary]:
-    """Count and checksum of archives as stored."""
-    stored = ST.list_values(spark, archive_root, ARCHIVE_COL)
-    present = [n for n in names if n in stored]
-    if not present:
-        return {}
-    s = T.StructType([f for f in schema.fields if f.name != ST.PART_COL] + [T.StructField(ARCHIVE_COL, T.StringType())])
-    a = spark.read.schema(s).parquet(archive_root).where(F.col(ARCHIVE_COL).isin(present))
-    data = a.drop(ARCHIVE_COL)
-    g = a.withColumn("_h", row_checksum(data)).groupBy(ARCHIVE_COL).agg(
-        F.count("*").alias("rows"), multiset_checksum(F.col("_h")).alias("checksum")
-    )
-    return {r[ARCHIVE_COL]: RangeSummary(-1, int(r["rows"]), r["checksum"]) for r in g.collect()}
+    folder = f"{archive_root}/{uuid.uuid4().hex}"
+    mapping = spark.createDataFrame([(int(p), n) for p, n in names.items()], f"{ST.PART_COL} long, {ARCHIVE_COL} string")
+    rows = ST.read_parts(spark, path, schema, list(names)).join(mapping, ST.PART_COL).drop(ST.PART_COL)
+    rows.write.partitionBy(ARCHIVE_COL).parquet(folder)
+    data = [f for f in schema.fields if f.name != ST.PART_COL]
+    stored = spark.read.schema(T.StructType([*data, T.StructField(ARCHIVE_COL, T.StringType())])).parquet(folder)
+    hashed = stored.withColumn("_h", row_checksum(stored.drop(ARCHIVE_COL))).groupBy(ARCHIVE_COL)
+    found = hashed.agg(F.count("*").alias("rows"), multiset_checksum(F.col("_h")).alias("checksum")).collect()
+    return folder, {r[ARCHIVE_COL]: RangeSummary(-1, int(r["rows"]), r["checksum"]) for r in found}
 
 
 def rebalance(
@@ -102,43 +84,29 @@ def rebalance(
     key: str,
     old_ranges: DataFrame,
     new_ranges: DataFrame,
-    staging: str,
     *,
     integer: bool = False,
     compression: str | None = None,
 ) -> dict:
     """Move rows after boundaries change, rewriting only changed ranges that hold rows.
 
-    A range whose bounds survive unchanged keeps its folder untouched. Rows of changed
-    ranges are first staged (which also cuts the lineage from the folders about to be
-    replaced), then placed under the new ranges and written with dynamic partition
-    overwrite; folders of changed ranges that receive no rows are removed. A rerun after
-    a stop re-uses a completed staging copy, so rows are neither lost nor doubled.
+    A range whose bounds survive keeps its folder untouched. The files of other ranges are
+    rewritten under the new ranges aside and then swapped in (see
+    :func:`tidemark.sources.storage.swap_files`), so a stop at any point neither loses nor
+    doubles rows once the step is repeated, and files that arrive meanwhile stay.
     """
+    ST.finish_swaps(spark, path)
     lo_c, hi_c = ("lo_key", "hi_key") if integer else ("lo", "hi")
-    o = old_ranges.select(ST.PART_COL, lo_c, hi_c)
-    n = new_ranges.select(lo_c, hi_c)
-    cond = o[lo_c].eqNullSafe(n[lo_c]) & o[hi_c].eqNullSafe(n[hi_c])
-    changed = {int(r[ST.PART_COL]) for r in o.join(n, cond, "left_anti").select(ST.PART_COL).collect()}
-    existing = set(ST.list_part_ids(spark, path))
-    affected = sorted(changed & existing)
-    if not ST.is_complete(spark, staging):
-        if not affected:
-            return {"moved_rows": 0, "rewritten": [], "removed": []}
-        src = ST.read_parts(spark, path, schema, affected)
-        src.withColumnRenamed(ST.PART_COL, "_from").write.mode("overwrite").parquet(staging)
-    s = T.StructType([f for f in schema.fields if f.name != ST.PART_COL] + [T.StructField("_from", T.LongType())])
-    staged = spark.read.schema(s).parquet(staging)
-    placed = ST.place(staged, key, new_ranges, integer=integer)
-    # One small aggregate gives the source folders, the target folders and the row count.
-    moves = placed.groupBy("_from", ST.PART_COL).count().collect()
-    sources = {int(r["_from"]) for r in moves}
-    targets = sorted({int(r[ST.PART_COL]) for r in moves})
-    if targets:
-        ST.overwrite_parts(placed.drop("_from"), key, path, compression=compression)
-    stale = sorted((sources | set(affected)) - set(targets))
-    ST.delete_parts(spark, path, stale)
-    return {"moved_rows": sum(int(r["count"]) for r in moves), "rewritten": targets, "removed": stale}
+    # Ranges are control data: a changed one has other bounds, or is there only before or after.
+    before, after = ({tuple(r) for r in x.select(ST.PART_COL, lo_c, hi_c).collect()} for x in (old_ranges, new_ranges))
+    affected = sorted({int(r[0]) for r in before ^ after} & set(ST.list_part_ids(spark, path)))
+    if not affected:
+        return {"moved_rows": 0, "rewritten": [], "removed": []}
+    files = ST.part_files(spark, path, affected)
+    placed = ST.place(ST.read_files(spark, path, schema, files), key, new_ranges, integer=integer)
+    written, moved = ST.swap_files(placed, key, path, files, compression=compression)
+    present = set(ST.list_part_ids(spark, path))
+    return {"moved_rows": moved, "rewritten": written, "removed": sorted(set(affected) - present)}
 
 
 def switch_out(
@@ -148,17 +116,18 @@ def switch_out(
     staging_path: str,
     part_ids: list[int],
 ) -> dict[int, int]:
-    """Move whole range folders into a new staging table with identical columns.
+    """Move whole range folders into a staging table with identical columns.
 
-    The staging table must not exist yet (it starts empty). Counts staged per range are
-    verified against the source before the source folders are removed.
+    A staging table that an earlier switch wrote is cleared first; any other folder is
+    refused. Counts staged per range are verified against the source before the source
+    folders are removed.
     """
     if ST.exists(spark, staging_path):
-        raise FileExistsError(f"staging table {staging_path} already exists")
+        ST.delete_parts(spark, staging_path, ST.list_part_ids(spark, staging_path))
     ids = [int(p) for p in part_ids]
     src_counts = range_summaries(spark, path, schema, ids, with_checksum=False)
     rows = ST.read_parts(spark, path, schema, ids)
-    rows.write.mode("errorifexists").partitionBy(ST.PART_COL).parquet(staging_path)
+    rows.write.mode("append").partitionBy(ST.PART_COL).parquet(staging_path)
     ST.mark_table(spark, staging_path)
     staged = range_summaries(spark, staging_path, schema, ids, with_checksum=False)
     for p in ids:
@@ -181,19 +150,18 @@ def restore(
     *,
     integer: bool = False,
 ) -> dict[int, tuple[int, int]]:
-    """Append rows of ``source`` that fall in the given ranges back into the table.
+    """Append the rows of ``source`` that fall in the given ranges and are not in the table.
 
-    Rows are placed under the table's current ranges. A range whose folder already holds
-    rows is taken as restored and skipped. Returns {part_id: (rows_restored, rows_after)}.
+    Rows are placed under the table's current ranges and compared as whole rows, repeats
+    counted, so restoring again adds nothing and rows that arrived in the meantime do not
+    stand in the way. Returns {part_id: (rows_restored, rows_after)}.
     """
     ids = [int(p) for p in part_ids]
-    present = set(ST.list_part_ids(spark, path))
-    todo = [p for p in ids if p not in present]
-    placed = ST.place(source, key, ranges, integer=integer)
-    added = {}
-    if todo:
-        rows = placed.where(F.col(ST.PART_COL).isin(todo))
-        rows.repartitionByRange(ST.PART_COL, key).sortWithinPartitions(ST.PART_COL, key).write.mode("append").partitionBy(ST.PART_COL).parquet(path)
-        added = {p: s.rows for p, s in range_summaries(spark, path, schema, todo, with_checksum=False).items()}
+    placed = ST.place(source, key, ranges, integer=integer).where(F.col(ST.PART_COL).isin(ids))
+    before = range_summaries(spark, path, schema, ids, with_checksum=False)
+    held = ST.read_parts(spark, path, schema, ids).select(placed.columns)
+    missing = placed.exceptAll(held) if before else placed
+    missing.repartitionByRange(ST.PART_COL, key).sortWithinPartitions(ST.PART_COL, key).write.mode("append").partitionBy(ST.PART_COL).parquet(path)
     after = range_summaries(spark, path, schema, ids, with_checksum=False)
-    return {p: (added.get(p, 0), after[p].rows if p in after else 0) for p in ids}
+    rows = lambda found, p: found[p].rows if p in found else 0
+    return {p: (rows(after, p) - rows(before, p), rows(after, p)) for p in ids}

@@ -40,8 +40,8 @@ def validate_policies(policies: DataFrame, boundaries: DataFrame, tables: DataFr
         F.count_if(~F.lower(F.col("key_type")).isin(*SUPPORTED_KEY_TYPES)).alias("_bad_keys"),
     )
     p = (
-        policies.join(F.broadcast(has_b), ["database_name", "layout"], "left")
-        .join(F.broadcast(tstat), ["database_name", "layout"], "left")
+        policies.join(has_b, ["database_name", "layout"], "left")
+        .join(tstat, ["database_name", "layout"], "left")
         .withColumn("unit_norm", normalize_unit("unit"))
     )
     reason = (

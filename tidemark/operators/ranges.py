@@ -8,7 +8,6 @@ stable ``part_id``: its lower bound as the long yyyyMMddHHmm, and 0 for the firs
 
 from __future__ import annotations
 
-import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,13 +16,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import decode_date_key, key_width
 from tidemark.functions.periods import minute_stamp
 
-# Above this many rows the expanded range table is joined by a shuffle instead of a broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-# At most this many dense buckets are laid out past the first boundary; later ranges
-# (far-future placeholders) share one tail bucket.
-MAX_DENSE_BUCKETS = 400_000
-# Layouts with at most this many ranges have their ranges taken as a local relation.
-LOCAL_RANGE_LIMIT = 100_000
+# Key types of range bounds: (lower, upper) columns for times and for integer keys.
+TIME_BOUNDS, KEY_BOUNDS = ("lo", "hi"), ("lo_key", "hi_key")
 
 
 def boundary_values(boundaries: DataFrame) -> DataFrame:
@@ -86,88 +80,69 @@ def partition_ranges(boundaries: DataFrame) -> DataFrame:
     )
 
 
-def layout_ranges(boundaries: DataFrame, database: str, layout: str, *, local: bool = True) -> DataFrame:
-    """Ranges of one layout.
+def local_ranges(boundaries: DataFrame) -> DataFrame:
+    """The ranges of :func:`partition_ranges` as a local relation.
 
-    With ``local`` the ranges (control data, one row per range) are taken as a local
-    relation when there are at most LOCAL_RANGE_LIMIT of them, so that plans using them
-    scan a literal table instead of re-deriving it from the boundaries each time.
+    Ranges are control data, one row each, so plans that use them scan a literal table
+    instead of deriving it from the boundaries each time.
     """
-    b = boundaries.where((F.col("database_name") == database) & (F.col("layout") == layout))
-    ranges = partition_ranges(b)
-    if not local:
-        return ranges
-    rows = ranges.limit(LOCAL_RANGE_LIMIT + 1).collect()
-    if len(rows) > LOCAL_RANGE_LIMIT:
-        return ranges
-    return boundaries.sparkSession.createDataFrame(rows, ranges.schema)
+    ranges = partition_ranges(boundaries)
+    return boundaries.sparkSession.createDataFrame(ranges.collect(), ranges.schema)
+
+
+def layout_ranges(boundaries: DataFrame, database: str, layout: str) -> DataFrame:
+    """Ranges of one layout, as a local relation."""
+    return local_ranges(boundaries.where((F.col("database_name") == database) & (F.col("layout") == layout)))
 
 
 @dataclass(frozen=True)
-class _Grid:
-    """How keys map to join buckets for one layout."""
+class _Span:
+    """The bounded part of a layout: its outer boundaries and the blocks with a boundary."""
 
-    first: object  # smallest boundary; keys below it and NULL keys go to bucket -2
-    tail: object  # keys at or above it go to bucket -1
-    integer: bool
-    grain: int  # bucket width: 86400 or 3600 seconds for times, key units for integers
-    size: int  # rows of the expanded range table
-    ranges: int  # number of ranges
+    first: object
+    last: object
+    busy: tuple[int, ...]
 
 
-_EPOCH_ORDINAL = datetime.date(1970, 1, 1).toordinal()
+def _block(key: Column, integer: bool) -> Column:
+    """A wide stretch of keys: a calendar year, or 10,000 integer keys."""
+    return F.floor(key / F.lit(10_000)).cast("long") if integer else F.year(key).cast("long")
 
 
-def _py_bucket(v, grid: _Grid) -> int:
-    if grid.integer:
-        return int(v) // grid.grain
-    days = v.date().toordinal() - _EPOCH_ORDINAL
-    return days * 24 + v.hour if grid.grain == 3600 else days
+def _cell(key: Column, integer: bool, grain: str) -> Column:
+    """A narrow stretch of keys inside a block: a day or an hour, or 100 integer keys."""
+    if integer:
+        return F.floor(key / F.lit(100)).cast("long")
+    day = F.unix_date(F.to_date(key)).cast("long")
+    return day * 24 + F.hour(key) if grain == "hour" else day
 
 
-def _bucket(key: Column, grid: _Grid) -> Column:
-    if grid.integer:
-        return F.floor(key.cast("long") / F.lit(grid.grain)).cast("long")
-    d = F.unix_date(F.to_date(key)).cast("long")
-    if grid.grain == 3600:
-        return d * 24 + F.hour(key)
-    return d
+def _span(ranges: DataFrame, integer: bool) -> _Span | None:
+    hi = F.col(KEY_BOUNDS[1] if integer else TIME_BOUNDS[1])
+    row = ranges.agg(F.min(hi), F.max(hi), F.sort_array(F.collect_set(_block(hi, integer)))).first()
+    return None if row[0] is None else _Span(row[0], row[1], tuple(row[2]))
 
 
-def _grid_for(ranges: DataFrame, integer: bool, grain: str) -> _Grid | None:
-    """Fix the bucket grid from the layout's upper bounds (one small collect).
+def expand_ranges(ranges: DataFrame, span: _Span, *, integer: bool = False, grain: str = "day") -> DataFrame:
+    """One row per (kind, bucket) that can hold keys of a range, as ``_kind`` and ``_bucket``.
 
-    The ranges of one layout are control data, bounded by its boundary count.
+    Kinds: ``low`` and ``high`` for the open ends, ``block`` for a block without a boundary
+    and ``cell`` for the cells of other blocks. A range up to a far-future placeholder takes
+    a row per year, not per day, so the calendar bounds the size of the result.
     """
-    hi_c = "hi_key" if integer else "hi"
-    his = sorted(r[0] for r in ranges.where(F.col(hi_c).isNotNull()).select(hi_c).distinct().collect())
-    if not his:
-        return None
+    lo, hi = (F.col(c) for c in (KEY_BOUNDS if integer else TIME_BOUNDS))
+    side = F.when(lo.isNull(), "low").when(hi.isNull(), "high")
+    ends = ranges.where(side.isNotNull()).select("*", side.alias("_kind"), F.lit(0).cast("long").alias("_bucket"))
+    inner = ranges.where(side.isNull()).select("*", F.explode(F.sequence(_block(lo, integer), _block(hi, integer))).alias("_b"))
     if integer:
-        g = 1
-        while (his[-1] - his[0]) // g > MAX_DENSE_BUCKETS:
-            g *= 10
+        start, end = F.col("_b") * 10_000, F.col("_b") * 10_000 + 9_999
     else:
-        g = 3600 if grain == "hour" else 86400
-    probe = _Grid(his[0], his[0], integer, g, 0, 0)
-    b0 = _py_bucket(his[0], probe)
-    tail = max(h for h in his if _py_bucket(h, probe) <= b0 + MAX_DENSE_BUCKETS)
-    size = 1 + len([h for h in his if h > tail]) + (_py_bucket(tail, probe) - b0 + 1) + len(his)
-    return _Grid(his[0], tail, integer, g, size, len(his) + 1)
-
-
-def expand_ranges(ranges: DataFrame, grid: _Grid) -> DataFrame:
-    """One row per (bucket, range) that can hold a key of that bucket."""
-    lo_c, hi_c = ("lo_key", "hi_key") if grid.integer else ("lo", "hi")
-    lo, hi = F.col(lo_c), F.col(hi_c)
-    tail_l = F.lit(grid.tail)
-    dense = F.sequence(_bucket(lo, grid), _bucket(F.least(hi, tail_l), grid))
-    buckets = (
-        F.when(lo.isNull(), F.array(F.lit(-2).cast("long")))
-        .when(lo >= tail_l, F.array(F.lit(-1).cast("long")))
-        .otherwise(dense)
-    )
-    return ranges.select("*", F.explode(buckets).alias("_bucket"))
+        start = F.make_date("_b", F.lit(1), F.lit(1)).cast("timestamp_ntz")
+        end = F.make_date("_b", F.lit(12), F.lit(31)).cast("timestamp_ntz") + F.expr("INTERVAL 23 HOURS")
+    busy = F.col("_b").isin(*span.busy)
+    cells = F.sequence(_cell(F.greatest(lo, start), integer, grain), _cell(F.least(hi, end), integer, grain))
+    inner = inner.withColumn("_kind", F.when(busy, "cell").otherwise("block")).withColumn("_bucket", F.explode(F.when(busy, cells).otherwise(F.array("_b"))))
+    return ends.unionByName(inner.drop("_b"))
 
 
 def assign_ranges(
@@ -185,18 +160,12 @@ def assign_ranges(
     ends, NULL keys in range 1. ``integer`` compares the key with the layout's integer
     boundary keys instead of its times.
 
-    The plan is an equi-join on a bucket of the key (day or hour, or a power of ten of an
-    integer key) with the bound comparison as a residual, so it never becomes a nested
-    loop over rows and ranges. Keys below the first boundary share bucket -2 and keys past
-    the dense horizon share bucket -1, so a far-future placeholder range does not inflate
-    the bucket table. The expanded range table is broadcast when its size is within
-    ``BROADCAST_ROW_LIMIT``; otherwise both sides are shuffled on the bucket and adaptive
-    execution splits a hot bucket.
+    The plan is an equi-join on a bucket of the key with the bound comparison as a residual,
+    so it never becomes a nested loop over rows and ranges. Spark picks the join from the
+    size of the bucket table (see :func:`expand_ranges`).
     """
-    payload = list(keep)
-    k = F.col(key)
-    grid = _grid_for(ranges, integer, grain)
-    if grid is None:
+    span = _span(ranges, integer)
+    if span is None:
         # No boundaries: the whole table is one open range.
         single = {
             "partition_number": F.lit(1).cast("int"),
@@ -206,32 +175,20 @@ def assign_ranges(
             "lo_key": F.lit(None).cast("long"),
             "hi_key": F.lit(None).cast("long"),
         }
-        return df.select("*", *[single[c].alias(c) for c in payload])
-    lo_c, hi_c = ("lo_key", "hi_key") if integer else ("lo", "hi")
-    first_l, tail_l = F.lit(grid.first), F.lit(grid.tail)
-    bucket = (
-        F.when(k.isNull() | (k < first_l), F.lit(-2).cast("long"))
-        .when(k >= tail_l, F.lit(-1).cast("long"))
-        .otherwise(_bucket(k, grid))
-    )
-    side_cols = list(dict.fromkeys(payload + [lo_c, hi_c]))
-    if grid.ranges <= LOCAL_RANGE_LIMIT:
-        # One layout's ranges are control data: take them as a local relation so every
-        # plan that places rows broadcasts a literal table instead of re-deriving it.
-        side = ranges.select(*side_cols)
-        ranges = df.sparkSession.createDataFrame(side.collect(), side.schema)
-    expanded = expand_ranges(ranges, grid).select(
-        F.col("_bucket").alias("_rb"), *[F.col(c).alias(f"_r_{c}") for c in side_cols]
-    )
-    right = F.broadcast(expanded) if grid.size <= BROADCAST_ROW_LIMIT else expanded
-    left = df.withColumn("_kb", bucket)
-    rlo, rhi = F.col(f"_r_{lo_c}"), F.col(f"_r_{hi_c}")
-    cond = (F.col("_kb") == F.col("_rb")) & (
-        (F.col("_kb") == -2) | ((rlo.isNull() | (k >= rlo)) & (rhi.isNull() | (k < rhi)))
-    )
-    joined = left.join(right, cond, "inner")
-    out = [F.col(c) for c in df.columns] + [F.col(f"_r_{c}").alias(c) for c in payload]
-    return joined.select(*out)
+        return df.select("*", *[single[c].alias(c) for c in keep])
+    bounds = KEY_BOUNDS if integer else TIME_BOUNDS
+    k = F.col(key).cast("long") if integer else F.col(key)
+    low, high = F.coalesce(k < F.lit(span.first), F.lit(True)), k >= F.lit(span.last)
+    busy = _block(k, integer).isin(*span.busy)
+    kind = F.when(low, "low").when(high, "high").when(busy, "cell").otherwise("block")
+    bucket = F.when(low | high, F.lit(0).cast("long")).when(busy, _cell(k, integer, grain)).otherwise(_block(k, integer))
+    columns = list(dict.fromkeys([*keep, *bounds]))
+    side = expand_ranges(ranges.select(*columns), span, integer=integer, grain=grain)
+    side = side.select(F.col("_kind").alias("_rk"), F.col("_bucket").alias("_rb"), *[F.col(c).alias(f"_r_{c}") for c in columns])
+    lo, hi = (F.col(f"_r_{c}") for c in bounds)
+    inside = (F.col("_kk") == "low") | ((k >= lo) & (hi.isNull() | (k < hi)))
+    joined = df.withColumn("_kk", kind).withColumn("_kb", bucket).join(side, (F.col("_kk") == F.col("_rk")) & (F.col("_kb") == F.col("_rb")) & inside)
+    return joined.select(*[F.col(c) for c in df.columns], *[F.col(f"_r_{c}").alias(c) for c in keep])
 
 
 def retention_cutoff(as_of: Column, days_to_keep: Column) -> Column:

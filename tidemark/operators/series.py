@@ -113,7 +113,7 @@ def linear_forecast(history: DataFrame, horizon: int, z: float = 1.96) -> DataFr
     )
     b = (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / (F.col("n") * F.col("stt") - F.col("st") * F.col("st"))
     fit = fit.withColumn("b", b).withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
-    resid = history.crossJoin(F.broadcast(fit.select("a", "b", "n"))).agg(
+    resid = history.crossJoin(fit.select("a", "b", "n")).agg(
         F.sqrt(F.sum(F.pow(F.col("y") - F.col("a") - F.col("b") * F.col("t"), 2)) / (F.first("n") - 2)).alias("s"),
         F.first("a").alias("a"),
         F.first("b").alias("b"),

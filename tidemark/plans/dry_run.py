@@ -30,7 +30,7 @@ def plan_actions(valid: DataFrame, boundaries: DataFrame, tables: DataFrame, cou
     known = counts.select("database_name", "table_name").distinct().withColumn("_known", F.lit(True))
     per_table = (
         per_table.join(counts, ["database_name", "table_name", "partition_number"], "left")
-        .join(F.broadcast(known), ["database_name", "table_name"], "left")
+        .join(known, ["database_name", "table_name"], "left")
         .withColumn("rows", F.when(F.col("_known"), F.coalesce(F.col("rows"), F.lit(0))).cast("long"))
     )
     purge = per_table.select("database_name", "layout", "table_name", F.lit("purge").alias("action"), F.col("hi").alias("boundary"), "rows")

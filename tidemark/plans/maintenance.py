@@ -18,14 +18,14 @@ from pyspark.sql import types as T
 
 from tidemark.functions.keys import decode_date_key, key_width
 from tidemark.operators import lifecycle as LC
-from tidemark.operators.boundaries import future_boundaries
+from tidemark.operators.boundaries import find_boundary_gaps, future_boundaries
 from tidemark.operators.policies import INTEGER_KEY_TYPES, maintained_tables
-from tidemark.operators.ranges import classify_ranges, partition_ranges
+from tidemark.operators.ranges import classify_ranges
 from tidemark.plans.store import BOUNDARY_SCHEMA, LayoutStore, RunLog, TableSpec
 from tidemark.sources import storage as ST
 from tidemark.sources.catalog import Catalog
 
-STEPS = ("archive", "purge", "merge", "split")
+STEPS = ("audit", "archive", "purge", "merge", "split")
 
 # Spark types of the key column for tables whose rows are not given.
 KEY_TYPES = {
@@ -76,6 +76,7 @@ class StepFailure(RuntimeError):
 @dataclass
 class RunResult:
     run_id: str
+    gaps: list[dict] = field(default_factory=list)
     archive: list[dict] = field(default_factory=list)
     purge: list[dict] = field(default_factory=list)
     merged: list = field(default_factory=list)
@@ -116,6 +117,7 @@ def init_store(
         spec = TableSpec(r["table_name"], r["key_column"], integer, r["compression"], df.schema.json())
         ST.write_partitioned(df, spec.key_column, ranges, store.table_path(spec.table_name), integer=integer, compression=spec.compression)
         store.tables.append(spec)
+    store.mark_placed(store.version())
     names = [t.table_name for t in store.tables]
     m = catalog.archive_manifest.where((F.col("database_name") == database) & F.col("table_name").isin(names))
     m.select(*LC.MANIFEST_SCHEMA.names).write.mode("append").parquet(store.manifest_path)
@@ -170,7 +172,7 @@ def maintain(
     try:
         _run(store, policy, as_of, dry_run, steps, stop_after, log, res)
     except Exception as e:  # logged, then raised: the run shows as failed and unfinished
-        log.add("error", error=f"{type(e).__name__}: {e}"[:4000])
+        log.add("error", error=f"{type(e).__name__}: {e}")
         log.flush()
         raise
     log.add("end", command=f"as_of={as_of.isoformat()}")
@@ -178,9 +180,38 @@ def maintain(
     return res
 
 
+def settle(store: LayoutStore) -> None:
+    """Finish moves that an earlier step began, so that every row lies in its range.
+
+    Boundaries are published before rows move, and the version that rows were moved to is
+    recorded after, so a stop in between shows and is made good here.
+    """
+    for spec in store.tables:
+        ST.finish_swaps(store.spark, store.table_path(spec.table_name))
+    placed, current = store.placed_version(), store.version()
+    if placed == current:
+        return
+    old, new = store.ranges(placed), store.ranges(current)
+    for spec in store.tables:
+        LC.rebalance(store.spark, store.table_path(spec.table_name), spec.schema, spec.key_column, old, new, integer=spec.integer, compression=spec.compression)
+    store.mark_placed(current)
+
+
+def _audit(store: LayoutStore, pol: DataFrame, as_of: dt.datetime, log: RunLog) -> list[dict]:
+    """Log the gaps between the layout's boundaries, past and ahead."""
+    gaps = [r.asDict() for r in find_boundary_gaps(pol, store.boundaries(), as_of).orderBy("lo_boundary").collect()]
+    for g in gaps:
+        log.add("audit", boundary=g["lo_boundary"], status=g["region"], error=f"{g['step']} periods to the next boundary {g['hi_boundary']}")
+    return gaps
+
+
 def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
     spark = store.spark
     pol = policy.frame(spark)
+    if not dry_run:
+        settle(store)
+    if "audit" in steps:
+        res.gaps = _audit(store, pol, as_of, log)
     classified = classify_ranges(store.ranges(), pol, as_of).orderBy("partition_number").collect()
     expired = [r for r in classified if r["expired"]]
     ids = [int(r["part_id"]) for r in expired]
@@ -195,10 +226,11 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
         present = set(ST.list_part_ids(spark, path))
         held = [p for p in ids if p in present]
         summaries[spec.table_name] = LC.range_summaries(spark, path, spec.schema, held, with_checksum=policy.is_archive)
-    if "archive" in steps and policy.is_archive:
-        manifest = store.manifest().where(F.col("database_name") == store.database).select(
-            "table_name", "archive_name", "rows"
-        ).collect()
+    # Without the archive step, the manifest still decides which ranges may be purged.
+    if policy.is_archive and {"archive", "purge"} & set(steps):
+        wanted = [f"{spec.table_name}_{_token(r, integer)}" for spec in store.tables for r in expired]
+        manifest = store.manifest().where((F.col("database_name") == store.database) & F.col("archive_name").isin(wanted))
+        manifest = manifest.select("table_name", "archive_name", "rows").collect()
         known: dict[tuple[str, str], set[int]] = {}
         for m in manifest:
             known.setdefault((m["table_name"], m["archive_name"]), set()).add(int(m["rows"]))
@@ -221,21 +253,23 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
                     status = "archived"
                     todo[pid] = name
                 plan.append((r, pid, n, name, status))
-            written = {}
-            if todo and not dry_run:
-                written = LC.archive_ranges(spark, store.table_path(spec.table_name), spec.schema, store.archive_root(spec.table_name), todo)
+            folder, written = "", {}
+            if todo and not dry_run and "archive" in steps:
+                folder, written = LC.archive_ranges(spark, store.table_path(spec.table_name), spec.schema, store.archive_root(spec.table_name), todo)
             new_manifest = []
             for r, pid, n, name, status in plan:
                 err = None
                 if status == "archived" and not dry_run:
                     got = written.get(name)
                     src = summ[pid]
-                    if got is None or got.rows != src.rows or got.checksum != src.checksum:
+                    if "archive" not in steps:
+                        status, err = "conflict", "the range has no archive"
+                    elif got is None or got.rows != src.rows or got.checksum != src.checksum:
                         status, err = "conflict", "archive read back differs from the range"
                     else:
                         new_manifest.append(
                             (next_id, store.database, spec.table_name, name, r["hi"], src.rows, src.checksum, dt.datetime.now(),
-                             f"{store.archive_root(spec.table_name)}/{LC.ARCHIVE_COL}={name}")
+                             f"{folder}/{LC.ARCHIVE_COL}={name}")
                         )
                         next_id += 1
                 if status == "conflict":
@@ -257,6 +291,11 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
             path = store.table_path(spec.table_name)
             summ = summaries[spec.table_name]
             keep = conflicts.get(spec.table_name, set())
+            if not dry_run:
+                # Rows may have come since the ranges were counted; those ranges stay for the next run.
+                now = LC.range_summaries(spark, path, spec.schema, ids, with_checksum=False)
+                keep = keep | {p for p in ids if (now[p].rows if p in now else 0) != (summ[p].rows if p in summ else 0)}
+                conflicts[spec.table_name] = keep
             drop = [p for p in ids if p not in keep]
             stored = ST.part_sizes(spark, path, spec.schema, drop) if not dry_run else {}
             sizes = {p: stored.get(p, 0) // 1_048_576 for p in drop}
@@ -268,7 +307,7 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
                 purged = pid not in keep
                 res.purge.append({"table_name": spec.table_name, "partition_number": int(r["partition_number"]), "hi": r["hi"], "rows": n, "purged": purged})
                 log.add("purge", spec.table_name, int(r["partition_number"]), r["hi"], n, sizes.get(pid),
-                        status="purged" if purged else "kept", error=None if purged else "archive conflict; range kept")
+                        status="purged" if purged else "kept", error=None if purged else "archive conflict or new rows; range kept")
         log.flush()
     if stop_after == "purge":
         raise StepFailure("stopped after purge")
@@ -287,14 +326,14 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
                 b = store.boundaries()
                 new_b = b.where(~_value(b).isin(remove))
                 if not dry_run:
-                    _rebalance_all(store, new_b, f"merge-v{store.version() + 1}")
                     store.publish_boundaries(new_b)
+                    settle(store)
                 res.merged = remove
                 for v in remove:
                     log.add("merge", boundary=v)
             except Exception as e:
                 res.errors.append(f"merge: {e}")
-                log.add("merge", error=f"{type(e).__name__}: {e}"[:4000], status="failed")
+                log.add("merge", error=f"{type(e).__name__}: {e}", status="failed")
             log.flush()
     if stop_after == "merge":
         raise StepFailure("stopped after merge")
@@ -302,6 +341,8 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
     # Split: add the boundaries needed ahead of the clock and move rows above them.
     if "split" in steps and policy.is_split:
         try:
+            if not dry_run:
+                settle(store)
             b = store.boundaries()
             fb = future_boundaries(pol, b, as_of).collect()
             if fb:
@@ -311,27 +352,17 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
                 )
                 new_b = b.select("database_name", "layout", "boundary", "boundary_key").unionByName(add)
                 if not dry_run:
-                    _rebalance_all(store, new_b, f"split-v{store.version() + 1}")
                     store.publish_boundaries(new_b)
+                    settle(store)
                 res.split = [r["boundary"] for r in fb]
                 for r in fb:
                     log.add("split", boundary=r["boundary"])
         except Exception as e:
             res.errors.append(f"split: {e}")
-            log.add("split", error=f"{type(e).__name__}: {e}"[:4000], status="failed")
+            log.add("split", error=f"{type(e).__name__}: {e}", status="failed")
         log.flush()
 
 
-def _rebalance_all(store: LayoutStore, new_boundaries: DataFrame, tag: str) -> None:
-    old = store.ranges()
-    new = partition_ranges(new_boundaries)
-    for spec in store.tables:
-        LC.rebalance(
-            store.spark, store.table_path(spec.table_name), spec.schema, spec.key_column, old, new,
-            store.staging(f"{tag}-{spec.table_name}"), integer=spec.integer, compression=spec.compression,
-        )
-
-
 def end_state(store: LayoutStore) -> DataFrame:
     """Rows per table and current range, empty ranges included."""
     ranges = store.ranges().select("partition_number", "lo", "hi", "part_id")

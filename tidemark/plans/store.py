@@ -7,7 +7,7 @@ Folder layout under ``root``::
     archive/<table>/      archives, one archive_name=<name> folder per archived range
     manifest/             archive manifest, append-only
     log/                  maintenance log, append-only
-    staging/              staged rows of interrupted or finished rebalances
+    placed/v=N            boundary versions that the tables' rows were moved to
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.lifecycle import MANIFEST_SCHEMA
-from tidemark.operators.ranges import partition_ranges
+from tidemark.operators.ranges import local_ranges
 from tidemark.sources import storage as ST
 
 BOUNDARY_SCHEMA = T.StructType(
@@ -77,6 +77,7 @@ class LayoutStore:
     database: str
     layout: str
     tables: list[TableSpec] = field(default_factory=list)
+    _ranges: dict[int, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     # ---- paths
     def table_path(self, name: str) -> str:
@@ -93,9 +94,6 @@ class LayoutStore:
     def log_path(self) -> str:
         return f"{self.root}/log"
 
-    def staging(self, what: str) -> str:
-        return f"{self.root}/staging/{what}"
-
     # ---- boundaries
     def _versions(self) -> list[int]:
         fs_path = f"{self.root}/boundaries"
@@ -115,8 +113,8 @@ class LayoutStore:
         v = self._versions()
         return v[-1] if v else 0
 
-    def boundaries(self) -> DataFrame:
-        v = self.version()
+    def boundaries(self, version: int | None = None) -> DataFrame:
+        v = self.version() if version is None else version
         if v == 0:
             return self.spark.createDataFrame([], BOUNDARY_SCHEMA)
         return self.spark.read.schema(BOUNDARY_SCHEMA).parquet(f"{self.root}/boundaries/v={v:06d}")
@@ -133,8 +131,21 @@ class LayoutStore:
         out.select(*BOUNDARY_SCHEMA.names).coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/boundaries/v={v:06d}")
         return v
 
-    def ranges(self) -> DataFrame:
-        return partition_ranges(self.boundaries())
+    def ranges(self, version: int | None = None) -> DataFrame:
+        """Ranges of a boundary version, read once and kept as a local relation."""
+        v = self.version() if version is None else version
+        if v not in self._ranges:
+            self._ranges[v] = local_ranges(self.boundaries(v))
+        return self._ranges[v]
+
+    def placed_version(self) -> int:
+        """The boundary version that the tables' rows were last moved to."""
+        return max((int(v) for v in ST.list_values(self.spark, f"{self.root}/placed", "v")), default=0)
+
+    def mark_placed(self, version: int) -> None:
+        """Record that all rows lie in the ranges of a boundary version."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/placed/v={version:06d}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
     @property
     def integer(self) -> bool:

@@ -8,6 +8,8 @@ work runs on the executors.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,11 +110,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(table_schema(schema)).parquet(path)
 
 
-# Up to this many range folders are read by path; more are read through one listing of
-# the table root with a partition filter, which is cheaper than many separate paths.
-MAX_PATHS = 32
-
-
 def read_parts(spark: SparkSession, path: str, schema: T.StructType, part_ids) -> DataFrame:
     """Read only the named range folders (those that exist)."""
     present = set(list_part_ids(spark, path))
@@ -120,10 +117,7 @@ def read_parts(spark: SparkSession, path: str, schema: T.StructType, part_ids) -
     full = table_schema(schema)
     if not ids:
         return spark.createDataFrame([], full)
-    if len(ids) > MAX_PATHS:
-        return read_table(spark, path, schema).where(F.col(PART_COL).isin(ids))
-    paths = [f"{path.rstrip('/')}/{PART_COL}={p}" for p in ids]
-    return spark.read.schema(full).option("basePath", path).parquet(*paths)
+    return read_table(spark, path, schema).where(F.col(PART_COL).isin(ids))
 
 
 def place(df: DataFrame, key: str, ranges: DataFrame, *, integer: bool = False) -> DataFrame:
@@ -158,12 +152,96 @@ def write_partitioned(
     mark_table(spark, path)
 
 
-def overwrite_parts(df: DataFrame, key: str, path: str, *, compression: str | None = None) -> None:
-    """Replace exactly the range folders that ``df`` (with part_id) has rows for."""
-    w = _clustered(df, key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART_COL)
+def part_files(spark: SparkSession, path: str, part_ids) -> list[str]:
+    """Data files of range folders, as paths relative to the table root."""
+    fs, root = _path(spark, path)
+    jvm = spark.sparkContext._jvm
+    out = []
+    for pid in part_ids:
+        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(root, f"{PART_COL}={int(pid)}")):
+            name = st.getPath().getName()
+            if not name.startswith(("_", ".")):
+                out.append(f"{PART_COL}={int(pid)}/{name}")
+    return out
+
+
+def read_files(spark: SparkSession, path: str, schema: T.StructType, files: list[str]) -> DataFrame:
+    """Rows of exactly the given data files of a table."""
+    full = table_schema(schema)
+    if not files:
+        return spark.createDataFrame([], full)
+    root = path.rstrip("/")
+    return spark.read.schema(full).option("basePath", path).parquet(*(f"{root}/{f}" for f in files))
+
+
+# A swap is written under this name in the table root, which readers skip.
+SWAP = "_swap-"
+# This file completes a swap's preparation; it lists the data files to be replaced.
+REPLACES = "_replaces"
+
+
+def swap_files(df: DataFrame, key: str, path: str, files: list[str], *, compression: str | None = None) -> tuple[list[int], int]:
+    """Replace data files of a table by the rows of ``df`` (with part_id).
+
+    The new files are written aside, then the list of files they replace; from then on the
+    swap can be finished by anyone (:func:`finish_swaps`), and before that it has no effect.
+    Returns the ranges written and the number of rows.
+    """
+    spark = df.sparkSession
+    aside = f"{path.rstrip('/')}/{SWAP}{uuid.uuid4().hex}"
+    w = _clustered(df, key).write.partitionBy(PART_COL)
     if compression:
         w = w.option("compression", COMPRESSION_CODECS.get(compression.upper(), compression))
-    w.parquet(path)
+    w.parquet(aside)
+    written = read_table(spark, aside, df.schema).groupBy(PART_COL).count().collect() if list_part_ids(spark, aside) else []
+    fs, draft = _path(spark, f"{aside}/{REPLACES}.draft")
+    out = fs.create(draft, True)
+    out.write(bytearray("\n".join(files).encode()))
+    out.close()
+    fs.rename(draft, _path(spark, f"{aside}/{REPLACES}")[1])
+    finish_swaps(spark, path)
+    return sorted(int(r[0]) for r in written), sum(int(r[1]) for r in written)
+
+
+def finish_swaps(spark: SparkSession, path: str) -> int:
+    """Finish the prepared swaps of a table: move the new files in, then remove the old ones.
+
+    Every action is skipped if it was done before, so this can stop and start anywhere.
+    Returns the number of swaps finished.
+    """
+    fs, root = _path(spark, path)
+    jvm = spark.sparkContext._jvm
+    sub = jvm.org.apache.hadoop.fs.Path
+    done = 0
+    for st in fs.listStatus(root) if fs.exists(root) else []:
+        aside = st.getPath()
+        if not aside.getName().startswith(SWAP) or not fs.exists(sub(aside, REPLACES)):
+            continue
+        for part in fs.listStatus(aside):
+            folder = part.getPath()
+            if not folder.getName().startswith(PART_COL + "="):
+                continue
+            target = sub(root, folder.getName())
+            fs.mkdirs(target)
+            for f in fs.listStatus(folder):
+                if not f.getPath().getName().startswith(("_", ".")) and not fs.rename(f.getPath(), sub(target, f.getPath().getName())):
+                    raise OSError(f"could not move {f.getPath()} into {target}")
+        old = _lines(spark, fs, sub(aside, REPLACES))
+        for name in old:
+            fs.delete(sub(root, name), False)
+        for folder in {name.split("/")[0] for name in old}:
+            if fs.exists(sub(root, folder)) and not [f for f in fs.listStatus(sub(root, folder)) if not f.getPath().getName().startswith(("_", "."))]:
+                fs.delete(sub(root, folder), True)
+        fs.delete(aside, True)
+        done += 1
+    return done
+
+
+def _lines(spark: SparkSession, fs, file) -> list[str]:
+    source = fs.open(file)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    source.close()
+    return [line for line in text.split("\n") if line]
 
 
 def part_bounds(ranges: DataFrame, lo, hi) -> tuple[int, int] | None:
