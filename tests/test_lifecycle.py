@@ -234,3 +234,25 @@ def test_window_read_prunes_range_folders(spark, small):
     assert "PushedFilters" in plan and "read_at" in plan
     plain = c.meter_readings.where((F.col("read_at") >= lo) & (F.col("read_at") < hi))
     assert df.exceptAll(plain).count() == 0 and plain.exceptAll(df).count() == 0
+
+
+def test_integer_keyed_layout_is_maintained(spark, small):
+    c = Catalog(spark, small)
+    store = MJ._store(spark, c, "ledger", "fin_books", "pf_ledger_monthly")
+    policy = MJ._policy(c, "fin_books", "pf_ledger_monthly")
+    res = M.maintain(store, policy, AS_OF, dry_run=False)
+    rows = MJ.ledger_state(store).orderBy("partition_number").collect()
+    purged = sum(p["rows"] for p in res.purge if p["purged"] and p["table_name"] == "ledger_entries")
+    assert sum(r["rows"] for r in rows) + purged == c.ledger_entries.count() and purged > 0
+    assert [r["lo_key"] for r in rows[1:]] == [r["hi_key"] for r in rows[:-1]] == sorted(r["hi_key"] for r in rows[:-1])
+    table = store.read(next(t for t in store.tables if t.table_name == "ledger_entries")).join(store.ranges(), "part_id")
+    assert table.where("date_key < lo_key or date_key >= hi_key").count() == 0
+    M.maintain(store, policy, AS_OF, dry_run=False)
+    assert MJ.ledger_state(store).orderBy("partition_number").collect() == rows
+
+
+def test_boundaries_within_a_minute_are_refused(spark):
+    values = [dt.datetime(2026, 1, 1, 0, 0, s) for s in (1, 2)]
+    b = spark.createDataFrame([("d", "l", v, None) for v in values], "database_name string, layout string, boundary timestamp_ntz, boundary_key long")
+    with pytest.raises(ValueError, match="within one minute"):
+        ST.write_partitioned(spark.createDataFrame([(values[0],)], "k timestamp_ntz"), "k", layout_ranges(b, "d", "l"), tempfile.mkdtemp(prefix="tidemark-minute-") + "/t")

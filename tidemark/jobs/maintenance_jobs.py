@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.defaults import AS_OF, METER_DB, METER_LAYOUT
+from tidemark.jobs.defaults import AS_OF, LEDGER_DB, LEDGER_LAYOUT, METER_DB, METER_LAYOUT
 from tidemark.operators import lifecycle as LC
 from tidemark.operators import policies as P
 from tidemark.operators.ranges import classify_ranges, layout_ranges
@@ -57,6 +57,21 @@ def maintain_layout(spark: SparkSession, data_dir: str, as_of=AS_OF, dry_run: bo
     return M.end_state(store)
 
 
+def ledger_maintain_layout(spark: SparkSession, data_dir: str, as_of=AS_OF, dry_run: bool = False) -> DataFrame:
+    """One full maintenance of the integer-keyed ledger layout; returns rows per final range."""
+    c = Catalog(spark, data_dir)
+    store = _store(spark, c, "ledger_maintain_layout", LEDGER_DB, LEDGER_LAYOUT)
+    M.maintain(store, _policy(c, LEDGER_DB, LEDGER_LAYOUT), as_of, dry_run=dry_run)
+    return ledger_state(store)
+
+
+def ledger_state(store: LayoutStore) -> DataFrame:
+    """Entries per current range of the ledger, by integer key, empty ranges included."""
+    spec = next(t for t in store.tables if t.table_name == "ledger_entries")
+    counts = store.read(spec).groupBy(ST.PART_COL).agg(F.count("*").alias("rows"))
+    return store.ranges().join(counts, ST.PART_COL, "left").select("partition_number", "lo_key", "hi_key", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+
+
 def replay_daily_maintenance(
     spark: SparkSession, data_dir: str, first=dt.datetime(2026, 6, 10, 10, 30), last=AS_OF
 ) -> DataFrame:

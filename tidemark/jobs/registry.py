@@ -66,6 +66,7 @@ JOBS = {
     "estimate_next_size": S.estimate_next_size,
     "expired_storage_by_layout": S.expired_storage_by_layout,
     "group_inventory": S.group_inventory,
+    "ledger_maintain_layout": M.ledger_maintain_layout,
     "maintain_layout": M.maintain_layout,
     "slide_window_all_policies": M.slide_window_all_policies,
     "append_maintenance_log": M.append_maintenance_log,

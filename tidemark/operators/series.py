@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.periods import UNITS, period_add, period_start
@@ -126,25 +126,22 @@ def linear_forecast(history: DataFrame, horizon: int, z: float = 1.96) -> DataFr
     )
 
 
+def _median(values: Column) -> Column:
+    """The median of an array; an even number of values gives the mean of the middle two."""
+    ordered, n = F.array_sort(values), F.size(values)
+    middle = F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))
+    return middle / F.lit(2.0)
+
+
 def robust_scores(counts: DataFrame, window_days: int = 28, min_prior: int = 14) -> DataFrame:
-    """Median/MAD score of each day range against the day ranges of the days before it.
+    """Median/MAD score of each day range against the day ranges of the days before its start.
 
     ``counts`` has partition_number, lo and rows for one-day ranges (a small table, one
     row per range). Output: partition_number, lo, rows, median_prior, score.
     """
-    a = counts.alias("a")
-    b = counts.select(F.col("lo").alias("p_lo"), F.col("rows").alias("p_rows"))
-    pairs = a.join(
-        b, (F.col("p_lo") < F.col("a.lo")) & (F.col("p_lo") >= F.date_sub(F.to_date(F.col("a.lo")), window_days).cast("timestamp_ntz")), "inner"
-    )
-    med = pairs.groupBy("partition_number", "lo", "rows").agg(
-        F.count("*").alias("n_prior"), F.median("p_rows").alias("median_prior")
-    )
-    mad = (
-        pairs.join(med.select("partition_number", "median_prior"), "partition_number")
-        .groupBy("partition_number")
-        .agg(F.median(F.abs(F.col("p_rows") - F.col("median_prior"))).alias("mad"))
-    )
-    s = med.where(F.col("n_prior") >= min_prior).join(mad, "partition_number")
-    score = F.when(F.col("mad") != 0, (F.col("rows") - F.col("median_prior")) / (F.lit(1.4826) * F.col("mad")))
+    before = Window.orderBy("_at").rangeBetween(-window_days * 86_400_000_000, -1)
+    s = counts.withColumn("_at", ntz_micros(F.col("lo"))).withColumn("_prior", F.collect_list("rows").over(before)).where(F.size("_prior") >= min_prior)
+    s = s.withColumn("median_prior", _median(F.col("_prior")))
+    s = s.withColumn("_mad", _median(F.transform("_prior", lambda x: F.abs(x - F.col("median_prior")))))
+    score = F.when(F.col("_mad") != 0, (F.col("rows") - F.col("median_prior")) / (F.lit(1.4826) * F.col("_mad")))
     return s.select("partition_number", "lo", F.col("rows").cast("long"), F.col("median_prior").cast("double"), score.alias("score"))

@@ -142,8 +142,15 @@ def write_partitioned(
     compression: str | None = None,
     mode: str = "errorifexists",
 ) -> None:
-    """Store ``df`` with one folder per range of ``ranges`` and mark the table root."""
+    """Store ``df`` with one folder per range of ``ranges`` and mark the table root.
+
+    Folders are named by the minute of a range's lower bound, so boundaries that lie less
+    than a minute apart are refused.
+    """
     spark = df.sparkSession
+    ids = [r[0] for r in ranges.select(PART_COL).collect()]
+    if len(ids) != len(set(ids)):
+        raise ValueError("two boundaries lie within one minute, so their ranges would share a folder")
     placed = place(df, key, ranges, integer=integer)
     w = _clustered(placed, key).write.mode(mode).partitionBy(PART_COL)
     if compression:
