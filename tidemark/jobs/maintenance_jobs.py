@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.defaults import AS_OF, LEDGER_DB, LEDGER_LAYOUT, METER_DB, METER_LAYOUT
+from tidemark.jobs.fact_jobs import known_range_counts
 from tidemark.operators import lifecycle as LC
 from tidemark.operators import policies as P
 from tidemark.operators.ranges import classify_ranges, layout_ranges
 from tidemark.plans import maintenance as M
+from tidemark.plans.dry_run import plan_actions
+from tidemark.plans.onboarding import onboard
 from tidemark.plans.store import LayoutStore
 from tidemark.sources import storage as ST
 from tidemark.sources.catalog import Catalog, workspace
@@ -263,14 +266,62 @@ def slide_window_all_policies(spark: SparkSession, data_dir: str, as_of=AS_OF) -
     )
 
 
+def nightly_run_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Run all active policies in id order and report outcome, work and boundary gaps of each.
+
+    Gaps are those found before the run changed anything. ``purges``, ``merges`` and
+    ``splits`` count the planned actions; the run carries them out, but holds back ranges
+    whose archive conflicts. ``failed_list`` names every failed layout. The report is stored
+    before it is returned; pass it to :func:`require_success` to fail with those names.
+    """
+    c = Catalog(spark, data_dir)
+    checked = P.validate_policies(c.retention_policies, c.layout_boundaries, c.layout_tables)
+    active = checked.where("is_active").orderBy("id").collect()
+    plan = plan_actions(checked.where("valid"), c.layout_boundaries, c.layout_tables, known_range_counts(c), as_of)
+    planned = {tuple(r)[:3]: r[3] for r in plan.groupBy("database_name", "layout", "action").count().collect()}
+    out = []
+    for row in active:
+        layout = (row["database_name"], row["layout"])
+        reason, counts = row["reason"], (None,) * 5
+        if row["valid"]:
+            try:
+                store = _store(spark, c, f"nightly_run-{row['id']}", *layout)
+                res = M.maintain(store, M.Policy.from_row(row), as_of, dry_run=False)
+                reason = "; ".join(res.errors) or None
+                gaps = [g["region"] for g in res.gaps]
+                counts = (gaps.count("tail"), gaps.count("head"), *(planned.get((*layout, a), 0) for a in ("purge", "merge", "split")))
+            except Exception as e:  # reported at the end, so that the other layouts are maintained
+                reason = f"{type(e).__name__}: {e}"
+        out.append((row["id"], *layout, "failed" if reason else "done", reason, *(counts if not reason else (None,) * 5)))
+    failed = ", ".join(f"{r[1]}.{r[2]}" for r in out if r[3] == "failed") or None
+    report = spark.createDataFrame(
+        [(*r, failed) for r in out],
+        "id int, database_name string, layout string, outcome string, reason string, tail_gaps bigint, head_gaps bigint, "
+        "purges bigint, merges bigint, splits bigint, failed_list string",
+    )
+    path = workspace(spark, "nightly_run_report") + "/report"
+    report.coalesce(1).write.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def onboard_plain_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring lineitem under management by month of its ship date; returns rows per range."""
+    c = Catalog(spark, data_dir)
+    store = onboard(c.lineitem, "l_shipdate", "MONTH", workspace(spark, "onboard_plain_table"), "sales", "pf_lineitem_monthly", "lineitem", "PAGE")
+    counts = store.read(store.tables[0]).groupBy(ST.PART_COL).agg(F.count("*").alias("rows"))
+    ranges = store.ranges().select("partition_number", ST.PART_COL, "lo", "hi")
+    return ranges.join(counts, ST.PART_COL, "left").select("partition_number", ST.PART_COL, "lo", "hi", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+
+
 class MaintenanceFailed(RuntimeError):
     """Some layouts did not finish; the message names each with its reason."""
 
 
 def require_success(report: DataFrame) -> DataFrame:
-    """The report of :func:`slide_window_all_policies`, or one error that names every failed
-    layout, so that a scheduler sees the run fail after all other layouts were maintained."""
-    failed = report.where("status = 'failed'").orderBy("id").collect()
+    """The report of a run over all policies, or one error that names every failed layout, so
+    that a scheduler sees the run fail after all other layouts were maintained."""
+    outcome = "outcome" if "outcome" in report.columns else "status"
+    failed = report.where(F.col(outcome) == "failed").orderBy("id").collect()
     if failed:
         raise MaintenanceFailed("; ".join(f"{r['database_name']}.{r['layout']}: {r['reason']}" for r in failed))
     return report

@@ -69,6 +69,8 @@ JOBS = {
     "ledger_maintain_layout": M.ledger_maintain_layout,
     "maintain_layout": M.maintain_layout,
     "slide_window_all_policies": M.slide_window_all_policies,
+    "nightly_run_report": M.nightly_run_report,
+    "onboard_plain_table": M.onboard_plain_table,
     "append_maintenance_log": M.append_maintenance_log,
     "resume_interrupted_runs": M.resume_interrupted_runs,
     "replay_daily_maintenance": M.replay_daily_maintenance,

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.keys import decode_date_key, key_width
 from tidemark.operators import lifecycle as LC
+from tidemark.operators import upkeep as UP
 from tidemark.operators.boundaries import find_boundary_gaps, future_boundaries
 from tidemark.operators.policies import INTEGER_KEY_TYPES, maintained_tables
 from tidemark.operators.ranges import classify_ranges
@@ -92,11 +93,15 @@ def init_store(
     database: str,
     layout: str,
     data: dict[str, DataFrame],
+    *,
+    only: tuple[str, ...] | None = None,
+    history: bool = True,
 ) -> LayoutStore:
     """Lay out a layout's tables, boundaries and manifest under ``root``.
 
     Tables in ``data`` are stored range-partitioned; registered tables without rows get an
-    empty table with just their key column. Boundaries and manifest rows are copied.
+    empty table with just their key column. Boundaries are copied, and so are manifest and
+    log rows unless ``history`` is off. ``only`` names the tables to take, by default all.
     """
     lb = catalog.layout_boundaries.where((F.col("database_name") == database) & (F.col("layout") == layout))
     regs = (
@@ -105,6 +110,7 @@ def init_store(
         .orderBy("table_id")
         .collect()
     )
+    regs = [r for r in regs if only is None or r["table_name"] in only]
     store = LayoutStore(spark, root, database, layout)
     store.publish_boundaries(lb.select(*[c for c in BOUNDARY_SCHEMA.names if c != "boundary_ordinal"]))
     ranges = store.ranges()
@@ -118,10 +124,11 @@ def init_store(
         ST.write_partitioned(df, spec.key_column, ranges, store.table_path(spec.table_name), integer=integer, compression=spec.compression)
         store.tables.append(spec)
     store.mark_placed(store.version())
-    names = [t.table_name for t in store.tables]
-    m = catalog.archive_manifest.where((F.col("database_name") == database) & F.col("table_name").isin(names))
-    m.select(*LC.MANIFEST_SCHEMA.names).write.mode("append").parquet(store.manifest_path)
-    _copy_log(catalog, store)
+    if history:
+        names = [t.table_name for t in store.tables]
+        m = catalog.archive_manifest.where((F.col("database_name") == database) & F.col("table_name").isin(names))
+        m.select(*LC.MANIFEST_SCHEMA.names).write.mode("append").parquet(store.manifest_path)
+        _copy_log(catalog, store)
     store.save_registry()
     return store
 
@@ -197,6 +204,26 @@ def settle(store: LayoutStore) -> None:
     store.mark_placed(current)
 
 
+def repair(store: LayoutStore) -> list[tuple[str, int, int, int]]:
+    """Move rows that lie in a range that no longer holds their key, in every table.
+
+    Each pair of stored and right range is logged before its rows move. Returns (table,
+    stored part_id, right part_id, rows); a second repair finds nothing.
+    """
+    log, moved, ranges = RunLog(store, dry_run=False), [], store.ranges()
+    for spec in store.tables:
+        where = (store.spark, store.table_path(spec.table_name), spec.schema, spec.key_column, ranges)
+        ST.finish_swaps(*where[:2])
+        found = UP.find_misplaced(*where, integer=spec.integer)
+        for (stored, right), rows in sorted(found.rows.items()):
+            moved.append((spec.table_name, stored, right, rows))
+            log.add("repair", spec.table_name, rows=rows, command=f"part_id {stored} to {right}")
+        log.flush()
+        UP.move_misplaced(*where, found, integer=spec.integer, compression=spec.compression)
+    store.mark_placed(store.version())
+    return moved
+
+
 def _audit(store: LayoutStore, pol: DataFrame, as_of: dt.datetime, log: RunLog) -> list[dict]:
     """Log the gaps between the layout's boundaries, past and ahead."""
     gaps = [r.asDict() for r in find_boundary_gaps(pol, store.boundaries(), as_of).orderBy("lo_boundary").collect()]

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.keys import KEY_WIDTHS, decode_date_key
 from tidemark.operators.ranges import assign_ranges
+from tidemark.operators.stats import multiset_checksum, row_checksum
 
 PART_COL = "part_id"
 MARKER = "_tidemark_table"
@@ -187,27 +189,66 @@ SWAP = "_swap-"
 REPLACES = "_replaces"
 
 
-def swap_files(df: DataFrame, key: str, path: str, files: list[str], *, compression: str | None = None) -> tuple[list[int], int]:
+# Names of the swaps that may be applied once only, and the file that names one in a swap.
+APPLIED, ONCE = "_applied", "_once-"
+
+
+def contents(df: DataFrame) -> dict[int, tuple[int, object]]:
+    """Rows and order-independent checksum per range of a table's rows (with part_id)."""
+    hashed = df.withColumn("_h", row_checksum(df.drop(PART_COL))).groupBy(PART_COL)
+    return {int(r[0]): (int(r[1]), r[2]) for r in hashed.agg(F.count("*"), multiset_checksum(F.col("_h"))).collect()}
+
+
+def swap_files(
+    df: DataFrame,
+    key: str,
+    path: str,
+    files: list[str],
+    *,
+    compression: str | None = None,
+    by: str | None = None,
+    verify: bool = False,
+    once: str | None = None,
+) -> tuple[list[int], int]:
     """Replace data files of a table by the rows of ``df`` (with part_id).
 
     The new files are written aside, then the list of files they replace; from then on the
     swap can be finished by anyone (:func:`finish_swaps`), and before that it has no effect.
     Returns the ranges written and the number of rows.
+
+    Rows of one range with equal values in column ``by``, which is not stored, go into one
+    file. ``verify`` compares the new files with ``df`` before any old file can go. A swap
+    named ``once`` does nothing if a swap of that name was applied before.
     """
     spark = df.sparkSession
+    if once:
+        finish_swaps(spark, path)
+        if exists(spark, f"{path.rstrip('/')}/{APPLIED}/{once}"):
+            return [], 0
     aside = f"{path.rstrip('/')}/{SWAP}{uuid.uuid4().hex}"
-    w = _clustered(df, key).write.partitionBy(PART_COL)
+    rows = df.drop(by) if by else df
+    arranged = df.repartition(by).sortWithinPartitions(PART_COL, by, key).drop(by) if by else _clustered(df, key)
+    w = arranged.write.partitionBy(PART_COL)
     if compression:
         w = w.option("compression", COMPRESSION_CODECS.get(compression.upper(), compression))
     w.parquet(aside)
-    written = read_table(spark, aside, df.schema).groupBy(PART_COL).count().collect() if list_part_ids(spark, aside) else []
+    new = read_table(spark, aside, rows.schema) if list_part_ids(spark, aside) else None
+    if verify:
+        written = contents(new) if new else {}
+        if written != contents(rows):
+            raise RuntimeError(f"the new files of {path} differ from their source; the old ones stay")
+        counts = {p: n for p, (n, _) in written.items()}
+    else:
+        counts = {int(r[0]): int(r[1]) for r in new.groupBy(PART_COL).count().collect()} if new else {}
+    if once:
+        _path(spark, aside)[0].create(_path(spark, f"{aside}/{ONCE}{once}")[1], True).close()
     fs, draft = _path(spark, f"{aside}/{REPLACES}.draft")
     out = fs.create(draft, True)
     out.write(bytearray("\n".join(files).encode()))
     out.close()
     fs.rename(draft, _path(spark, f"{aside}/{REPLACES}")[1])
     finish_swaps(spark, path)
-    return sorted(int(r[0]) for r in written), sum(int(r[1]) for r in written)
+    return sorted(counts), sum(counts.values())
 
 
 def finish_swaps(spark: SparkSession, path: str) -> int:
@@ -239,6 +280,9 @@ def finish_swaps(spark: SparkSession, path: str) -> int:
         for folder in {name.split("/")[0] for name in old}:
             if fs.exists(sub(root, folder)) and not [f for f in fs.listStatus(sub(root, folder)) if not f.getPath().getName().startswith(("_", "."))]:
                 fs.delete(sub(root, folder), True)
+        for name in (f.getPath().getName() for f in fs.listStatus(aside)):
+            if name.startswith(ONCE):
+                fs.mkdirs(sub(root, f"{APPLIED}/{name.removeprefix(ONCE)}"))
         fs.delete(aside, True)
         done += 1
     return done
@@ -284,6 +328,41 @@ def read_window(spark: SparkSession, path: str, schema: T.StructType, key: str,
     )
 
 
+def key_intervals(lo, hi) -> list[tuple[int, int]]:
+    """The integer date keys of each width that can lie in the time window [lo, hi)."""
+    a, b = (t.strftime("%Y%m%d%H%M") for t in (lo, hi))
+    return [(int(a[:w]), int(b[:w])) for w in KEY_WIDTHS]
+
+
+def read_key_window(spark: SparkSession, path: str, schema: T.StructType, key: str, ranges: DataFrame, lo, hi) -> DataFrame:
+    """Rows whose integer date key, of any width, is a time in [lo, hi); adds it as ``key_ts``.
+
+    A key's place depends on its width: 202505 lies far below 20250401. So each width has an
+    interval of keys, only ranges that overlap one are read, and the intervals are pushed
+    into the Parquet scan.
+    """
+    spans = key_intervals(lo, hi)
+    low, high = F.col("lo_key"), F.col("hi_key")
+    holds = F.lit(False)
+    inside = F.lit(False)
+    for a, b in spans:
+        holds |= (low.isNull() | (low <= b)) & (high.isNull() | (high > a))
+        inside |= F.col(key).between(a, b)
+    ids = [int(r[0]) for r in ranges.where(holds).select(PART_COL).collect()]
+    rows = read_parts(spark, path, schema, ids).where(inside).drop(PART_COL).withColumn("key_ts", decode_date_key(key))
+    return rows.where((F.col("key_ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("key_ts") < F.lit(hi).cast("timestamp_ntz")))
+
+
+def write_decodable(df: DataFrame, key: str, ranges: DataFrame, path: str, quarantine: str, *, compression: str | None = None) -> None:
+    """Store rows by their integer date key and refuse those whose key is no real time.
+
+    Refused rows, NULL keys among them, are written whole to a table of their own.
+    """
+    placeable = decode_date_key(key).isNotNull()
+    df.where(~placeable).write.parquet(quarantine)
+    write_partitioned(df.where(placeable), key, ranges, path, integer=True, compression=compression)
+
+
 def copy_like(
     spark: SparkSession,
     path: str,
