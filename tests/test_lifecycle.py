@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import lifecycle as LC
+from tidemark.operators import logs as L
 from tidemark.operators.ranges import layout_ranges
 from tidemark.operators.stats import checksums
 from tidemark.jobs import maintenance_jobs as MJ
@@ -214,6 +215,21 @@ def test_no_row_is_lost_doubled_or_misplaced_by_a_stop(spark, monkeypatch, days,
     assert not [f for f in os.listdir(store.table_path("t")) if f.startswith("_swap")] or stop == "swap_files"
 
 
+def test_log_functions_read_a_store_log(spark):
+    store, _ = _toy(spark)
+    policy = M.Policy(1, "d", "l", "DAY", 5, 2, True, None, True, True)
+    clock = dt.datetime(2026, 6, 10, 12)
+    with pytest.raises(M.StepFailure):
+        M.maintain(store, policy, clock, dry_run=False, stop_after="purge")
+    log = L.as_maintenance_log(store.log())
+    assert [r["has_error"] for r in L.unfinished_runs(log).collect()] == [True]
+    assert MJ.resume(store, policy) is not None and MJ.resume(store, policy) is None
+    log = L.as_maintenance_log(store.log())
+    assert [r["failed"] for r in L.run_durations(log).collect()] == [False]
+    purged = log.where("operation = 'TRUNCATE PARTITION'").agg(F.sum("rows")).first()[0]
+    assert purged + store.read(store.tables[0]).count() == 60
+
+
 def test_one_error_names_every_failed_layout(spark):
     report = spark.createDataFrame([(1, "a", "x", "failed", "no space"), (2, "a", "y", "done", None), (3, "b", "z", "failed", "gone")], "id int, database_name string, layout string, status string, reason string")
     with pytest.raises(MJ.MaintenanceFailed, match="a.x: no space; b.z: gone"):

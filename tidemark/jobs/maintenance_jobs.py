@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tidemark.jobs.defaults import AS_OF, LEDGER_DB, LEDGER_LAYOUT, METER_DB, METER_LAYOUT
 from tidemark.jobs.fact_jobs import known_range_counts
+from tidemark.jobs.log_jobs import interrupted_layouts
 from tidemark.operators import lifecycle as LC
+from tidemark.operators import logs as L
 from tidemark.operators import policies as P
 from tidemark.operators.ranges import classify_ranges, layout_ranges
 from tidemark.plans import maintenance as M
@@ -327,29 +329,33 @@ def require_success(report: DataFrame) -> DataFrame:
     return report
 
 
-def resume_interrupted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layouts whose latest logged run never ended, and whether a valid policy lets them rerun."""
-    from tidemark.jobs.log_jobs import interrupted_layouts
+def resume_interrupted_runs(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rerun the maintenance of each layout whose latest logged run never ended.
 
-    return interrupted_layouts(spark, data_dir)
+    Returns those layouts with their unfinished run; only ``runnable`` ones, which have a
+    valid policy, are maintained. ``as_of`` is the clock of runs that did not log theirs.
+    """
+    c = Catalog(spark, data_dir)
+    listed = interrupted_layouts(spark, data_dir)
+    for r in listed.where("runnable").orderBy("database_name", "layout").collect():
+        layout = (r["database_name"], r["layout"])
+        resume(_store(spark, c, "resume_interrupted_runs", *layout), _policy(c, *layout), as_of)
+    return listed
 
 
-def resume(store: LayoutStore, policy: M.Policy) -> str | None:
+def resume(store: LayoutStore, policy: M.Policy, as_of: dt.datetime | None = None) -> str | None:
     """Rerun maintenance of a store whose latest run never ended; None when it had ended.
 
     The rerun takes the clock of the interrupted run, so it repeats the same plan; steps
     already done are recognised (archives in the manifest, purged folders gone, boundaries
-    published) and not redone.
+    published) and not redone. ``as_of`` stands in where that run logged no clock.
     """
     log = store.log()
-    starts = log.where(F.col("operation") == "start").select("run_id", "insert_time", "command")
-    latest = starts.orderBy(F.col("insert_time").desc(), F.col("run_id").desc()).first()
-    if latest is None:
-        return None
-    ended = log.where((F.col("run_id") == latest["run_id"]) & (F.col("operation") == "end")).count() > 0
-    if ended:
+    latest = L.latest_runs(L.as_maintenance_log(log)).first()
+    if latest is None or latest["has_end"]:
         return None
-    as_of = dt.datetime.fromisoformat(latest["command"].split("=", 1)[1])
-    return M.maintain(store, policy, as_of, dry_run=False).run_id
-
-
+    noted = log.where((F.col("run_id") == latest["run_id"]) & F.col("command").startswith("as_of=")).select("command").first()
+    clock = dt.datetime.fromisoformat(noted[0].removeprefix("as_of=")) if noted else as_of
+    if clock is None:
+        raise ValueError(f"run {latest['run_id']} logged no clock; give one")
+    return M.maintain(store, policy, clock, dry_run=False).run_id
