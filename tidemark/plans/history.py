@@ -72,7 +72,8 @@ def read_history(store: LayoutStore, table: str, lo, hi) -> DataFrame:
 
     ``source`` tells them apart. An archive counts once the log says that its range was
     purged; until then its rows are read from the table. Only ranges and archives that can
-    overlap the window are read. Works for tables with time keys.
+    overlap the window are read. Works for tables with time keys. Rows that were restored
+    from an archive into the table count in both places.
     """
     spec = next(t for t in store.tables if t.table_name == table)
     if spec.integer:
