@@ -7,12 +7,11 @@ All but the last return documents with the columns they got.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.llm.common import shared_folder, stored, table
 from tidemark.llm.content_sort import exact_groups
 from tidemark.llm.mixing import mix_sources, smoothed_weights
-from tidemark.llm.packing import pack_by_length
+from tidemark.llm.packing import pack_in_order
 from tidemark.llm.quality import with_repetition
 from tidemark.llm.queries import tokenizer
 from tidemark.llm.simhash import near_duplicates
@@ -43,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents and cut them into sequences of binary lengths."""
-    return pack_by_length(docs, tokenizer("word_bpe_49k.json"))
+    """Encode the documents and cut them into sequences of binary lengths, each in the mixture's order."""
+    return pack_in_order(docs, tokenizer("word_bpe_49k.json"), shared_folder(spark, "packing"))
 
 
 STAGES = [

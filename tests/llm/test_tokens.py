@@ -52,6 +52,20 @@ def test_binary_pieces_are_powers_of_two():
         assert len({length for _, length in pieces if length < 64}) == sum(length < 64 for _, length in pieces)
 
 
+def test_sequences_of_a_length_keep_the_stored_order(spark, tmp_path):
+    # Files of very different sizes, which Spark reads in another order than it wrote them.
+    df = spark.createDataFrame([(97 * i % 400, prose(i, 2 + i // 3), i) for i in range(400)], "doc_id bigint, text string, turn int")
+    df.repartitionByRange(7, "turn").sortWithinPartitions("turn").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    packed = packing.pack_in_order(docs, tokenizer(NAMES[0]), f"{tmp_path}/work", longest=64).collect()
+    turns = {97 * i % 400: i for i in range(400)}
+    ordered = sorted(packed, key=lambda r: r["sequence_id"])
+    places = [(r["length"], turns[r["doc_id"]], r["start"]) for r in ordered]
+    assert places == sorted(places)
+    plain = packing.pack_by_length(docs, tokenizer(NAMES[0]), longest=64).collect()
+    assert sorted((r["doc_id"], r["start"], r["ids"]) for r in packed) == sorted((r["doc_id"], r["start"], r["ids"]) for r in plain)
+
+
 def test_packing_keeps_every_token_once(spark):
     df = odd_frame(spark)
     rows = packing.pack_by_length(df, tokenizer(NAMES[0])).collect()

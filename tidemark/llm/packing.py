@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import slices
+from tidemark.llm.common import slices, stored
 from tidemark.llm.tokens import text_encoder
 
 ID_BYTES = 4
@@ -31,20 +32,14 @@ def binary_pieces(tokens: int, longest: int) -> list[tuple[int, int]]:
     return pieces
 
 
-def pack_by_length(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 1, longest: int = 2048) -> DataFrame:
-    """One row per sequence: its document, where it starts there, its length and its ids.
-
-    ``tokenizer`` is a tokenizer definition (JSON text); ``longest`` a power of two. Each
-    document gets ``end_id`` after its last token, so a NULL or empty text gives one sequence
-    of length 1. ``ids`` holds little-endian unsigned 32-bit integers. Rows that repeat an id
-    are packed each on its own; other columns are ignored. Sequences of equal length are
-    dealt to the same partitions, and Spark splits lengths that hold much of the data.
-    """
+def cut_to_lengths(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end_id: int, longest: int, *carried: Column) -> DataFrame:
+    """``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens`` of every piece, and the carried columns."""
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
     end = end_id.to_bytes(ID_BYTES, "little")
-    kind = docs.schema[doc_id].dataType.simpleString()
-    schema = f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint"
+    rows_in = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"), *carried)
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows_in.schema if f.name != "text")
+    names = [f.name for f in rows_in.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(tokenizer)
@@ -59,9 +54,48 @@ def pack_by_length(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
                     lengths.append(length)
                     parts.append(ids[start * ID_BYTES : (start + length) * ID_BYTES])
                     totals.append(total)
-            long = pa.int64()
-            columns = [batch.column(0).take(pa.array(rows, pa.int32())), pa.array(starts, long), pa.array(lengths, long), pa.array(parts, pa.binary()), pa.array(totals, long)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids", "doc_tokens"])
+            long, at = pa.int64(), pa.array(rows, pa.int32())
+            columns = [*(c.take(at) for i, c in enumerate(batch.columns) if i != 1), pa.array(starts, long), pa.array(lengths, long), pa.array(parts, pa.binary()), pa.array(totals, long)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "start", "length", "ids", "doc_tokens"])
+
+    return rows_in.mapInArrow(run, f"{kept}, start bigint, length bigint, ids binary, doc_tokens bigint")
+
+
+def pack_by_length(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 1, longest: int = 2048) -> DataFrame:
+    """One row per sequence: its document, where it starts there, its length and its ids.
 
-    pieces = docs.select(F.col(doc_id), F.col(text).cast("string")).mapInArrow(run, schema)
+    ``tokenizer`` is a tokenizer definition (JSON text); ``longest`` a power of two. Each
+    document gets ``end_id`` after its last token, so a NULL or empty text gives one sequence
+    of length 1. ``ids`` holds little-endian unsigned 32-bit integers. Rows that repeat an id
+    are packed each on its own; other columns are ignored. Sequences of equal length are
+    dealt to the same partitions, and Spark splits lengths that hold much of the data.
+    """
+    pieces = cut_to_lengths(docs, tokenizer, doc_id, text, end_id, longest)
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).hint("rebalance", F.col("length"))
+
+
+def stored_place(docs: DataFrame) -> Column:
+    """Where a row of ``docs`` stands in the files it is read from, in the order Spark wrote them.
+
+    Spark reads files in another order than it wrote them. Rows that a join made come from no
+    one file; their place is that in the plan.
+    """
+    file, row = F.input_file_name(), F.monotonically_increasing_id()
+    try:
+        docs.select(file)
+    except AnalysisException as e:
+        if e.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        return F.struct(row.alias("row"))
+    return F.struct(F.length(file).alias("digits"), file.alias("file"), F.input_file_block_start().alias("block"), row.alias("row"))
+
+
+def pack_in_order(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 1, longest: int = 2048) -> DataFrame:
+    """The sequences of :func:`pack_by_length`, those of each length in the documents' order.
+
+    The order is the one that ``docs`` was written in, so a mixture of sources holds for the
+    batches that training draws from any length. ``sequence_id`` ascends with it. Pieces are
+    written to ``folder`` on shared storage first, as sorting them would encode texts twice.
+    """
+    pieces = stored(cut_to_lengths(docs, tokenizer, doc_id, text, end_id, longest, stored_place(docs).alias("place")), folder, "pieces")
+    return pieces.sort("length", "place", "start").drop("place").withColumn("sequence_id", F.monotonically_increasing_id())
