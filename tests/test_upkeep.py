@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from dataclasses import replace
 
 import pytest
 from hypothesis import given
@@ -9,10 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.jobs.maintenance_jobs import resume
 from tidemark.operators import upkeep as UP
 from tidemark.operators.ranges import layout_ranges
 from tidemark.plans import history as H
 from tidemark.plans import maintenance as M
+from tidemark.plans import switching as SW
 from tidemark.plans.onboarding import onboard
 from tidemark.plans.store import LayoutStore, TableSpec
 from tidemark.sources import storage as ST
@@ -116,6 +119,37 @@ def test_history_reads_each_row_once(spark, store):
     assert ids(purged.where("source = 'archive'")) == [i for i in wanted if dt.datetime(2026, 5, 31) + dt.timedelta(hours=5 * i) < dt.datetime(2026, 6, 4)]
 
 
+def test_history_counts_restored_rows_once(spark, store):
+    lo, hi = dt.datetime(2026, 6, 1), dt.datetime(2026, 6, 7)
+    wanted = ids(rows(spark).where((F.col("at") >= F.lit(lo)) & (F.col("at") < F.lit(hi))))
+    M.maintain(store, POLICY, dt.datetime(2026, 6, 10, 12), dry_run=False)
+    # The range of 2 June was joined with its neighbours by now.
+    assert SW.restore_archives(store, "t", ["t_20260603_000000000"]) == 5
+    assert SW.restore_archives(store, "t", ["t_20260603_000000000"]) == 0
+    back = H.read_history(store, "t", lo, hi)
+    assert ids(back) == wanted
+    assert {r["at"].day for r in back.where("source = 'live'").collect()} == {2, 4, 5, 6}
+    # The policy no longer archives, so the next run purges the restored rows again.
+    M.maintain(store, replace(POLICY, is_archive=False, days_to_keep=6), dt.datetime(2026, 6, 11, 12), dry_run=False)
+    assert ids(H.read_history(store, "t", lo, hi)) == wanted
+    with pytest.raises(ValueError, match="no archive"):
+        SW.restore_archives(store, "t", ["t_1"])
+
+
+def test_switched_and_restored_ranges_are_logged(spark, store):
+    staging = tempfile.mkdtemp(prefix="tidemark-staging-") + "/t_empty"
+    moved = SW.switch_out(store, "t", staging, [202606020000, 202606030000])
+    assert moved == {202606020000: 5, 202606030000: 5}
+    done = SW.restore(store, "t", ST.read_table(spark, staging, SCHEMA).drop("part_id"), list(moved))
+    assert {p: n for p, (n, _) in done.items()} == moved and ids(store.read(store.tables[0])) == [*range(60)]
+    logged = store.log().where("operation IN ('switch', 'restore')").select("operation", "partition_boundary", "rows").collect()
+    ends = [dt.datetime(2026, 6, 3), dt.datetime(2026, 6, 4)]
+    assert sorted(map(tuple, logged)) == [(o, e, 5) for o in ("restore", "switch") for e in ends]
+    # Neither these nor a repair look like a maintenance run that was cut short.
+    M.repair(store)
+    assert resume(store, POLICY) is None
+
+
 def test_an_archive_differs_once_its_range_gains_a_row(spark, store):
     M.maintain(store, POLICY, dt.datetime(2026, 6, 10, 12), dry_run=False, steps=("archive",))
     late = spark.createDataFrame([(99, dt.datetime(2026, 6, 2, 1))], SCHEMA)

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tidemark.jobs.defaults import AS_OF, LEDGER_DB, LEDGER_LAYOUT, METER_DB, METER_LAYOUT
 from tidemark.jobs.fact_jobs import known_range_counts
 from tidemark.jobs.log_jobs import interrupted_layouts
-from tidemark.operators import lifecycle as LC
 from tidemark.operators import logs as L
 from tidemark.operators import policies as P
 from tidemark.operators.ranges import classify_ranges, layout_ranges
 from tidemark.plans import maintenance as M
+from tidemark.plans import switching as SW
 from tidemark.plans.dry_run import plan_actions
 from tidemark.plans.onboarding import onboard
 from tidemark.plans.store import LayoutStore
@@ -206,37 +206,33 @@ def copy_partitions_like(
     )
 
 
+def _switched_out(spark: SparkSession, c: Catalog, job: str, as_of) -> tuple[LayoutStore, str, list[int]]:
+    """A store of the meter readings whose expired ranges were moved to a staging table."""
+    readings = {"meter_readings": c.meter_readings}
+    root = workspace(spark, job)
+    store = M.init_store(spark, root + "/store", c, METER_DB, METER_LAYOUT, readings, only=tuple(readings), history=False)
+    ids = [int(r["part_id"]) for r in _expired_meter_parts(c, as_of).select("part_id").collect()]
+    SW.switch_out(store, "meter_readings", root + "/meter_readings_empty", ids)
+    return store, root + "/meter_readings_empty", ids
+
+
 def switch_out_partitions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Move the expired meter ranges into a new staging table; return the staged rows."""
     c = Catalog(spark, data_dir)
-    schema, ranges = _meter(c)
-    root = workspace(spark, "switch_out_partitions")
-    path, staging = root + "/meter_readings", root + "/meter_readings_empty"
-    ST.write_partitioned(c.meter_readings, "read_at", ranges, path, compression="PAGE")
-    ids = [int(r["part_id"]) for r in _expired_meter_parts(c, as_of).select("part_id").collect()]
-    LC.switch_out(spark, path, schema, staging, ids)
-    staged = ST.read_table(spark, staging, schema)
-    return staged.join(ranges.select("part_id", "partition_number"), "part_id").select(
-        *schema.names, F.col("partition_number").cast("int")
-    )
+    store, staging, _ = _switched_out(spark, c, "switch_out_partitions", as_of)
+    schema = c.meter_readings.schema
+    numbers = store.ranges().select("part_id", F.col("partition_number").cast("int"))
+    return ST.read_table(spark, staging, schema).join(numbers, "part_id").select(*schema.names, "partition_number")
 
 
 def restore_partitions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Switch the expired meter ranges out, then restore them from the staging copy."""
     c = Catalog(spark, data_dir)
-    schema, ranges = _meter(c)
-    root = workspace(spark, "restore_partitions")
-    path, staging = root + "/meter_readings", root + "/meter_readings_empty"
-    ST.write_partitioned(c.meter_readings, "read_at", ranges, path, compression="PAGE")
-    expired = _expired_meter_parts(c, as_of).select("part_id", "partition_number").collect()
-    ids = [int(r["part_id"]) for r in expired]
-    LC.switch_out(spark, path, schema, staging, ids)
-    source = ST.read_table(spark, staging, schema).drop(ST.PART_COL)
-    done = LC.restore(spark, source, path, schema, "read_at", ranges, ids)
-    pn = {int(r["part_id"]): int(r["partition_number"]) for r in expired}
-    return spark.createDataFrame(
-        [(pn[p], a, b) for p, (a, b) in done.items()], "partition_number int, rows_restored bigint, rows_after bigint"
-    )
+    store, staging, ids = _switched_out(spark, c, "restore_partitions", as_of)
+    source = ST.read_table(spark, staging, c.meter_readings.schema).drop(ST.PART_COL)
+    done = SW.restore(store, "meter_readings", source, ids)
+    numbers = {int(r[0]): int(r[1]) for r in store.ranges().select("part_id", "partition_number").collect()}
+    return spark.createDataFrame([(numbers[p], *counts) for p, counts in done.items()], "partition_number int, rows_restored bigint, rows_after bigint")
 
 
 def slide_window_all_policies(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

@@ -67,21 +67,31 @@ def overlapping(archives: list[tuple], lo, hi) -> list[str]:
     return [file for end, file in archives if lo < end <= last]
 
 
+def only_archived(store: LayoutStore, spec: TableSpec) -> DataFrame:
+    """Manifest rows of the archives whose rows are no longer in the table.
+
+    The log says so: the archive's range was purged, and if its rows were restored since, the
+    range that took them was purged after that.
+    """
+    log = store.log().where(F.col("table_name") == spec.table_name)
+    purged = log.where("operation = 'purge' AND status = 'purged'").groupBy(F.col("partition_boundary").alias("boundary")).agg(F.max("insert_time").alias("purged_at"))
+    restored = log.where("operation = 'restore' AND command IS NOT NULL").select(F.col("command").alias(ARCHIVE_COL), F.col("partition_boundary").alias("boundary"), "insert_time")
+    back = restored.join(purged, "boundary", "left").where("purged_at IS NULL OR purged_at < insert_time")
+    return own_archives(store, spec).join(purged, "boundary", "left_semi").join(back, ARCHIVE_COL, "left_anti")
+
+
 def read_history(store: LayoutStore, table: str, lo, hi) -> DataFrame:
     """Rows with lo <= key < hi from live ranges and archives together, each row once.
 
     ``source`` tells them apart. An archive counts once the log says that its range was
     purged; until then its rows are read from the table. Only ranges and archives that can
-    overlap the window are read. Works for tables with time keys. Rows that were restored
-    from an archive into the table count in both places.
+    overlap the window are read. Works for tables with time keys.
     """
-    spec = next(t for t in store.tables if t.table_name == table)
+    spec = store.table(table)
     if spec.integer:
         raise ValueError(f"{table} is not keyed by time")
     live = ST.read_window(store.spark, store.table_path(table), spec.schema, spec.key_column, store.ranges(), lo, hi)
-    purges = store.log().where((F.col("operation") == "purge") & (F.col("status") == "purged") & (F.col("table_name") == table))
-    gone = own_archives(store, spec).join(purges.select(F.col("partition_boundary").alias("boundary")), "boundary", "left_semi")
-    files = overlapping([(r[0], r[1]) for r in gone.select("boundary", "archive_file").collect()], lo, hi)
+    files = overlapping([(r[0], r[1]) for r in only_archived(store, spec).select("boundary", "archive_file").collect()], lo, hi)
     key = F.col(spec.key_column)
     old = read_archives(store.spark, files, spec.schema).drop(ARCHIVE_COL)
     old = old.where((key >= F.lit(lo).cast("timestamp_ntz")) & (key < F.lit(hi).cast("timestamp_ntz")))

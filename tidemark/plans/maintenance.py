@@ -211,6 +211,7 @@ def repair(store: LayoutStore) -> list[tuple[str, int, int, int]]:
     stored part_id, right part_id, rows); a second repair finds nothing.
     """
     log, moved, ranges = RunLog(store, dry_run=False), [], store.ranges()
+    log.add("start")
     for spec in store.tables:
         where = (store.spark, store.table_path(spec.table_name), spec.schema, spec.key_column, ranges)
         ST.finish_swaps(*where[:2])
@@ -221,6 +222,8 @@ def repair(store: LayoutStore) -> list[tuple[str, int, int, int]]:
         log.flush()
         UP.move_misplaced(*where, found, integer=spec.integer, compression=spec.compression)
     store.mark_placed(store.version())
+    log.add("end")
+    log.flush()
     return moved
 
 

@@ -152,6 +152,9 @@ class LayoutStore:
         return any(t.integer for t in self.tables)
 
     # ---- tables
+    def table(self, name: str) -> TableSpec:
+        return next(t for t in self.tables if t.table_name == name)
+
     def read(self, spec: TableSpec) -> DataFrame:
         return ST.read_table(self.spark, self.table_path(spec.table_name), spec.schema)
 
