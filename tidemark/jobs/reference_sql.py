@@ -1,8 +1,8 @@
-"""DuckDB statements of what the jobs return, used to check them on small tables.
+"""DuckDB statements of what the jobs return, for comparison on small tables.
 
-Each constant is one SQL statement over views named like the catalog tables. They are
-written from the job descriptions, independently of the Spark code, and share a few
-common table expressions (ranges, valid policies, classification, period arithmetic).
+The statement of a job is the constant with its name and ``_SQL``, over views named like the
+catalog tables. They share common table expressions (ranges, valid policies, classification,
+period arithmetic) and none of the Spark code.
 """
 
 from __future__ import annotations
@@ -166,23 +166,21 @@ runs AS (
 MESSAGE = "nullif(trim(regexp_extract({e}, '<Message>(.*?)</Message>', 1), ' \t\n\r'), '')"
 
 
-SQL: dict[str, str] = {}
+PARTITION_RANGES_SQL = _with(RANGES) + "SELECT database_name, layout, partition_number, lo, hi, part_id FROM ranges"
 
-SQL["partition_ranges"] = _with(RANGES) + "SELECT database_name, layout, partition_number, lo, hi, part_id FROM ranges"
-
-SQL["validate_policies"] = _with(POLICIES) + (
+VALIDATE_POLICIES_SQL = _with(POLICIES) + (
     "SELECT id, database_name, layout, unit_norm, reason IS NULL AS valid, reason FROM pol"
 )
 
-SQL["classify_retention_ranges"] = _with(RANGES, POLICIES, CLASSIFIED) + (
+CLASSIFY_RETENTION_RANGES_SQL = _with(RANGES, POLICIES, CLASSIFIED) + (
     "SELECT database_name, layout, partition_number, lo, hi, cutoff, expired, newest_expired FROM cls"
 )
 
-SQL["sentinel_boundaries"] = _with(VALS) + f"""SELECT database_name, layout, value AS boundary,
+SENTINEL_BOUNDARIES_SQL = _with(VALS) + f"""SELECT database_name, layout, value AS boundary,
   CAST(floor((epoch_us(value) - epoch_us({CLOCK})) / 86400000000.0) AS BIGINT) AS days_ahead
   FROM vals WHERE value > {CLOCK} + INTERVAL 1000 DAY"""
 
-SQL["boundary_alignment_check"] = _with(VALS, POLICIES, f"""x AS (
+BOUNDARY_ALIGNMENT_CHECK_SQL = _with(VALS, POLICIES, f"""x AS (
   SELECT v.database_name, v.layout, vl.value AS boundary, {_pstart('vl.value', 'v.unit_norm')} AS period_start
   FROM valid v JOIN vals vl USING (database_name, layout))""") + """SELECT database_name, layout, boundary, period_start,
     CAST(floor((epoch_us(boundary) - epoch_us(period_start)) / 1000000.0) AS BIGINT) AS offset_seconds
@@ -191,21 +189,21 @@ SQL["boundary_alignment_check"] = _with(VALS, POLICIES, f"""x AS (
 FIRST_TABLE = """ft AS (SELECT database_name, layout, arg_min(table_name, table_id) AS first_table FROM layout_tables
   WHERE NOT lower(table_name) LIKE '%\\_empty' ESCAPE '\\' GROUP BY ALL)"""
 
-SQL["period_labels"] = _with(VALS, POLICIES, FIRST_TABLE) + f"""SELECT database_name, layout, boundary, label,
+PERIOD_LABELS_SQL = _with(VALS, POLICIES, FIRST_TABLE) + f"""SELECT database_name, layout, boundary, label,
   fg AS file_group, regexp_replace(fg, '^FG_', '') AS data_file FROM (
   SELECT v.database_name, v.layout, vl.value AS boundary, {_label('vl.value', 'v.unit_norm')} AS label,
     replace('FG_' || ft.first_table || '_' || {_label('vl.value', 'v.unit_norm')}, ' ', '') AS fg
   FROM valid v JOIN vals vl USING (database_name, layout) LEFT JOIN ft USING (database_name, layout))"""
 
-SQL["future_boundaries"] = _with(VALS, POLICIES, MARKS) + "SELECT database_name, layout, boundary, new_key FROM fut"
+FUTURE_BOUNDARIES_SQL = _with(VALS, POLICIES, MARKS) + "SELECT database_name, layout, boundary, new_key FROM fut"
 
-SQL["future_storage_names"] = _with(VALS, POLICIES, MARKS, FIRST_TABLE) + f"""SELECT database_name, layout, boundary, label,
+FUTURE_STORAGE_NAMES_SQL = _with(VALS, POLICIES, MARKS, FIRST_TABLE) + f"""SELECT database_name, layout, boundary, label,
   fg AS file_group, regexp_replace(fg, '^FG_', '') AS data_file FROM (
   SELECT f.database_name, f.layout, f.boundary, {_label('f.boundary', 'v.unit_norm')} AS label,
     replace('FG_' || ft.first_table || '_' || {_label('f.boundary', 'v.unit_norm')}, ' ', '') AS fg
   FROM fut f JOIN valid v USING (database_name, layout) LEFT JOIN ft USING (database_name, layout))"""
 
-SQL["window_coverage"] = _with(VALS, POLICIES, MARKS) + """SELECT v.database_name, v.layout,
+WINDOW_COVERAGE_SQL = _with(VALS, POLICIES, MARKS) + """SELECT v.database_name, v.layout,
   (SELECT count(*) FROM pvs WHERE pvs.database_name = v.database_name AND pvs.layout = v.layout) AS boundaries,
   (SELECT count(*) FROM pvs WHERE pvs.database_name = v.database_name AND pvs.layout = v.layout AND value < cutoff) AS expired_boundaries,
   (SELECT count(*) FROM pvs WHERE pvs.database_name = v.database_name AND pvs.layout = v.layout AND value > today AND NOT is_sentinel) AS head_boundaries,
@@ -216,14 +214,14 @@ SQL["window_coverage"] = _with(VALS, POLICIES, MARKS) + """SELECT v.database_nam
   (SELECT max(value) FROM pvs WHERE pvs.database_name = v.database_name AND pvs.layout = v.layout AND NOT is_sentinel) AS newest
   FROM valid v"""
 
-SQL["find_boundary_gaps"] = _with(VALS, POLICIES, MARKS) + f"""SELECT database_name, layout, unit_norm AS unit,
+FIND_BOUNDARY_GAPS_SQL = _with(VALS, POLICIES, MARKS) + f"""SELECT database_name, layout, unit_norm AS unit,
   value AS lo_boundary, nxt AS hi_boundary, step,
   CASE WHEN nxt < cutoff THEN 'tail' WHEN value > today THEN 'head' ELSE 'live' END AS region
   FROM (SELECT *, lead(value) OVER (PARTITION BY database_name, layout ORDER BY value) AS nxt FROM pvs WHERE NOT is_sentinel) s,
   LATERAL (SELECT CAST({_pindex('s.nxt', 's.unit_norm')} - {_pindex('s.value', 's.unit_norm')} AS BIGINT) AS step) st
   WHERE nxt IS NOT NULL AND step <> 1"""
 
-SQL["period_calendar"] = _with(VALS, POLICIES, MARKS, f"""sp AS (
+PERIOD_CALENDAR_SQL = _with(VALS, POLICIES, MARKS, f"""sp AS (
   SELECT database_name, layout, unit_norm, {_pstart('min(value)', 'unit_norm')} AS st,
          max(value) FILTER (WHERE NOT is_sentinel) AS en FROM pvs GROUP BY database_name, layout, unit_norm)""") + f"""SELECT database_name, layout,
   CAST(k + 1 AS INTEGER) AS period_index, ps AS period_start, {_padd('ps', 'unit_norm', '1')} AS period_end
@@ -239,14 +237,14 @@ ARCHIVE_NAMES = f"""an AS (
   JOIN valid v ON v.database_name = c.database_name AND v.layout = c.layout
   WHERE c.expired)"""
 
-SQL["archive_names"] = _with(RANGES, POLICIES, CLASSIFIED, ARCHIVE_NAMES) + """SELECT database_name, layout, table_name,
+ARCHIVE_NAMES_SQL = _with(RANGES, POLICIES, CLASSIFIED, ARCHIVE_NAMES) + """SELECT database_name, layout, table_name,
   partition_number, hi, archive_name, archive_path || archive_name || '.bcp' AS archive_file FROM an"""
 
-SQL["archive_backlog"] = _with(RANGES, POLICIES, CLASSIFIED, ARCHIVE_NAMES) + """SELECT database_name, layout, table_name,
+ARCHIVE_BACKLOG_SQL = _with(RANGES, POLICIES, CLASSIFIED, ARCHIVE_NAMES) + """SELECT database_name, layout, table_name,
   partition_number, hi, archive_name FROM an a WHERE is_archive AND NOT EXISTS (SELECT 1 FROM archive_manifest m
   WHERE m.database_name = a.database_name AND m.table_name = a.table_name AND m.archive_name = a.archive_name)"""
 
-SQL["key_type_mismatch"] = """WITH k AS (SELECT database_name, layout,
+KEY_TYPE_MISMATCH_SQL = """WITH k AS (SELECT database_name, layout,
   CASE WHEN count(boundary) > 0 THEN 'temporal' WHEN count(boundary_key) > 0 THEN 'integer' END AS layout_kind
   FROM layout_boundaries GROUP BY ALL)
 SELECT t.table_id, t.database_name, t.layout, t.table_name, t.key_type, k.layout_kind
@@ -256,7 +254,7 @@ WHERE NOT lower(t.table_name) LIKE '%\\_empty' ESCAPE '\\' AND (
   OR (lower(t.key_type) IN ('datetime', 'datetime2', 'smalldatetime', 'date') AND k.layout_kind = 'integer')
   OR lower(t.key_type) NOT IN ('datetime', 'datetime2', 'smalldatetime', 'date', 'int', 'bigint'))"""
 
-SQL["registry_check"] = _with(VALS) + """, names AS (
+REGISTRY_CHECK_SQL = _with(VALS) + """, names AS (
   SELECT database_name, layout FROM retention_policies UNION SELECT database_name, layout FROM layout_boundaries
   UNION SELECT database_name, layout FROM layout_tables)
 SELECT n.database_name, n.layout,
@@ -270,15 +268,15 @@ SELECT n.database_name, n.layout,
   (SELECT count(*) FROM vals v WHERE v.database_name = n.database_name AND v.layout = n.layout) AS boundaries
 FROM names n"""
 
-SQL["assign_partitions_readings"] = _with(RANGES, PLACED) + "SELECT reading_id, read_at, partition_number, part_id, lo, hi FROM placed_readings"
-SQL["assign_partitions_ledger"] = _with(RANGES, PLACED) + "SELECT entry_id, date_key, partition_number, lo_key, hi_key FROM placed_ledger"
-SQL["partition_stats"] = _with(RANGES, PLACED) + "SELECT table_name, partition_number, lo, hi, rows, rows = 0 AS is_empty, min_key, max_key FROM stats"
+ASSIGN_PARTITIONS_READINGS_SQL = _with(RANGES, PLACED) + "SELECT reading_id, read_at, partition_number, part_id, lo, hi FROM placed_readings"
+ASSIGN_PARTITIONS_LEDGER_SQL = _with(RANGES, PLACED) + "SELECT entry_id, date_key, partition_number, lo_key, hi_key FROM placed_ledger"
+PARTITION_STATS_SQL = _with(RANGES, PLACED) + "SELECT table_name, partition_number, lo, hi, rows, rows = 0 AS is_empty, min_key, max_key FROM stats"
 
-SQL["expired_rows_per_partition"] = _with(RANGES, POLICIES, CLASSIFIED, PLACED) + f"""SELECT c.partition_number, c.lo, c.hi, s.rows
+EXPIRED_ROWS_PER_PARTITION_SQL = _with(RANGES, POLICIES, CLASSIFIED, PLACED) + f"""SELECT c.partition_number, c.lo, c.hi, s.rows
   FROM cls c JOIN stats s ON s.table_name = 'meter_readings' AND s.partition_number = c.partition_number
   WHERE c.{METER.replace(" AND layout", " AND c.layout")} AND c.expired"""
 
-SQL["retention_what_if"] = _with(RANGES, PLACED) + """SELECT d.days_to_keep, d.cutoff,
+RETENTION_WHAT_IF_SQL = _with(RANGES, PLACED) + """SELECT d.days_to_keep, d.cutoff,
   count(*) FILTER (WHERE s.hi IS NOT NULL AND s.hi < d.cutoff) AS expired_ranges,
   coalesce(sum(s.rows) FILTER (WHERE s.hi IS NOT NULL AND s.hi < d.cutoff), 0) AS rows_purged,
   coalesce(sum(s.rows) FILTER (WHERE NOT (s.hi IS NOT NULL AND s.hi < d.cutoff)), 0) AS rows_kept
@@ -296,29 +294,29 @@ FACT_KEPT = f"""fk AS (
   SELECT 'ledger_entries', p.partition_number, {_decode('p.date_key')}, c.expired, c.cutoff FROM placed_ledger p
     JOIN cls c ON c.{LEDGER.replace(" AND layout", " AND c.layout")} AND c.partition_number = p.partition_number)"""
 
-SQL["retention_preview_by_table"] = _with(RANGES, POLICIES, CLASSIFIED, PLACED, FACT_KEPT) + f"""SELECT table_name,
+RETENTION_PREVIEW_BY_TABLE_SQL = _with(RANGES, POLICIES, CLASSIFIED, PLACED, FACT_KEPT) + f"""SELECT table_name,
   count(*) AS rows_total, count(*) FILTER (WHERE expired) AS rows_purged, count(*) FILTER (WHERE NOT expired) AS rows_kept,
   CASE table_name WHEN 'ledger_entries' THEN (SELECT count(*) FROM cls WHERE {LEDGER} AND expired)
     ELSE (SELECT count(*) FROM cls WHERE {METER} AND expired) END AS expired_ranges,
   min(ts) FILTER (WHERE NOT expired) AS oldest_kept
 FROM fk GROUP BY table_name"""
 
-SQL["retention_compliance"] = _with(RANGES, POLICIES, CLASSIFIED, PLACED, FACT_KEPT) + """SELECT table_name,
+RETENTION_COMPLIANCE_SQL = _with(RANGES, POLICIES, CLASSIFIED, PLACED, FACT_KEPT) + """SELECT table_name,
   CAST(CAST(ts AS DATE) AS TIMESTAMP) AS day, count(*) AS stale_rows
 FROM fk WHERE NOT expired AND ts < cutoff GROUP BY ALL"""
 
-SQL["ledger_expired_partitions"] = _with(RANGES, POLICIES, CLASSIFIED, PLACED) + f"""SELECT c.partition_number, c.lo_key, c.hi_key,
+LEDGER_EXPIRED_PARTITIONS_SQL = _with(RANGES, POLICIES, CLASSIFIED, PLACED) + f"""SELECT c.partition_number, c.lo_key, c.hi_key,
   count(p.entry_id) AS rows, count(DISTINCT p.account_id) AS accounts,
   CAST(coalesce(sum(p.amount), 0) AS DECIMAL(38, 4)) AS amount_total
 FROM cls c LEFT JOIN placed_ledger p ON p.partition_number = c.partition_number
 WHERE c.{LEDGER.replace(" AND layout", " AND c.layout")} AND c.expired GROUP BY ALL"""
 
-SQL["rows_beyond_head"] = _with(VALS, POLICIES, MARKS) + f"""SELECT CAST(CAST(read_at AS DATE) AS TIMESTAMP) AS day,
+ROWS_BEYOND_HEAD_SQL = _with(VALS, POLICIES, MARKS) + f"""SELECT CAST(CAST(read_at AS DATE) AS TIMESTAMP) AS day,
   count(*) AS rows, count(DISTINCT device_id) AS devices,
   coalesce(CAST(read_at AS DATE) >= (SELECT min(value) FROM pvs WHERE {METER} AND is_sentinel), false) AS beyond_sentinel
 FROM meter_readings WHERE read_at >= (SELECT max(value) FROM pvs WHERE {METER} AND NOT is_sentinel) GROUP BY ALL"""
 
-SQL["find_data_gaps"] = _with(VALS, POLICIES, MARKS, f"""sp AS (
+FIND_DATA_GAPS_SQL = _with(VALS, POLICIES, MARKS, f"""sp AS (
   SELECT CAST(min(value) AS DATE) AS f, CAST(max(value) - INTERVAL 1 MICROSECOND AS DATE) AS l
   FROM pvs WHERE {METER} AND NOT is_sentinel),
 pd AS (SELECT DISTINCT CAST(read_at AS DATE) AS day, false AS edge FROM meter_readings, sp
@@ -331,29 +329,29 @@ g AS (SELECT day, edge, lead(day) OVER (ORDER BY day) AS nxt, lead(edge) OVER (O
   CAST(nxt - day - 1 AS INTEGER) AS missing_days
 FROM g WHERE nxt IS NOT NULL AND nxt - day > 1"""
 
-SQL["repeated_readings"] = """SELECT reading_id, read_at, count(*) AS copies FROM meter_readings GROUP BY ALL HAVING count(*) > 1""".replace(
+REPEATED_READINGS_SQL = """SELECT reading_id, read_at, count(*) AS copies FROM meter_readings GROUP BY ALL HAVING count(*) > 1""".replace(
     "GROUP BY ALL", "GROUP BY reading_id, device_id, read_at, metric, value, quality, site, payload, ingested_at"
 )
 
 UNITS_CTE = "units AS (SELECT * FROM (VALUES ('YEAR'), ('QUARTER'), ('MONTH'), ('WEEK'), ('DAY'), ('HOUR')) t(unit))"
 
-SQL["with_period"] = _with(UNITS_CTE) + f"""SELECT reading_id, read_at, unit, ps AS period_start, {_padd('ps', 'unit', '1')} AS period_end
+WITH_PERIOD_SQL = _with(UNITS_CTE) + f"""SELECT reading_id, read_at, unit, ps AS period_start, {_padd('ps', 'unit', '1')} AS period_end
 FROM (SELECT r.reading_id, r.read_at, u.unit, {_pstart('r.read_at', 'u.unit')} AS ps
       FROM meter_readings r, units u WHERE r.read_at IS NOT NULL)"""
 
-SQL["period_row_counts"] = _with(UNITS_CTE) + f"""SELECT u.unit, {_pstart('r.read_at', 'u.unit')} AS period_start,
+PERIOD_ROW_COUNTS_SQL = _with(UNITS_CTE) + f"""SELECT u.unit, {_pstart('r.read_at', 'u.unit')} AS period_start,
   count(*) AS rows, count(DISTINCT r.device_id) AS devices, min(r.read_at) AS first_read, max(r.read_at) AS last_read
 FROM meter_readings r, units u GROUP BY ALL"""
 
-SQL["encode_date_key"] = """SELECT reading_id, read_at,
+ENCODE_DATE_KEY_SQL = """SELECT reading_id, read_at,
   CAST(strftime(read_at, '%Y%m') AS BIGINT) AS key6, CAST(strftime(read_at, '%Y%m%d') AS BIGINT) AS key8,
   CAST(strftime(read_at, '%Y%m%d%H') AS BIGINT) AS key10, CAST(strftime(read_at, '%Y%m%d%H%M') AS BIGINT) AS key12
 FROM meter_readings"""
 
-SQL["decode_date_key"] = f"""SELECT entry_id, date_key, CAST(length(CAST(abs(date_key) AS VARCHAR)) AS INTEGER) AS width,
+DECODE_DATE_KEY_SQL = f"""SELECT entry_id, date_key, CAST(length(CAST(abs(date_key) AS VARCHAR)) AS INTEGER) AS width,
   {_decode('date_key')} AS key_ts FROM ledger_entries"""
 
-SQL["profile_key"] = f"""SELECT 'meter_readings' AS table_name, 'temporal' AS family, CAST(NULL AS INTEGER) AS width, count(*) AS rows,
+PROFILE_KEY_SQL = f"""SELECT 'meter_readings' AS table_name, 'temporal' AS family, CAST(NULL AS INTEGER) AS width, count(*) AS rows,
   count(*) FILTER (WHERE read_at IS NULL) AS nulls, 0 AS undecodable, min(read_at) AS min_key, max(read_at) AS max_key FROM meter_readings
 UNION ALL
 SELECT 'meter_alerts', 'temporal', NULL, count(*), count(*) FILTER (WHERE raised_at IS NULL), 0, min(raised_at), max(raised_at) FROM meter_alerts
@@ -363,18 +361,18 @@ SELECT 'ledger_entries', 'integer', CAST(length(CAST(abs(date_key) AS VARCHAR))
   min({_decode('date_key')}), max({_decode('date_key')})
 FROM ledger_entries GROUP BY 3"""
 
-SQL["key_quarantine"] = f"""SELECT 'meter_readings' AS table_name, reading_id AS row_id, CAST(NULL AS VARCHAR) AS raw_key, 'null_key' AS reason
+KEY_QUARANTINE_SQL = f"""SELECT 'meter_readings' AS table_name, reading_id AS row_id, CAST(NULL AS VARCHAR) AS raw_key, 'null_key' AS reason
 FROM meter_readings WHERE read_at IS NULL
 UNION ALL SELECT 'meter_alerts', alert_id, NULL, 'null_key' FROM meter_alerts WHERE raised_at IS NULL
 UNION ALL SELECT 'ledger_entries', entry_id, CAST(date_key AS VARCHAR), CASE WHEN date_key IS NULL THEN 'null_key' ELSE 'undecodable' END
 FROM ledger_entries WHERE date_key IS NULL OR {_decode('date_key')} IS NULL"""
 
-SQL["partition_skew"] = _with(RANGES, PLACED, """pd AS (SELECT partition_number, device_id, count(*) AS n FROM placed_readings GROUP BY ALL),
+PARTITION_SKEW_SQL = _with(RANGES, PLACED, """pd AS (SELECT partition_number, device_id, count(*) AS n FROM placed_readings GROUP BY ALL),
 pt AS (SELECT partition_number, sum(n) AS rows, arg_max(device_id, (n, -device_id)) AS top_device, max(n) AS top_n FROM pd GROUP BY ALL)""") + """SELECT
   partition_number, CAST(rows AS BIGINT) AS rows, top_device, top_n / rows AS top_share,
   rows / (SELECT median(rows) FROM pt) AS ratio_to_median FROM pt"""
 
-SQL["forecast_partition_rows"] = """WITH days AS (
+FORECAST_PARTITION_ROWS_SQL = """WITH days AS (
   SELECT CAST(d AS DATE) AS day, row_number() OVER (ORDER BY d) - 1 AS t
   FROM generate_series(DATE '2026-04-24', DATE '2026-06-18', INTERVAL 1 DAY) g(d)),
 h AS (SELECT t, (SELECT count(*) FROM meter_readings WHERE CAST(read_at AS DATE) = days.day) AS y FROM days),
@@ -384,7 +382,7 @@ SELECT CAST(DATE '2026-04-24' + CAST(t AS INTEGER) AS TIMESTAMP) AS day, a + b *
   a + b * t - 1.96 * s AS lower, a + b * t + 1.96 * s AS upper
 FROM fit, s, (SELECT unnest(generate_series(56, 62)) AS t)"""
 
-SQL["partition_volume_anomalies"] = _with(RANGES, PLACED, """dr AS (SELECT partition_number, lo, rows FROM stats
+PARTITION_VOLUME_ANOMALIES_SQL = _with(RANGES, PLACED, """dr AS (SELECT partition_number, lo, rows FROM stats
   WHERE table_name = 'meter_readings' AND lo IS NOT NULL AND hi IS NOT NULL AND hi = lo + INTERVAL 1 DAY),
 pr AS (SELECT a.partition_number, a.lo, a.rows, b.rows AS p FROM dr a JOIN dr b ON b.lo < a.lo AND b.lo >= a.lo - INTERVAL 28 DAY),
 m AS (SELECT partition_number, lo, rows, count(*) AS n, median(p) AS m FROM pr GROUP BY ALL),
@@ -394,54 +392,54 @@ sc AS (SELECT m.partition_number, m.lo, m.rows, CAST(m.m AS DOUBLE) AS median_pr
     "SELECT partition_number, lo, rows, median_prior, score FROM sc WHERE abs(score) > 3"
 )
 
-SQL["failure_summary"] = _with(LOG_DISTINCT) + f"""SELECT run_id, database_name, layout, first_at AS started_at, errors, first_error,
+FAILURE_SUMMARY_SQL = _with(LOG_DISTINCT) + f"""SELECT run_id, database_name, layout, first_at AS started_at, errors, first_error,
   {MESSAGE.format(e='first_error')} AS message,
   (SELECT string_agg(database_name || '.' || layout, ', ' ORDER BY first_at, run_id) FROM runs WHERE has_error) AS failed_list
 FROM runs WHERE has_error"""
 
-SQL["unfinished_runs"] = _with(LOG_DISTINCT) + """SELECT run_id, database_name, layout, started_at, last_at, last_operation, steps,
+UNFINISHED_RUNS_SQL = _with(LOG_DISTINCT) + """SELECT run_id, database_name, layout, started_at, last_at, last_operation, steps,
   has_error FROM runs WHERE has_start AND NOT has_end"""
 
-SQL["run_durations"] = _with(LOG_DISTINCT) + """SELECT run_id, database_name, layout, started_at, ended_at,
+RUN_DURATIONS_SQL = _with(LOG_DISTINCT) + """SELECT run_id, database_name, layout, started_at, ended_at,
   (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS seconds, actions, CAST(rows_total AS BIGINT) AS rows_total, has_error AS failed
 FROM runs WHERE has_start AND has_end"""
 
-SQL["maintenance_lag"] = _with(LOG_DISTINCT) + f"""SELECT p.id, p.database_name, p.layout,
+MAINTENANCE_LAG_SQL = _with(LOG_DISTINCT) + f"""SELECT p.id, p.database_name, p.layout,
   max(r.ended_at) FILTER (WHERE r.has_end AND NOT r.has_error AND r.ended_at <= {CLOCK}) AS last_success,
   CAST(floor((epoch_us({CLOCK}) - epoch_us(max(r.ended_at) FILTER (WHERE r.has_end AND NOT r.has_error AND r.ended_at <= {CLOCK}))) / 86400000000.0) AS BIGINT) AS lag_days,
   count(r.run_id) FILTER (WHERE r.has_end AND NOT r.has_error) AS successful_runs,
   count(r.run_id) FILTER (WHERE r.has_error) AS failed_runs
 FROM retention_policies p LEFT JOIN runs r USING (database_name, layout) GROUP BY p.id, p.database_name, p.layout"""
 
-SQL["purge_history_monthly"] = _with(LOG_DISTINCT) + """SELECT database_name, table_name, operation,
+PURGE_HISTORY_MONTHLY_SQL = _with(LOG_DISTINCT) + """SELECT database_name, table_name, operation,
   CAST(date_trunc('month', insert_time) AS TIMESTAMP) AS month, count(*) AS actions, count(DISTINCT partition_boundary) AS partitions,
   CAST(sum(rows) AS BIGINT) AS rows_total, CAST(sum(size_mb) AS BIGINT) AS mb_total
 FROM ld WHERE error IS NULL AND operation IN ('TRUNCATE PARTITION', 'TRUNCATE', 'SWITCH', 'BCP') GROUP BY ALL"""
 
-SQL["log_repeated_rows"] = """SELECT run_id, operation, insert_time, count(*) AS copies, min(log_id) AS keep_log_id,
+LOG_REPEATED_ROWS_SQL = """SELECT run_id, operation, insert_time, count(*) AS copies, min(log_id) AS keep_log_id,
   list_sort(list(log_id))[2:] AS drop_log_ids
 FROM maintenance_log GROUP BY run_id, insert_time, operation, database_name, schema_name, table_name, layout, file_group, data_file,
   partition_number, partition_boundary, rows, size_mb, error, command HAVING count(*) > 1"""
 
-SQL["error_message_counts"] = _with(LOG_DISTINCT) + f"""SELECT database_name, layout, operation,
+ERROR_MESSAGE_COUNTS_SQL = _with(LOG_DISTINCT) + f"""SELECT database_name, layout, operation,
   coalesce({MESSAGE.format(e='error')} , trim(error, ' \t\n\r')) AS message,
   CAST(date_trunc('month', insert_time) AS TIMESTAMP) AS month, count(*) AS failures, count(DISTINCT run_id) AS runs,
   min(insert_time) AS first_at, max(insert_time) AS last_at
 FROM ld WHERE error IS NOT NULL GROUP BY ALL"""
 
-SQL["log_catalog_consistency"] = _with(LOG_DISTINCT, VALS) + """SELECT s.database_name, s.layout, s.partition_boundary, s.splits, s.last_at,
+LOG_CATALOG_CONSISTENCY_SQL = _with(LOG_DISTINCT, VALS) + """SELECT s.database_name, s.layout, s.partition_boundary, s.splits, s.last_at,
   CASE WHEN EXISTS (SELECT 1 FROM vals v WHERE v.database_name = s.database_name AND v.layout = s.layout AND v.value = s.partition_boundary) THEN 'present'
        WHEN s.partition_boundary < (SELECT min(value) FROM vals v WHERE v.database_name = s.database_name AND v.layout = s.layout) THEN 'merged'
        ELSE 'missing' END AS status
 FROM (SELECT database_name, layout, partition_boundary, count(*) AS splits, max(insert_time) AS last_at FROM ld
       WHERE operation = 'SPLIT' AND error IS NULL AND partition_boundary IS NOT NULL GROUP BY ALL) s"""
 
-SQL["overlapping_runs"] = _with(LOG_DISTINCT) + """SELECT a.database_name, a.layout, a.run_id AS run_a, b.run_id AS run_b,
+OVERLAPPING_RUNS_SQL = _with(LOG_DISTINCT) + """SELECT a.database_name, a.layout, a.run_id AS run_a, b.run_id AS run_b,
   greatest(a.first_at, b.first_at) AS overlap_start, least(a.last_at, b.last_at) AS overlap_end
 FROM runs a JOIN runs b ON a.database_name = b.database_name AND a.layout = b.layout AND a.run_id < b.run_id
 WHERE greatest(a.first_at, b.first_at) <= least(a.last_at, b.last_at)"""
 
-SQL["resume_interrupted_runs"] = _with(LOG_DISTINCT, POLICIES) + """SELECT l.database_name, l.layout, l.run_id, l.started_at, l.last_operation,
+RESUME_INTERRUPTED_RUNS_SQL = _with(LOG_DISTINCT, POLICIES) + """SELECT l.database_name, l.layout, l.run_id, l.started_at, l.last_operation,
   EXISTS (SELECT 1 FROM valid v WHERE v.database_name = l.database_name AND v.layout = l.layout) AS runnable
 FROM (SELECT database_name, layout, arg_max(run_id, (started_at, run_id)) AS run_id FROM runs WHERE has_start GROUP BY ALL) x
 JOIN runs l ON l.run_id = x.run_id WHERE NOT l.has_end"""
@@ -457,25 +455,25 @@ RECLAIM = """rec AS (
     FROM file_ranges fr LEFT JOIN cls c USING (database_name, layout, partition_number) GROUP BY fr.file_id) x USING (file_id)
   WHERE x.e > 0 AND x.k = 0)"""
 
-SQL["partition_storage_stats"] = _with(STORAGE) + "SELECT * FROM pss"
-SQL["reclaimable_files"] = _with(RANGES, POLICIES, CLASSIFIED, RECLAIM) + (
+PARTITION_STORAGE_STATS_SQL = _with(STORAGE) + "SELECT * FROM pss"
+RECLAIMABLE_FILES_SQL = _with(RANGES, POLICIES, CLASSIFIED, RECLAIM) + (
     "SELECT file_id, database_name, table_name, physical_name, bytes, read_only, expired_ranges FROM rec"
 )
-SQL["read_only_expired_files"] = _with(RANGES, POLICIES, CLASSIFIED, RECLAIM) + (
+READ_ONLY_EXPIRED_FILES_SQL = _with(RANGES, POLICIES, CLASSIFIED, RECLAIM) + (
     "SELECT file_id, database_name, table_name, file_group, physical_name, bytes FROM rec WHERE read_only"
 )
-SQL["orphan_files"] = """SELECT file_id, database_name, table_name, physical_name, bytes, read_only, modified_at FROM data_files f
+ORPHAN_FILES_SQL = """SELECT file_id, database_name, table_name, physical_name, bytes, read_only, modified_at FROM data_files f
 WHERE NOT EXISTS (SELECT 1 FROM file_ranges fr WHERE fr.file_id = f.file_id)"""
-SQL["expired_storage_by_layout"] = _with(RANGES, POLICIES, CLASSIFIED, RECLAIM) + """SELECT o.database_name, o.layout, count(*) AS files,
+EXPIRED_STORAGE_BY_LAYOUT_SQL = _with(RANGES, POLICIES, CLASSIFIED, RECLAIM) + """SELECT o.database_name, o.layout, count(*) AS files,
   sum(r.bytes) AS bytes, count(*) FILTER (WHERE r.read_only) AS read_only_files, coalesce(sum(r.bytes) FILTER (WHERE r.read_only), 0) AS read_only_bytes,
   CAST(floor(sum(r.bytes) / 1048576) AS BIGINT) AS size_mb
 FROM (SELECT DISTINCT file_id, database_name, layout FROM file_ranges) o JOIN rec r USING (file_id) GROUP BY ALL"""
-SQL["estimate_next_size"] = _with(STORAGE) + """SELECT l.database_name, l.layout, l.table_name, CAST(l.last_nonempty AS INTEGER) AS last_nonempty,
+ESTIMATE_NEXT_SIZE_SQL = _with(STORAGE) + """SELECT l.database_name, l.layout, l.table_name, CAST(l.last_nonempty AS INTEGER) AS last_nonempty,
   CASE WHEN l.last_nonempty IS NULL OR l.last_nonempty <= 1 THEN 64 ELSE coalesce(p.size_mb, 0) + 64 END AS estimate_mb
 FROM (SELECT database_name, layout, table_name, max(partition_number) FILTER (WHERE bytes > 0) AS last_nonempty FROM pss GROUP BY ALL) l
 LEFT JOIN pss p ON p.database_name = l.database_name AND p.layout = l.layout AND p.table_name = l.table_name AND p.partition_number = l.last_nonempty - 1"""
 
-SQL["group_inventory"] = _with(RANGES, POLICIES, PLACED, STORAGE, """given AS (
+GROUP_INVENTORY_SQL = _with(RANGES, POLICIES, PLACED, STORAGE, """given AS (
   SELECT 'iot_core' AS database_name, table_name, partition_number, rows FROM stats
   UNION ALL SELECT 'fin_books', 'ledger_entries', r.partition_number, count(p.entry_id) FROM lr r LEFT JOIN placed_ledger p USING (partition_number) GROUP BY ALL)""") + """SELECT
   v.database_name, v.layout, t.table_name, r.partition_number, r.lo, r.hi, g.rows, coalesce(s.bytes, 0) AS bytes
@@ -484,16 +482,16 @@ JOIN ranges r ON r.database_name = v.database_name AND r.layout = v.layout
 LEFT JOIN given g ON g.database_name = v.database_name AND g.table_name = t.table_name AND g.partition_number = r.partition_number
 LEFT JOIN pss s ON s.database_name = v.database_name AND s.layout = v.layout AND s.table_name = t.table_name AND s.partition_number = r.partition_number"""
 
-SQL["archive_manifest_duplicates"] = """SELECT database_name, table_name, archive_name, count(*) AS entries, count(DISTINCT rows) AS distinct_counts,
+ARCHIVE_MANIFEST_DUPLICATES_SQL = """SELECT database_name, table_name, archive_name, count(*) AS entries, count(DISTINCT rows) AS distinct_counts,
   count(DISTINCT rows) = 1 AS agree, min(written_at) AS first_written, max(written_at) AS last_written, list_sort(list(manifest_id)) AS manifest_ids
 FROM archive_manifest GROUP BY ALL HAVING count(*) > 1"""
 
-SQL["archive_manifest_reconcile"] = _with(RANGES, PLACED) + """SELECT m.manifest_id, m.table_name, m.archive_name, m.boundary, m.rows,
+ARCHIVE_MANIFEST_RECONCILE_SQL = _with(RANGES, PLACED) + """SELECT m.manifest_id, m.table_name, m.archive_name, m.boundary, m.rows,
   s.rows AS live_rows, CASE WHEN s.rows IS NULL THEN 'gone' WHEN s.rows = m.rows THEN 'match' ELSE 'differs' END AS status
 FROM archive_manifest m LEFT JOIN stats s ON s.table_name = m.table_name AND s.hi = m.boundary
 WHERE m.database_name = 'iot_core' AND m.table_name IN ('meter_readings', 'meter_alerts')"""
 
-SQL["slide_window_dry_run"] = _with(RANGES, POLICIES, CLASSIFIED, MARKS, PLACED, """given AS (
+SLIDE_WINDOW_DRY_RUN_SQL = _with(RANGES, POLICIES, CLASSIFIED, MARKS, PLACED, """given AS (
   SELECT 'iot_core' AS database_name, table_name, partition_number, rows FROM stats
   UNION ALL SELECT 'fin_books', 'ledger_entries', r.partition_number, count(p.entry_id) FROM lr r LEFT JOIN placed_ledger p USING (partition_number) GROUP BY ALL),
 pt AS (
@@ -509,22 +507,17 @@ UNION ALL SELECT database_name, layout, NULL, 'split', boundary, NULL FROM fut""
 
 METER_COLS = "reading_id, device_id, read_at, metric, value, quality, site, payload, ingested_at"
 
-SQL["write_partitioned_readings"] = _with(RANGES, PLACED) + f"SELECT {METER_COLS}, part_id FROM placed_readings"
-SQL["ingest_stream_partitioned"] = SQL["write_partitioned_readings"]
-SQL["read_partition_window"] = f"""SELECT {METER_COLS} FROM meter_readings
+WRITE_PARTITIONED_READINGS_SQL = _with(RANGES, PLACED) + f"SELECT {METER_COLS}, part_id FROM placed_readings"
+READ_PARTITION_WINDOW_SQL = f"""SELECT {METER_COLS} FROM meter_readings
 WHERE read_at >= TIMESTAMP '2026-06-01 00:00:00' AND read_at < TIMESTAMP '2026-06-08 00:00:00'"""
-SQL["copy_partitions_like"] = _with(RANGES, PLACED) + f"""SELECT {METER_COLS}, partition_number FROM placed_readings
+COPY_PARTITIONS_LIKE_SQL = _with(RANGES, PLACED) + f"""SELECT {METER_COLS}, partition_number FROM placed_readings
 WHERE lo >= TIMESTAMP '2026-06-01 00:00:00' AND lo <= TIMESTAMP '2026-06-18 00:00:00'"""
-SQL["switch_out_partitions"] = _with(RANGES, POLICIES, CLASSIFIED, PLACED) + f"""SELECT {", ".join("p." + c.strip() for c in METER_COLS.split(","))}, p.partition_number
+SWITCH_OUT_PARTITIONS_SQL = _with(RANGES, POLICIES, CLASSIFIED, PLACED) + f"""SELECT {", ".join("p." + c.strip() for c in METER_COLS.split(","))}, p.partition_number
 FROM placed_readings p JOIN cls c ON c.{METER.replace(" AND layout", " AND c.layout")} AND c.partition_number = p.partition_number WHERE c.expired"""
-SQL["restore_partitions"] = _with(RANGES, POLICIES, CLASSIFIED, PLACED) + f"""SELECT s.partition_number, s.rows AS rows_restored, s.rows AS rows_after
+RESTORE_PARTITIONS_SQL = _with(RANGES, POLICIES, CLASSIFIED, PLACED) + f"""SELECT s.partition_number, s.rows AS rows_restored, s.rows AS rows_after
 FROM stats s JOIN cls c ON c.{METER.replace(" AND layout", " AND c.layout")} AND c.partition_number = s.partition_number
 WHERE s.table_name = 'meter_readings' AND c.expired"""
 
-SQL["stream_quarantine_late_rows"] = _with(RANGES, PLACED) + """SELECT reading_id, read_at, ingested_at, partition_number,
-  CAST(CAST(hi + INTERVAL 120 DAY AS DATE) + 1 AS TIMESTAMP) AS expired_since
-FROM placed_readings WHERE hi IS NOT NULL AND hi < CAST(CAST(ingested_at AS DATE) - 120 AS TIMESTAMP)"""
-
 ARCHIVE_STATUS = f"""ast AS (
   SELECT s.table_name, s.partition_number, s.hi, s.rows,
     s.table_name || '_' || strftime(s.hi, '%Y%m%d_%H%M%S') || lpad(CAST(microsecond(s.hi) // 1000 AS VARCHAR), 3, '0') AS archive_name
@@ -535,17 +528,17 @@ stat AS (
     WHEN EXISTS (SELECT 1 FROM archive_manifest m WHERE m.database_name = 'iot_core' AND m.table_name = a.table_name AND m.archive_name = a.archive_name) THEN 'conflict'
     ELSE 'archived' END AS status FROM ast a)"""
 
-SQL["archive_expired_partitions"] = _with(RANGES, POLICIES, CLASSIFIED, PLACED, ARCHIVE_STATUS) + (
+ARCHIVE_EXPIRED_PARTITIONS_SQL = _with(RANGES, POLICIES, CLASSIFIED, PLACED, ARCHIVE_STATUS) + (
     "SELECT table_name, partition_number, hi, archive_name, rows, status FROM stat"
 )
-SQL["purge_expired_partitions"] = _with(RANGES, POLICIES, CLASSIFIED, PLACED, ARCHIVE_STATUS) + (
+PURGE_EXPIRED_PARTITIONS_SQL = _with(RANGES, POLICIES, CLASSIFIED, PLACED, ARCHIVE_STATUS) + (
     "SELECT table_name, partition_number, hi, rows, status <> 'conflict' AS purged FROM stat"
 )
 MERGED = f"""removed AS (
   SELECT c.hi AS boundary FROM cls c WHERE c.{METER.replace(" AND layout", " AND c.layout")} AND c.expired AND NOT c.newest_expired
     AND NOT EXISTS (SELECT 1 FROM stat s WHERE s.partition_number = c.partition_number AND s.status = 'conflict')),
 kept AS (SELECT value AS boundary FROM vals WHERE {METER} AND value NOT IN (SELECT boundary FROM removed))"""
-SQL["merge_expired_ranges"] = _with(RANGES, POLICIES, CLASSIFIED, PLACED, ARCHIVE_STATUS, MERGED) + """SELECT boundary,
+MERGE_EXPIRED_RANGES_SQL = _with(RANGES, POLICIES, CLASSIFIED, PLACED, ARCHIVE_STATUS, MERGED) + """SELECT boundary,
   CAST(row_number() OVER (ORDER BY boundary) AS INTEGER) AS boundary_ordinal, false AS removed FROM kept
 UNION ALL SELECT boundary, NULL, true FROM removed"""
 
@@ -573,23 +566,18 @@ LEFT JOIN rows_left x ON x.table_name = t.table_name AND (
 GROUP BY ALL"""
 
 
-SQL["split_future_ranges"] = _with(
+SPLIT_FUTURE_RANGES_SQL = _with(
     RANGES, POLICIES, CLASSIFIED, MARKS, PLACED, ARCHIVE_STATUS,
     f"fv AS (SELECT value AS boundary FROM vals WHERE {METER} UNION SELECT boundary FROM fut WHERE {METER})",
 ) + _final_state(purge=False)
-SQL["maintain_layout"] = _with(
+MAINTAIN_LAYOUT_SQL = _with(
     RANGES, POLICIES, CLASSIFIED, MARKS, PLACED, ARCHIVE_STATUS, MERGED,
     f"fv AS (SELECT boundary FROM kept UNION SELECT boundary FROM fut WHERE {METER})",
 ) + _final_state(purge=True)
 # Daily runs from 06-10 to 06-20 remove what one run on 06-20 removes, and each day's
 # horizon adds its own next day, so every day from 06-19 to 06-27 ends up a boundary.
-SQL["replay_daily_maintenance"] = _with(
+REPLAY_DAILY_MAINTENANCE_SQL = _with(
     RANGES, POLICIES, CLASSIFIED, MARKS, PLACED, ARCHIVE_STATUS, MERGED,
     """fv AS (SELECT boundary FROM kept UNION
       SELECT unnest(generate_series(TIMESTAMP '2026-06-19', TIMESTAMP '2026-06-27', INTERVAL 1 DAY)) AS boundary)""",
 ) + _final_state(purge=True)
-
-
-def all_sql() -> dict[str, str]:
-    """Every oracle statement by job name."""
-    return {k: v for k, v in SQL.items() if v}

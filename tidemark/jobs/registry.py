@@ -1,86 +1,14 @@
-"""Every batch job by name, for the command line and for checks."""
+"""Every batch job by name: the functions of the job modules that take a session and a catalog's folder."""
 
 from __future__ import annotations
 
-from tidemark.jobs import catalog_jobs as C
-from tidemark.jobs import fact_jobs as F
-from tidemark.jobs import log_jobs as L
-from tidemark.jobs import maintenance_jobs as M
-from tidemark.jobs import storage_jobs as S
+from inspect import isfunction, signature
+
+from tidemark.jobs import catalog_jobs, fact_jobs, log_jobs, maintenance_jobs, storage_jobs
 
 JOBS = {
-    "partition_ranges": C.partition_ranges,
-    "validate_policies": C.validate_policies,
-    "classify_retention_ranges": C.classify_retention_ranges,
-    "future_boundaries": C.future_boundaries,
-    "window_coverage": C.window_coverage,
-    "find_boundary_gaps": C.find_boundary_gaps,
-    "sentinel_boundaries": C.sentinel_boundaries,
-    "boundary_alignment_check": C.boundary_alignment_check,
-    "period_calendar": C.period_calendar,
-    "period_labels": C.period_labels,
-    "future_storage_names": C.future_storage_names,
-    "archive_names": C.archive_names,
-    "archive_backlog": C.archive_backlog,
-    "key_type_mismatch": C.key_type_mismatch,
-    "registry_check": C.registry_check,
-    "assign_partitions_readings": F.assign_partitions_readings,
-    "assign_partitions_ledger": F.assign_partitions_ledger,
-    "partition_stats": F.partition_stats,
-    "expired_rows_per_partition": F.expired_rows_per_partition,
-    "checksum_partitions": F.checksum_partitions,
-    "partition_skew": F.partition_skew,
-    "approx_distinct_devices_per_partition": F.approx_distinct_devices_per_partition,
-    "retention_what_if": F.retention_what_if,
-    "retention_preview_by_table": F.retention_preview_by_table,
-    "retention_compliance": F.retention_compliance,
-    "ledger_expired_partitions": F.ledger_expired_partitions,
-    "rows_beyond_head": F.rows_beyond_head,
-    "find_data_gaps": F.find_data_gaps,
-    "repeated_readings": F.repeated_readings,
-    "with_period": F.with_period,
-    "period_row_counts": F.period_row_counts,
-    "encode_date_key": F.encode_date_key_job,
-    "decode_date_key": F.decode_date_key_job,
-    "profile_key": F.profile_key,
-    "key_quarantine": F.key_quarantine,
-    "approx_key_quantiles": F.approx_key_quantiles,
-    "forecast_partition_rows": F.forecast_partition_rows,
-    "partition_volume_anomalies": F.partition_volume_anomalies,
-    "slide_window_dry_run": F.slide_window_dry_run,
-    "archive_manifest_reconcile": F.archive_manifest_reconcile,
-    "archive_manifest_duplicates": F.archive_manifest_duplicates,
-    "failure_summary": L.failure_summary,
-    "unfinished_runs": L.unfinished_runs,
-    "run_durations": L.run_durations,
-    "maintenance_lag": L.maintenance_lag,
-    "purge_history_monthly": L.purge_history_monthly,
-    "log_repeated_rows": L.log_repeated_rows,
-    "error_message_counts": L.error_message_counts,
-    "log_catalog_consistency": L.log_catalog_consistency,
-    "overlapping_runs": L.overlapping_runs,
-    "partition_storage_stats": S.partition_storage_stats,
-    "reclaimable_files": S.reclaimable_files,
-    "orphan_files": S.orphan_files,
-    "read_only_expired_files": S.read_only_expired_files,
-    "estimate_next_size": S.estimate_next_size,
-    "expired_storage_by_layout": S.expired_storage_by_layout,
-    "group_inventory": S.group_inventory,
-    "ledger_maintain_layout": M.ledger_maintain_layout,
-    "maintain_layout": M.maintain_layout,
-    "slide_window_all_policies": M.slide_window_all_policies,
-    "nightly_run_report": M.nightly_run_report,
-    "onboard_plain_table": M.onboard_plain_table,
-    "append_maintenance_log": M.append_maintenance_log,
-    "resume_interrupted_runs": M.resume_interrupted_runs,
-    "replay_daily_maintenance": M.replay_daily_maintenance,
-    "write_partitioned_readings": M.write_partitioned_readings,
-    "read_partition_window": M.read_partition_window,
-    "copy_partitions_like": M.copy_partitions_like,
-    "archive_expired_partitions": M.archive_expired_partitions,
-    "purge_expired_partitions": M.purge_expired_partitions,
-    "merge_expired_ranges": M.merge_expired_ranges,
-    "split_future_ranges": M.split_future_ranges,
-    "switch_out_partitions": M.switch_out_partitions,
-    "restore_partitions": M.restore_partitions,
+    name.removesuffix("_job"): job
+    for module in (catalog_jobs, fact_jobs, log_jobs, storage_jobs, maintenance_jobs)
+    for name, job in vars(module).items()
+    if isfunction(job) and job.__module__ == module.__name__ and list(signature(job).parameters)[:2] == ["spark", "data_dir"]
 }
