@@ -3,9 +3,11 @@
 import hashlib
 import io
 import random
+import struct
 from functools import cache
 
 import pytest
+import zstandard
 
 from tidemark.llm import extraction, warc
 
@@ -42,6 +44,9 @@ def test_broken_archives_are_refused():
         list(warc.read_frames(io.BytesIO(data[:-5])))
     with pytest.raises(warc.InvalidArchive):
         list(warc.read_frames(io.BytesIO(data[8:])))
+    size = struct.unpack("<I", data[4:8])[0]
+    packed = zstandard.ZstdCompressor().compress(data[8 : 8 + size])
+    assert size and list(warc.read_frames(io.BytesIO(data[:4] + struct.pack("<I", len(packed)) + packed + data[8 + size :]))) == made
     warc.parse_record(made[0])
     for old, new in ((b"WARC/1.1", b"WARC/9.9"), (b"text 0", b"text 1"), (b"Content-Length: ", b"Content-Length: 1"), (b"WARC-Date", b"WARC-Data"), (b"urn:page", b"urn:else")):
         with pytest.raises(warc.InvalidArchive):

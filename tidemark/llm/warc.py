@@ -84,6 +84,9 @@ def read_frames(source: BinaryIO) -> Iterator[bytes]:
     dictionary = source.read(size)
     if len(dictionary) < size:
         raise InvalidArchive("the dictionary is cut short")
+    if dictionary.startswith(zstandard.FRAME_HEADER):
+        # Writers may store the dictionary as a compressed frame.
+        dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
     opener = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if size else None)
     rest = b""
     while rest or (rest := source.read(READ_BYTES)):
