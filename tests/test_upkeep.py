@@ -150,6 +150,18 @@ def test_switched_and_restored_ranges_are_logged(spark, store):
     assert resume(store, POLICY) is None
 
 
+def test_purged_files_are_released_but_never_shared_or_read_only_ones(spark, store):
+    run = M.maintain(store, POLICY, dt.datetime(2026, 6, 10, 12), dry_run=False, steps=("archive", "purge"))
+    purged = sorted(p["partition_number"] for p in run.purge)
+    assert purged == [1, 2, 3, 4]
+    # The third file also serves a range that stays, and the last serves none.
+    files = spark.createDataFrame([(i, "d", "t", "g", f"f{i}", 3 << 20, i == 2) for i in range(1, 5)], "file_id long, database_name string, table_name string, file_group string, physical_name string, bytes long, read_only boolean")
+    uses = spark.createDataFrame([(1, "d", "l", 1), (1, "d", "l", 2), (2, "d", "l", 3), (3, "d", "l", 4), (3, "d", "l", 5)], "file_id long, database_name string, layout string, partition_number int")
+    M.release_files(store, run, files, uses)
+    logged = store.log().where("operation = 'release'").select("command", "status", "size_mb").collect()
+    assert sorted(map(tuple, logged)) == [("f1", "free", 3), ("f2", "read-only", 3)]
+
+
 def test_an_archive_differs_once_its_range_gains_a_row(spark, store):
     M.maintain(store, POLICY, dt.datetime(2026, 6, 10, 12), dry_run=False, steps=("archive",))
     late = spark.createDataFrame([(99, dt.datetime(2026, 6, 2, 1))], SCHEMA)

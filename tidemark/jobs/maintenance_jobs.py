@@ -128,6 +128,7 @@ def purge_expired_partitions(spark: SparkSession, data_dir: str, as_of=AS_OF) ->
     c = Catalog(spark, data_dir)
     store = _store(spark, c, "purge_expired_partitions")
     res = M.maintain(store, _policy(c, METER_DB, METER_LAYOUT), as_of, dry_run=False, steps=("archive", "purge"))
+    M.release_files(store, res, c.data_files, c.file_ranges)
     return spark.createDataFrame(
         [(p["table_name"], p["partition_number"], p["hi"], p["rows"], p["purged"]) for p in res.purge],
         "table_name string, partition_number int, hi timestamp_ntz, rows bigint, purged boolean",

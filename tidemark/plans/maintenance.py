@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,8 @@ from tidemark.operators import upkeep as UP
 from tidemark.operators.boundaries import find_boundary_gaps, future_boundaries
 from tidemark.operators.policies import INTEGER_KEY_TYPES, maintained_tables
 from tidemark.operators.ranges import classify_ranges
-from tidemark.plans.store import BOUNDARY_SCHEMA, LayoutStore, RunLog, TableSpec
+from tidemark.operators.storage import MB, reclaimable_files
+from tidemark.plans.store import BOUNDARY_SCHEMA, LOG_SCHEMA, LayoutStore, RunLog, TableSpec
 from tidemark.sources import storage as ST
 from tidemark.sources.catalog import Catalog
 
@@ -135,10 +136,6 @@ def init_store(
 
 def _copy_log(catalog: Catalog, store: LayoutStore) -> None:
     """Start the store's log from the layout's earlier log rows, unchanged."""
-    from pyspark.sql import Window
-
-    from tidemark.plans.store import LOG_SCHEMA
-
     if not ST.exists(store.spark, catalog.path("maintenance_log")):
         return
     log = catalog.maintenance_log.where((F.col("database_name") == store.database) & (F.col("layout") == store.layout))
@@ -393,6 +390,27 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
         log.flush()
 
 
+def release_files(store: LayoutStore, run: RunResult, files: DataFrame, file_ranges: DataFrame, allow_read_only: bool = False) -> None:
+    """Log the storage files that a purge left without rows, for their owner to delete.
+
+    These are the files whose ranges the run purged in every table. Files named by a catalog
+    are never deleted here. Each has one ``release`` row with its name as the command: status
+    ``free``, or ``read-only`` where it may go only once that is allowed.
+    """
+    kept = {p["partition_number"] for p in run.purge if not p["purged"]}
+    purged = sorted({p["partition_number"] for p in run.purge} - kept)
+    ranges = store.spark.createDataFrame([(store.database, store.layout, n, True) for n in purged], "database_name string, layout string, partition_number int, expired boolean")
+    free = reclaimable_files(files, file_ranges, ranges)
+    held = F.col("read_only") & F.lit(not allow_read_only)
+    values = {
+        "run_id": F.lit(run.run_id), "seq": F.lit(run.log.seq + 1), "insert_time": F.lit(dt.datetime.now()), "operation": F.lit("release"),
+        "database_name": F.lit(store.database), "layout": F.lit(store.layout), "table_name": F.col("table_name"),
+        "size_mb": F.floor(F.col("bytes") / MB), "status": F.when(held, "read-only").otherwise("free"), "command": F.col("physical_name"),
+    }
+    rows = free.select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields))
+    rows.write.mode("append").parquet(store.log_path)
+
+
 def end_state(store: LayoutStore) -> DataFrame:
     """Rows per table and current range, empty ranges included."""
     ranges = store.ranges().select("partition_number", "lo", "hi", "part_id")
