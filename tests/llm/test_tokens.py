@@ -35,6 +35,16 @@ def test_word_table_gives_the_ids_of_whole_texts(name, spark, data_root):
         assert np.frombuffer(ours(text), "<u4").tolist() == whole(text).ids
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_words_are_cut_only_where_tokens_end(name):
+    ours, whole = TextEncoder(tokenizer(name)), plain(name)
+    # Made up: abbreviations, and UTF-8 read as Latin-1.
+    texts = ["Nº 5, 3ª", "Âº vocÃª NÃºmero", "aµm", "İ. xİ-y İstanbul, Aİ"]
+    texts += [f"{a}{chr(b)}" for a in ("N", "Â", "é", "İ") for b in range(0x250)]
+    for text in texts:
+        assert np.frombuffer(ours(text), "<u4").tolist() == whole(text).ids, text
+
+
 def test_a_full_word_table_starts_anew_and_stays_right():
     t = Tokenizer.from_str(tokenizer(NAMES[1]))
     ids = WordIds(t, limit=3)

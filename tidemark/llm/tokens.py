@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 
 #: Unicode white space as the tokenizers' patterns understand it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Letters that every engine knows as such, and the characters after which their class may vary.
-LETTERS, OTHER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ", r"ɐ-\U0010ffff"
+#: Letters that every engine knows as such, and the characters whose class may vary. The latter
+#: take in the letters ª, µ and º, and İ, which ends in a combining dot once in lower case.
+LETTERS, OTHER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-ɏ", r"\xaa\xb5\xba\u0130ɐ-\U0010ffff"
 #: Tokens never cross from a run of letters into what follows it. Splitting there leaves fewer
 #: different words, as in "word" and "word,".
 LETTER_RUN = f"[{LETTERS}]++(?![{OTHER}])"
