@@ -1,6 +1,7 @@
 """Quality rules, mixtures, shards and the pipeline."""
 
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -43,14 +44,33 @@ def test_repetition_figures(spark):
     assert quality.with_repetition(empty_frame(spark)).count() == 0
 
 
-@pytest.mark.parametrize("units", [[1], [1, 1], [5, 3, 2], [700, 150, 149, 1], [1] * 7 + [13]])
-def test_every_source_stays_within_a_block_of_its_target(units):
-    placed = mixing.plan_round(units)
-    total = sum(units)
-    assert sorted(s for slots in placed for s in slots) == list(range(total))
-    for u, slots in zip(units, placed, strict=True):
-        done = np.cumsum(np.bincount(slots, minlength=total))
-        assert np.abs(done - u * np.arange(1, total + 1) / total).max() < 1
+UNEVEN = [1 / 3, *(2 / 3 * (i + 0.37) / 187.03 for i in range(1, 20))]
+
+
+@pytest.mark.parametrize("weights", [[1], [1, 1], [5, 3, 2], [700, 150, 149, 1], [1] * 7 + [13], UNEVEN, [132.3] + [1] * 2000])
+def test_every_source_stays_within_a_block_of_its_target(weights):
+    slots = 20_000
+    order = np.fromiter(islice(mixing.schedule(weights, [slots] * len(weights)), slots), int)
+    for i, w in enumerate(weights):
+        assert np.abs(np.cumsum(order == i) - w * np.arange(1, slots + 1) / sum(weights)).max() < 1
+
+
+def test_a_schedule_places_all_blocks():
+    blocks = [5, 0, 300, 41]
+    assert Counter(mixing.schedule([0.7, 1, 1e-9, 3], blocks)) == {i: n for i, n in enumerate(blocks) if n}
+
+
+@pytest.mark.parametrize("small_plan", [0, 10**6])
+def test_a_long_mixture_keeps_uneven_weights(spark, monkeypatch, small_plan):
+    monkeypatch.setattr(mixing, "SMALL_PLAN", small_plan)
+    weights = {"a": 1000.4, "b": 1.0, "c": 1.0, None: 0.6}
+    df = spark.range(40_000).selectExpr("id as doc_id", "'' as text", "case when id % 100 = 0 then 'b' when id % 100 = 1 then 'c' when id % 100 > 2 then 'a' end as source")
+    found = mixing.mix_sources(df, weights, block_bytes=8).orderBy("slot").collect()
+    assert [r.slot for r in found] == list(range(40_000))
+    last = max(r.slot for r in found if r.source == "a")
+    for s, w in weights.items():
+        done = np.cumsum([r.source == s for r in found[:last]])
+        assert np.abs(done - w * np.arange(1, last + 1) / sum(weights.values())).max() < 1
 
 
 def test_a_mixture_keeps_all_rows_and_follows_its_weights(spark):
