@@ -83,6 +83,23 @@ def test_markup_without_article_text_is_left_out():
     assert [line.text for line in extraction.page_lines(html)] == ["A & B", "One two three x", "Four <i> é", "five", "six", "seven"]
 
 
+@pytest.mark.parametrize(
+    "body, lines",
+    [
+        ("<div class='content-sidebar-wrap'><main><p>one</main></div>", ["one"]),
+        ("<div class='no-sidebar'><p>one</div><div class='elementor-widget-container'>two</div><div class='site-footer'>x</div>", ["one", "two"]),
+        ("<main class='main with-nav'><p>one</main>", ["one"]),
+        ("<article class='post widget'><p>one</article><div class='widget'>x</div>", ["one"]),
+        ("<div class='sidebar'>intro<nav>x</nav><article>one</article></div>", ["intro", "one"]),
+        ("<form id=page><div class=widget><main>one<div class=share>x</div></main></div></form>", ["one"]),
+        ("<p class=ad>x<p>one<p class=ad>x<div>two</div>", ["one", "two"]),
+        ("<ul><li class=promo>x<li>one<li class=promo>x<ul><li>y</li>z</ul></li><li>two</ul>three", ["one", "two", "three"]),
+    ],
+)
+def test_articles_stay_in_marked_surroundings(body, lines):
+    assert [line.text for line in extraction.page_lines(page(body))] == lines
+
+
 def test_lines_shared_with_the_nearest_page_go(spark):
     frame = "<div>Welcome to our site</div><div>{}</div><div>Call us any time</div>"
     rows = [(i, f"http://h.example/news/{i:03d}?x=1", page(frame.format(f"Story number {i}")), "n") for i in range(50)]

@@ -21,19 +21,22 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import slices
 
-#: Elements without article text.
-LEFT_OUT = frozenset("head script style noscript template nav footer aside form button select textarea option svg math iframe object canvas audio video dialog menu".split())
+#: Elements whose content is no text of the page.
+NO_TEXT = frozenset("head script style noscript template button select textarea option svg math iframe object canvas audio video".split())
+#: Elements without article text, unless they hold an ``article`` or ``main`` element.
+LEFT_OUT = frozenset("nav footer aside form dialog menu".split())
 #: Elements that hold the article.
 ARTICLE = frozenset("article main".split())
 #: Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr td th".split())
-#: Names of classes, ids and roles that mark what is not the article.
-NOT_ARTICLE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|cookies?|consent|notices?|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|comments?|replies|disqus|share|sharing|social|related|newsletter|subscribe|signup|popup|modal|widget|search|contentinfo|complementary|navigation)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
+#: Blocks that can lack an end tag, and the open ones that they close.
+CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",)}
+#: Names of classes, ids and roles that mark what is not the article. Each part of a name must be
+#: a listed word, as names like ``no-sidebar`` or ``content-sidebar-wrap`` stand on the article too.
+_WORD = r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|cookies?|consent|notices?|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|comments?|replies|disqus|share|sharing|social|related|newsletter|subscribe|signup|popup|modal|widget|search|contentinfo|complementary|navigation)"
+NOT_ARTICLE = re.compile(rf"(?:^|\s)(?:site[_-]+)?{_WORD}(?:[_-]+(?:{_WORD}|area|box|buttons|links|list|posts))*(?:$|\s)", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 
@@ -42,22 +45,52 @@ class Line(NamedTuple):
     article: bool
 
 
+class _Part:
+    """An element that is left out, unless it turns out to hold the article."""
+
+    def __init__(self, around: _Part | None, final: bool):
+        self.around, self.final, self.kept = around, final, False
+
+    def left_out(self) -> bool:
+        return not self.kept or (self.around is not None and self.around.left_out())
+
+
+class _Open(NamedTuple):
+    """An open element; ``part`` and whether it is in an ``article`` or ``main`` are inherited."""
+
+    tag: str
+    part: _Part | None
+    in_article: bool
+    in_main: bool
+
+
 class _Lines(HTMLParser):
     """Collects the lines of a page: the text of each block, with white space made single."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
+        self.lines: list[tuple[Line, _Part | None]] = []
         self.words: list[str] = []
-        #: Open elements that matter: (tag, left out, in the article), the latter two inherited.
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        self.open = [_Open("", None, False, False)]
 
     def end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.words)).strip()
         if text:
-            self.lines.append(Line(text, self.open[-1][2]))
+            here = self.open[-1]
+            self.lines.append((Line(text, here.in_article or here.in_main), here.part))
         self.words = []
 
+    def close_before(self, tag: str) -> None:
+        """End the open elements without end tag that a new one closes."""
+        if self.open[-1].tag == "p" and tag not in NO_TEXT:
+            self.open.pop()
+        i = len(self.open) - 1
+        while tag in CLOSES and i and self.open[i].tag in (*CLOSES[tag], "p", "div"):
+            if self.open[i].tag in CLOSES[tag]:
+                del self.open[i:]
+                break
+            i -= 1
+
     def handle_starttag(self, tag, attrs):
         if tag in INLINE and tag != "label":
             if tag in ("br", "td", "th", "img"):
@@ -66,24 +99,34 @@ class _Lines(HTMLParser):
         self.end_line()
         if tag in VOID:
             return
-        _, out, article = self.open[-1]
+        self.close_before(tag)
+        _, part, in_article, in_main = self.open[-1]
+        holds = tag in ARTICLE and not in_article
+        if holds:
+            around = part
+            while around and not around.final:
+                around.kept, around = True, around.around
         marked = tag not in ("html", "body") and any(k in ("class", "id", "role") and v and NOT_ARTICLE.search(v) for k, v in attrs)
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        left_out = out or tag in LEFT_OUT or marked or hidden or (tag == "header" and not article)
-        if tag not in ("p", "li", "dt", "dd", "tr") or left_out != out:
-            self.open.append((tag, left_out, article or (tag in ARTICLE and not left_out)))
+        if tag in NO_TEXT or (not holds and (tag in LEFT_OUT or marked or hidden or (tag == "header" and not (in_article or in_main)))):
+            # Articles inside an article are comments or teasers, which bring nothing back.
+            part = _Part(part, tag in NO_TEXT or in_article)
+        self.open.append(_Open(tag, part, in_article or tag == "article", in_main or tag == "main"))
 
     def handle_endtag(self, tag):
         if tag in INLINE:
             return
         self.end_line()
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
+            if tag == "li" and self.open[i].tag in ("ul", "ol"):
+                break
 
     def handle_data(self, data):
-        if not self.open[-1][1]:
+        part = self.open[-1].part
+        if not (part and part.final):
             self.words.append(data)
 
 
@@ -93,7 +136,7 @@ def page_lines(html: str) -> list[Line]:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    return parser.lines
+    return [line for line, part in parser.lines if not (part and part.left_out())]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
