@@ -112,3 +112,21 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert [found[i].text for i in (100, 101, 200, 201, 202)] == ["Copy", "Copy", "Only page", "", ""]
     assert all(r.n_chars == len(r.text) for r in found.values())
     assert extraction.extract_text(df.limit(0)).count() == 0
+
+
+def test_texts_do_not_depend_on_partitions(spark):
+    frame = "<div>Welcome to our site</div><p>{}</p><div>Call us any time</div>"
+    r = random.Random(8)
+    rows = [(i, f"http://h{i // 7}.example/{i:03d}", page(frame.format(f"Story number {r.choice([i, i // 3])} " * r.choice([1, 1, 30])))) for i in range(90)]
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = []
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in (1, 4, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted(extraction.extract_text(df).collect()))
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert len(found[0]) == 90 and found[0] == found[1] == found[2]

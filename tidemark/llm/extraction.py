@@ -10,16 +10,23 @@ are kept though a neighbour has them too, as near pages can be copies.
 from __future__ import annotations
 
 import re
+import uuid
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import cached_property, lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate, chain, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import slices
+from tidemark.llm.common import file_system, shared_folder, slices
 
 #: Elements whose content is no text of the page.
 NO_TEXT = frozenset("head script style noscript template button select textarea option svg math iframe object canvas audio video".split())
@@ -37,6 +44,8 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",)}
 #: a listed word, as names like ``no-sidebar`` or ``content-sidebar-wrap`` stand on the article too.
 _WORD = r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|cookies?|consent|notices?|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|comments?|replies|disqus|share|sharing|social|related|newsletter|subscribe|signup|popup|modal|widget|search|contentinfo|complementary|navigation)"
 NOT_ARTICLE = re.compile(rf"(?:^|\s)(?:site[_-]+)?{_WORD}(?:[_-]+(?:{_WORD}|area|box|buttons|links|list|posts))*(?:$|\s)", re.IGNORECASE)
+#: Neighbours that share this much of their text are copies of one article.
+COPY_SHARE = 1.0
 _SPACE = re.compile(r"\s+")
 
 
@@ -182,57 +191,182 @@ def main_text(page: list[Line], near: list[Line] | None) -> str:
     return "\n\n".join(line.text for line in page)
 
 
+def are_copies(a: list[Line], b: list[Line]) -> bool:
+    """Whether two pages share at least ``COPY_SHARE`` of the text of the longer one."""
+    texts = [Counter(line.text for line in page) for page in (a, b)]
+    shared, *whole = (sum(len(t) * n for t, n in c.items()) for c in (texts[0] & texts[1], *texts))
+    return shared >= COPY_SHARE * max(whole)
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (its code points) of every page.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. A NULL or empty
     html gives an empty text. A page is compared with the one before or after it in the order of host and
-    path, whichever shares more of its URL; a page without a neighbour of its host, or without
-    a URL, keeps all its lines. Repeated rows are handled each on its own.
+    path, whichever shares more of its URL. Copies that follow each other
+    are passed over, as what they share is the article. A page without another
+    one of its host, or without a URL, keeps all its lines. Repeated rows are handled each on its own.
+
+    Sorted pages are written to shared storage in slices first, so that a page at the edge of
+    a slice finds its neighbours in others.
     """
+    spark = pages.sparkSession
     bare = F.regexp_replace(F.lower(F.coalesce(F.col("url").cast("string"), F.lit(""))), r"^[a-z]+://|[?#].*$", "")
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), bare.alias("at"))
     rows = rows.withColumn("host", F.substring_index("at", "/", 1)).withColumn("tie", F.xxhash64("url", "html"))
+    ordered = rows.repartitionByRange("host", "at", "page_id", "tie").sortWithinPartitions("host", "at", "page_id", "tie")
+    kind = pages.schema["page_id"].dataType.simpleString()
+    written = _write_slices(ordered.select("page_id", "url", "html", "at", "host"), shared_folder(spark, "page-lines"))
+    outer = _outer_neighbours(written)
+    # A row stands for a whole slice, so the number of tasks follows the slices, not the bytes.
+    plan = spark.createDataFrame(outer, "path string, before string, before_row bigint, after string, after_row bigint").coalesce(1).repartition(max(1, len(outer)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for group in _with_next(slices(batches)):
-            rows, after = group
-            ids, texts = [], []
-            for i, row in enumerate(rows):
-                follower = rows[i + 1] if i + 1 < len(rows) else after
-                texts.append(main_text(row.lines, _nearest(row, before, follower)))
-                ids.append(row)
-                before = row
-            yield pa.RecordBatch.from_arrays([pa.concat_arrays([r.page_id for r in ids]), pa.array([r.url for r in ids], pa.string()), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from _texts(**row)
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    ordered = rows.repartitionByRange("host", "at", "page_id", "tie").sortWithinPartitions("host", "at", "page_id", "tie")
-    return ordered.select("page_id", "url", "html", "at", "host").mapInArrow(run, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
+    return plan.mapInArrow(run, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 
 class _Page(NamedTuple):
-    page_id: pa.Array
-    url: str | None
     at: str
     host: str
     lines: list[Line]
 
 
-def _with_next(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[_Page], _Page | None]]:
-    """Each batch's pages, with the first page of the following batch."""
-    held: list[_Page] = []
-    for batch in batches:
-        url, html, at, host = (batch.column(i).to_pylist() for i in range(1, 5))
-        pages = [_Page(batch.column(0).slice(i, 1), url[i], at[i], host[i], page_lines(html[i] or "")) for i in range(batch.num_rows)]
-        if held:
-            yield held, pages[0]
-        held = pages
-    if held:
-        yield held, None
+class _Slice(NamedTuple):
+    """A file of sorted pages. Pages from ``last`` on, and those before ``second``, are copies in a row."""
+
+    path: str
+    pages: int
+    second: int
+    last: int
+
+
+def _follows_copy(page: _Page, before: _Page | None) -> bool:
+    return before is not None and page.host == before.host and are_copies(page.lines, before.lines)
+
+
+def _write_slices(ordered: DataFrame, folder: str) -> list[_Slice]:
+    """Write the lines of each partition's pages to a file, and list the files in order.
+
+    The first and the last page are record batches of their own, which makes them cheap to read.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path = f"{folder}/lines-{uuid.uuid4().hex}.arrow"
+        writer = before = held = None
+        count = second = last = 0
+        with ExitStack() as stack:
+            for batch in slices(batches):
+                url, html, at, host = (batch.column(i).to_pylist() for i in range(1, 5))
+                pages = [_Page(a, h, page_lines(t or "")) for a, h, t in zip(at, host, html, strict=True)]
+                copies = []
+                for page in pages:
+                    copies.append(_follows_copy(page, before))
+                    if before and not copies[-1]:
+                        second, last = second or count, count
+                    before, count = page, count + 1
+                texts, article = ([[line[i] for line in p.lines] for p in pages] for i in range(2))
+                columns = [pa.array(copies), batch.column(0), pa.array(url, pa.string()), pa.array(at, pa.string()), pa.array(host, pa.string()), pa.array(texts, pa.list_(pa.string())), pa.array(article, pa.list_(pa.bool_()))]
+                made = pa.RecordBatch.from_arrays(columns, names=["copy", "page_id", "url", "at", "host", "texts", "article"])
+                if writer is None:
+                    system, name = file_system(path)
+                    system.create_dir(name.rpartition("/")[0], recursive=True)
+                    sink = stack.enter_context(system.open_output_stream(name, compression=None))
+                    writer = stack.enter_context(pa.ipc.new_file(sink, made.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")))
+                    writer.write_batch(made.slice(0, 1))
+                    made = made.slice(1)
+                if made.num_rows:
+                    if held:
+                        writer.write_batch(held)
+                    held = made
+            if held:
+                for part in (held.slice(0, held.num_rows - 1), held.slice(held.num_rows - 1)):
+                    if part.num_rows:
+                        writer.write_batch(part)
+        if count:
+            row = {"number": TaskContext.get().partitionId(), "path": path, "pages": count, "second": second or count, "last": last}
+            yield pa.RecordBatch.from_pylist([row])
+
+    found = ordered.mapInArrow(run, "number bigint, path string, pages bigint, second bigint, last bigint").collect()
+    return [_Slice(*row[1:]) for row in sorted(found)]
+
+
+class _Reader:
+    """Pages of a slice by number; the record batches used last stay in memory."""
+
+    def __init__(self, path: str):
+        system, name = file_system(path)
+        self.source = system.open_input_file(name)
+        self.file = pa.ipc.open_file(self.source)
+        self.batch = lru_cache(2)(self._batch)
+
+    def _batch(self, number: int) -> tuple[pa.RecordBatch, list[_Page]]:
+        batch = self.file.get_batch(number)
+        columns = (batch.column(i).to_pylist() for i in range(3, 7))
+        return batch, [_Page(at, host, list(map(Line, texts, article))) for at, host, texts, article in zip(*columns, strict=True)]
+
+    def edges(self) -> tuple[_Page, _Page]:
+        return self.batch(0)[1][0], self.batch(self.file.num_record_batches - 1)[1][-1]
+
+    @cached_property
+    def starts(self) -> list[int]:
+        """The number of each record batch's first page, and of all pages."""
+        return [0, *accumulate(len(c) for c in self.copies)]
+
+    @cached_property
+    def copies(self) -> list[pa.Array]:
+        """Whether each page is a copy of the one before it, by record batch."""
+        only = pa.ipc.open_file(self.source, options=pa.ipc.IpcReadOptions(included_fields=[0]))
+        return [only.get_batch(i).column(0) for i in range(only.num_record_batches)]
+
+    def page(self, row: int) -> _Page:
+        number = bisect(self.starts, row) - 1
+        return self.batch(number)[1][row - self.starts[number]]
+
+
+def _outer_neighbours(files: list[_Slice]) -> list[tuple]:
+    """Each slice's path, and file and row of the pages to compare its first and last ones with.
+
+    Where copies go on in the next slice, the neighbour is the page before or after them all.
+    """
+    if not files:
+        return []
+    edges = [_Reader(f.path).edges() for f in files]
+    linked = [_follows_copy(b[0], a[1]) for a, b in pairwise(edges)]
+    before, after = [(None, None)], [(None, None)]
+    for f, link in zip(files, linked, strict=False):
+        before.append((f.path, f.pages - 1) if not link else (f.path, f.last - 1) if f.last else before[-1])
+    for f, link in zip(files[:0:-1], linked[::-1], strict=True):
+        after.append((f.path, 0) if not link else (f.path, f.second) if f.second < f.pages else after[-1])
+    return [(f.path, *b, *a) for f, b, a in zip(files, before, after[::-1], strict=True)]
+
+
+def _texts(path: str, before: str | None, before_row: int | None, after: str | None, after_row: int | None) -> Iterator[pa.RecordBatch]:
+    """The main texts of a slice's pages."""
+    pages = _Reader(path)
+    left = _Reader(before).page(before_row) if before else None
+    beyond = _Reader(after).page(after_row) if after else None
+    firsts = [i for i, copy in enumerate(chain.from_iterable(c.to_pylist() for c in pages.copies)) if i and not copy]
+    firsts = iter([*firsts, pages.starts[-1]])
+    end, row, page = next(firsts), 0, None
+    right = pages.page(end) if end < pages.starts[-1] else beyond
+    for number in range(len(pages.copies)):
+        batch, here = pages.batch(number)
+        texts = []
+        for following in here:
+            if row == end:
+                left, end = page, next(firsts)
+                right = pages.page(end) if end < pages.starts[-1] else beyond
+            page = following
+            texts.append(main_text(page.lines, _nearest(page, left, right)))
+            row += 1
+        yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
 def _nearest(page: _Page, before: _Page | None, after: _Page | None) -> list[Line] | None:
     """The lines of the neighbour on the same host whose URL agrees with the page's longest."""
-    near = [p for p in (before, after) if p and page.host and p.host == page.host]
+    near = [p for p in (before, after) if p and page.host and p.host == page.host and not are_copies(page.lines, p.lines)]
     return max(near, key=lambda p: len(commonprefix([p.at, page.at]))).lines if near else None
