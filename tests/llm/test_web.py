@@ -114,6 +114,19 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert extraction.extract_text(df.limit(0)).count() == 0
 
 
+def test_near_copies_keep_their_article(spark):
+    story = "".join(f"<p>Sentence {i} of the story</p>" for i in range(20))
+    frame = "<div>Welcome to our site</div>{}<div>Call us any time</div>"
+    rows = [(i, f"http://h.example/a?print={i}", page(frame.format(f"<h1>Version {i}</h1>{story}"))) for i in range(30)]
+    rows += [(100, "http://h.example/b", page(frame.format("<p>Something else altogether</p>" * 3)))]
+    rows += [(200 + i, "http://only.example/a", page(f"<h1>Version {i}</h1>{story}")) for i in range(2)]
+    found = {r.page_id: r.text for r in extraction.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    lines = [f"Sentence {i} of the story" for i in range(20)]
+    assert all(found[i].split("\n\n") == [f"Version {i}", *lines] for i in range(30))
+    assert found[100].split("\n\n") == ["Something else altogether"] * 3
+    assert all(found[200 + i].split("\n\n") == [f"Version {i}", *lines] for i in range(2))
+
+
 def test_texts_do_not_depend_on_partitions(spark):
     frame = "<div>Welcome to our site</div><p>{}</p><div>Call us any time</div>"
     r = random.Random(8)

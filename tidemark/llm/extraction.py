@@ -44,8 +44,9 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",)}
 #: a listed word, as names like ``no-sidebar`` or ``content-sidebar-wrap`` stand on the article too.
 _WORD = r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|cookies?|consent|notices?|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|comments?|replies|disqus|share|sharing|social|related|newsletter|subscribe|signup|popup|modal|widget|search|contentinfo|complementary|navigation)"
 NOT_ARTICLE = re.compile(rf"(?:^|\s)(?:site[_-]+)?{_WORD}(?:[_-]+(?:{_WORD}|area|box|buttons|links|list|posts))*(?:$|\s)", re.IGNORECASE)
-#: Neighbours that share this much of their text are copies of one article.
-COPY_SHARE = 1.0
+#: Neighbours that share this much of their text are copies of one article; pages that differ in
+#: their articles share less, as menus and notices are left out before.
+COPY_SHARE = 0.75
 _SPACE = re.compile(r"\s+")
 
 
@@ -203,8 +204,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. A NULL or empty
     html gives an empty text. A page is compared with the one before or after it in the order of host and
-    path, whichever shares more of its URL. Copies that follow each other
-    are passed over, as what they share is the article. A page without another
+    path, whichever shares more of its URL. Near copies that follow each other (print versions,
+    other titles) are passed over, as what they share is the article. A page without another
     one of its host, or without a URL, keeps all its lines. Repeated rows are handled each on its own.
 
     Sorted pages are written to shared storage in slices first, so that a page at the edge of
