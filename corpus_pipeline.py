@@ -7,6 +7,7 @@ All but the last return documents with the columns they got.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.common import shared_folder, stored, table
 from tidemark.llm.content_sort import exact_groups
@@ -30,10 +31,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Rows that share an id share its fate, and rows without an id stay.
+    Rows are told apart by a key of their own, so repeated and missing ids do not matter: of
+    several rows with the smallest id one stays, and rows without an id count as the largest.
     """
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = stored(docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.monotonically_increasing_id().alias("number"))), shared_folder(spark, "near-copies"), "keyed")
+    groups = near_duplicates(keyed, doc_id="_row").where("doc_id <> component_id").select(F.col("doc_id.number").alias("_number"))
+    return keyed.join(groups, F.col("_row.number") == F.col("_number"), "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from corpus_pipeline import STAGES, run
-from tests.llm.rows import empty_frame, odd_documents, odd_frame
+from corpus_pipeline import STAGES, drop_near_copies, run
+from tests.llm.rows import SCHEMA, empty_frame, odd_documents, odd_frame, prose
 from tidemark.llm import mixing, quality, shards
 
 
@@ -118,6 +118,13 @@ def test_shards_of_odd_tables(spark):
     assert len({r.shard for r in few}) == 5 and {r.slot for r in few} == {0}
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    a, b, c, d = (prose(i, 300) for i in range(4))
+    rows = [(1, a, "first"), (2, a, "copy"), (2, b, "clean"), (3, c, "twin"), (3, c, "twin"), (None, d, "no id"), (None, d, "no id"), (None, a, "copy")]
+    docs = spark.createDataFrame([(i, text, source, None) for i, text, source in rows], SCHEMA)
+    assert sorted(r.source for r in drop_near_copies(spark, docs, "").collect()) == ["clean", "first", "no id", "twin"]
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, data_root):
     for df in (odd_frame(spark), empty_frame(spark)):
         for _, stage in STAGES[:-1]:
