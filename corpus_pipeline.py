@@ -46,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the documents and cut them into sequences of binary lengths, each in the mixture's order."""
-    return pack_in_order(docs, tokenizer("word_bpe_49k.json"), shared_folder(spark, "packing"))
+    return pack_in_order(docs, tokenizer("word_bpe_49k.json"), shared_folder(spark, "packing"), special_tokens=True)
 
 
 STAGES = [

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import empty_frame, odd_documents, odd_frame, prose
-from tidemark.llm import attribution, packing, token_files
+from tidemark.llm import attribution, packing, queries, token_files
 from tidemark.llm.common import shared_folder
 from tidemark.llm.queries import tokenizer
 from tidemark.llm.tokens import TextEncoder, WordIds
@@ -45,6 +45,23 @@ def test_words_are_cut_only_where_tokens_end(name):
         assert np.frombuffer(ours(text), "<u4").tolist() == whole(text).ids, text
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_special_tokens_as_in_the_plain_call(name):
+    ours, whole = TextEncoder(tokenizer(name), special_tokens=True), Tokenizer.from_str(tokenizer(name))
+    # Made up: texts that name special tokens.
+    for text in ["a<|endoftext|>b", "x  <|endoftext|>  y<|endoftext|>", "<|startoftext|><|endoftext|>", "<|endof text|>", "", "é\n\n<|endoftext|>\u0301 z"]:
+        assert np.frombuffer(ours(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_queries_encode_as_the_plain_call(spark, tmp_path):
+    # Made up: a text that names a special token.
+    text = "one <|endoftext|> two"
+    spark.createDataFrame([(1, text)], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    sizes = [len(Tokenizer.from_str(tokenizer(n)).encode(text, add_special_tokens=False).ids) + 1 for n in NAMES]
+    assert {r.doc_tokens for r in queries.binary_packing(spark, str(tmp_path)).collect()} == {sizes[0]}
+    assert [r.n_tokens for r in queries.token_archive(spark, str(tmp_path)).collect()] == [sizes[1]]
+
+
 def test_a_full_word_table_starts_anew_and_stays_right():
     t = Tokenizer.from_str(tokenizer(NAMES[1]))
     ids = WordIds(t, limit=3)

@@ -32,7 +32,7 @@ def binary_pieces(tokens: int, longest: int) -> list[tuple[int, int]]:
     return pieces
 
 
-def cut_to_lengths(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end_id: int, longest: int, *carried: Column) -> DataFrame:
+def cut_to_lengths(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end_id: int, longest: int, *carried: Column, special_tokens: bool = False) -> DataFrame:
     """``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens`` of every piece, and the carried columns."""
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
@@ -42,7 +42,7 @@ def cut_to_lengths(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end_
     names = [f.name for f in rows_in.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer)
+        encode = text_encoder(tokenizer, special_tokens)
         for batch in slices(batches):
             rows, starts, lengths, parts, totals = [], [], [], [], []
             for row, value in enumerate(batch.column(1).to_pylist()):
@@ -61,7 +61,7 @@ def cut_to_lengths(docs: DataFrame, tokenizer: str, doc_id: str, text: str, end_
     return rows_in.mapInArrow(run, f"{kept}, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
-def pack_by_length(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 1, longest: int = 2048) -> DataFrame:
+def pack_by_length(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 1, longest: int = 2048, special_tokens: bool = False) -> DataFrame:
     """One row per sequence: its document, where it starts there, its length and its ids.
 
     ``tokenizer`` is a tokenizer definition (JSON text); ``longest`` a power of two. Each
@@ -69,8 +69,9 @@ def pack_by_length(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     of length 1. ``ids`` holds little-endian unsigned 32-bit integers. Rows that repeat an id
     are packed each on its own; other columns are ignored. Sequences of equal length are
     dealt to the same partitions, and Spark splits lengths that hold much of the data.
+    Names of special tokens in a text are ordinary text unless ``special_tokens`` is set.
     """
-    pieces = cut_to_lengths(docs, tokenizer, doc_id, text, end_id, longest)
+    pieces = cut_to_lengths(docs, tokenizer, doc_id, text, end_id, longest, special_tokens=special_tokens)
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).hint("rebalance", F.col("length"))
 
 
@@ -90,12 +91,12 @@ def stored_place(docs: DataFrame) -> Column:
     return F.struct(F.length(file).alias("digits"), file.alias("file"), F.input_file_block_start().alias("block"), row.alias("row"))
 
 
-def pack_in_order(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 1, longest: int = 2048) -> DataFrame:
+def pack_in_order(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 1, longest: int = 2048, special_tokens: bool = False) -> DataFrame:
     """The sequences of :func:`pack_by_length`, those of each length in the documents' order.
 
     The order is the one that ``docs`` was written in, so a mixture of sources holds for the
     batches that training draws from any length. ``sequence_id`` ascends with it. Pieces are
     written to ``folder`` on shared storage first, as sorting them would encode texts twice.
     """
-    pieces = stored(cut_to_lengths(docs, tokenizer, doc_id, text, end_id, longest, stored_place(docs).alias("place")), folder, "pieces")
+    pieces = stored(cut_to_lengths(docs, tokenizer, doc_id, text, end_id, longest, stored_place(docs).alias("place"), special_tokens=special_tokens), folder, "pieces")
     return pieces.sort("length", "place", "start").drop("place").withColumn("sequence_id", F.monotonically_increasing_id())

@@ -27,7 +27,7 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training sequence of the documents, cut to powers of two."""
-    pieces = packing.pack_by_length(table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
+    pieces = packing.pack_by_length(table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), special_tokens=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
 
 
@@ -67,7 +67,7 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document lies in the token files, read back from them."""
-    return token_files.token_files(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    return token_files.token_files(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), special_tokens=True)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

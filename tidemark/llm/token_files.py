@@ -100,18 +100,19 @@ def read_documents(source: pa.NativeFile) -> Iterator[tuple[int | None, int, int
         tokens += used - at
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 0, length: int = 2048) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "doc_id", text: str = "text", end_id: int = 0, length: int = 2048, special_tokens: bool = False) -> DataFrame:
     """Write documents in ascending order of id and return the files.
 
     ``end_id`` follows each document. The result has ``path``, ``start`` (tokens in earlier
     files), ``tokens`` and ``documents``. NULL texts count as empty, NULL ids come first, and
     rows that repeat an id stand side by side, ordered by a hash of their text. Ids take two
     bytes each if the vocabulary allows it. Other columns are ignored. A task that runs twice
-    leaves an extra file that the returned list does not name.
+    leaves an extra file that the returned list does not name. Names of special tokens in a
+    text are ordinary text unless ``special_tokens`` is set.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer)
+        encode = text_encoder(tokenizer, special_tokens)
         wide = max(encode.tokenizer.get_vocab_size(), end_id + 1) > 1 << 16
         path = f"{folder}/tokens-{uuid.uuid4().hex}.arrow"
         system, name = file_system(path)

@@ -52,28 +52,43 @@ class WordIds(dict):
 
 
 class TextEncoder:
-    """Encodes whole texts. Names of special tokens inside a text are ordinary text."""
+    """Encodes whole texts.
 
-    def __init__(self, definition: str):
+    Names of special tokens inside a text are ordinary text, or with ``special_tokens`` those
+    tokens, as in a tokenizer's plain call.
+    """
+
+    def __init__(self, definition: str, special_tokens: bool = False):
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = not special_tokens
+        names = [t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special and special_tokens]
+        self.names = re.compile(f"({'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})") if names else None
         self.tokenizer = tokenizer
         self.words = BARE_WORDS if not tokenizer.encode(" ", add_special_tokens=False).ids else SPACED_WORDS
         self.ids = WordIds(tokenizer)
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.ids.__getitem__, self.words.findall(text or "")))
+        text = text or ""
+        if self.names and self.names.search(text):
+            # Texts and names alternate.
+            parts = self.names.split(text)
+            return b"".join(self.ids[part] if i % 2 else self._encode(part) for i, part in enumerate(parts))
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
+        return b"".join(map(self.ids.__getitem__, self.words.findall(text)))
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
+_ENCODERS: dict[tuple[str, bool], TextEncoder] = {}
 
 
-def text_encoder(definition: str) -> TextEncoder:
+def text_encoder(definition: str, special_tokens: bool = False) -> TextEncoder:
     """The worker's encoder for a tokenizer definition, kept between tasks."""
-    if definition not in _ENCODERS:
-        _ENCODERS[definition] = TextEncoder(definition)
-    return _ENCODERS[definition]
+    key = definition, special_tokens
+    if key not in _ENCODERS:
+        _ENCODERS[key] = TextEncoder(*key)
+    return _ENCODERS[key]
 
 
 def read_definition(path: str) -> str:
