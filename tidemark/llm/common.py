@@ -42,8 +42,16 @@ def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that what a task builds from one piece stays small."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256, size: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that what a task builds from one piece stays small.
+
+    A piece holds at most ``rows`` rows and ``size`` bytes, but a larger row is one piece.
+    """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        start = 0
+        while start < batch.num_rows:
+            piece = batch.slice(start, rows)
+            while piece.num_rows > 1 and piece.nbytes > size:
+                piece = piece.slice(0, piece.num_rows // 2)
+            yield piece
+            start += piece.num_rows

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import attribution, content_sort, extraction, mixing, packing, quality, shards, simhash, token_files, warc
+from tidemark.llm import attribution, bin_packing, content_sort, extraction, mixing, packing, quality, shards, simhash, token_files, warc
 from tidemark.llm.common import table
 from tidemark.llm.tokens import read_definition
 
@@ -76,3 +76,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(F.encode(text, "utf-8")).alias("text_crc32"))
     placed = shards.stratified_shards(docs, SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def few_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies in as few training sequences of one length as can be."""
+    pieces = bin_packing.pack_tightly(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), special_tokens=True)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
