@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import attribution, bin_packing, content_sort, extraction, mixing, packing, quality, shards, simhash, token_files, warc
+from tidemark.llm import alignment, attribution, bin_packing, content_sort, extraction, mixing, packing, quality, shards, simhash, token_files, warc
 from tidemark.llm.common import table
 from tidemark.llm.tokens import read_definition
 
@@ -19,6 +19,12 @@ def tokenizer(name: str) -> str:
     return read_definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
+def model(name: str) -> bytes:
+    """A sentencepiece model from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition figures of every document and whether the quality rules keep it."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
@@ -82,3 +88,9 @@ def few_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document lies in as few training sequences of one length as can be."""
     pieces = bin_packing.pack_tightly(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), special_tokens=True)
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a sentencepiece model align in every document."""
+    found = alignment.align_tokens(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"), model("piece_bpe_32k.model"))
+    return found.select("doc_id", *alignment.MEASURES, "n_best", "count_sum", "groups_sha256")
