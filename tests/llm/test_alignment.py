@@ -93,4 +93,4 @@ def test_parts_of_a_character_end_by_their_bytes():
     # One character of three bytes in three tokens, then a letter.
     assert alignment.token_ends([(0, 3), (0, 3), (0, 3), (3, 4)], [b"\xe6", b"\xbc", b"\xa2", b"x"]) == [1, 2, 3, 4]
     groups, links = alignment.groups_and_links([1, 2], [2, 3], [7, 8, 9], [1, 2, 3])
-    assert groups == ["1|7,8", "2|9"] and links == [(1, 7), (1, 8), (2, 9)]
+    assert groups == ["1|7,8", "2|9"] and links == [1 << 32 | 7, 1 << 32 | 8, 2 << 32 | 9]

@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -46,24 +48,39 @@ def token_ends(spans: list[tuple[int, int]], pieces: list[bytes]) -> list[int]:
     """Where each token ends, from byte spans; tokens that hold part of a span end by their bytes."""
     ends, end = [], 0
     for (start, stop), piece in zip(spans, pieces, strict=True):
-        end = stop if stop - start == len(piece) else end + len(piece)
+        size = len(piece)
+        end = stop if stop - start == size else end + size
         ends.append(end)
     return ends
 
 
-def groups_and_links(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple[list[str], list[tuple[int, int]]]:
-    """Groups of tokens between common ends, as ``a1,a2|b1``, and all pairs that share bytes."""
+def groups_and_links(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple[list[str], list[int]]:
+    """Groups of tokens between common ends, as ``a1,a2|b1``, and all pairs that share bytes.
+
+    A pair is one number with the first id in its upper half.
+    """
     groups, links = [], []
-    i = j = first_a = first_b = 0
-    while i < len(a_ids) and j < len(b_ids):
-        links.append((a_ids[i], b_ids[j]))
-        a, b = a_ends[i], b_ends[j]
-        i += a <= b
-        j += b <= a
-        if a == b:
-            groups.append(f"{','.join(map(str, a_ids[first_a:i]))}|{','.join(map(str, b_ids[first_b:j]))}")
-            first_a, first_b = i, j
-    return groups, links
+    i = j = 0
+    a, b, left, right = a_ids[0], b_ids[0], str(a_ids[0]), str(b_ids[0])
+    while True:
+        links.append(a << 32 | b)
+        over = a_ends[i] - b_ends[j]
+        if over <= 0:
+            i += 1
+        if over >= 0:
+            j += 1
+        if not over:
+            groups.append(f"{left}|{right}")
+            if i == len(a_ids):
+                return groups, links
+            a, b = a_ids[i], b_ids[j]
+            left, right = str(a), str(b)
+        elif over < 0:
+            a = a_ids[i]
+            left = f"{left},{a}"
+        else:
+            b = b_ids[j]
+            right = f"{right},{b}"
 
 
 class Aligner:
@@ -72,10 +89,11 @@ class Aligner:
     ``a`` is the definition of a byte-level tokenizer, ``b`` a sentencepiece model. A stretch
     is a piece of text at whose ends both tokenizers always end a token: before a space that
     follows other text, and between a letter and punctuation. Stretches repeat, so each is
-    aligned once per worker; the table starts anew at ``limit`` stretches.
+    aligned once per worker. The table starts anew at ``limit`` stretches and takes over what is
+    used again.
     """
 
-    def __init__(self, a: str, b: bytes, limit: int = 400_000, longest: int = 48):
+    def __init__(self, a: str, b: bytes, limit: int = 300_000, longest: int = 48):
         self.a, self.b = Tokenizer.from_str(a), SentencePieceProcessor(model_proto=b)
         self.a.encode_special_tokens = True
         alphabet = byte_alphabet()
@@ -88,34 +106,38 @@ class Aligner:
         stops = "".join(c for c in AFTER_WORD if c not in joined)
         self.stretches = re.compile(f" ?[{LETTERS}]++(?=[ {stops}]|\\Z)|.+?(?:(?<=[^{SPACE}])(?= )|\\Z)", re.DOTALL)
         self.known: dict[str, tuple | None] = {}
+        self.before: dict[str, tuple | None] = {}
         self.limit, self.longest = limit, longest
 
     def _stretch(self, text: str) -> tuple | None:
-        """(tokens of a, of b, groups, links, their text, their pairs); None if bytes differ."""
-        data = text.encode()
-        found = self.a.encode(text, add_special_tokens=False)
-        at = range(len(text) + 1) if len(data) == len(text) else np.r_[0, np.cumsum([len(c.encode()) for c in text])].tolist()
-        a_pieces = [self.a_bytes[i] for i in found.ids]
-        # After a letter, no space is put before the stretch; the letter is the first token.
-        proto = self.b.encode("a" + text, return_type="proto").pieces[1:]
-        b_ids = [p.id for p in proto]
-        b_pieces = [self.b_bytes[i] for i in b_ids]
-        result = None
-        if b"".join(a_pieces) == data == b"".join(b_pieces):
-            a_ends = token_ends([(at[s], at[e]) for s, e in found.offsets], a_pieces)
-            b_ends = token_ends([(p.begin - 1, p.end - 1) for p in proto], b_pieces)
-            groups, links = groups_and_links(found.ids, a_ends, b_ids, b_ends)
-            result = len(a_pieces), len(b_ids), len(groups), len(links), ";".join(groups), np.array([x << 32 | y for x, y in links], dtype=np.int64).tobytes()
+        """The alignment of a stretch that is not in the table."""
+        result = self.before[text] if text in self.before else self._align(text)
         if len(text) <= self.longest:
             if len(self.known) >= self.limit:
-                self.known.clear()
+                self.known, self.before = {}, self.known
             self.known[text] = result
         return result
 
+    def _align(self, text: str) -> tuple | None:
+        """(tokens of a, of b, groups, links, the groups' text, the pairs); None if bytes differ."""
+        data, found = text.encode(), self.a.encode(text, add_special_tokens=False)
+        a_ids, a_spans = found.ids, found.offsets
+        if len(data) > len(text):
+            at = [0, *accumulate(len(c.encode()) for c in text)]
+            a_spans = [(at[start], at[stop]) for start, stop in a_spans]
+        # After a letter, no space is put before the stretch; the letter is the first token.
+        tokens = self.b.encode("a" + text, return_type="proto").pieces[1:]
+        b_ids = [t.id for t in tokens]
+        a_pieces, b_pieces = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
+        if not b"".join(a_pieces) == data == b"".join(b_pieces):
+            return None
+        b_ends = token_ends([(t.begin - 1, t.end - 1) for t in tokens], b_pieces)
+        groups, links = groups_and_links(a_ids, token_ends(a_spans, a_pieces), b_ids, b_ends)
+        return len(a_ids), len(b_ids), len(groups), len(links), ";".join(groups), array("q", links).tobytes()
+
     def __call__(self, text: str | None) -> tuple[list[int], str, np.ndarray]:
         """``MEASURES``, the digest of the groups, and the linked pairs (first id in the upper half)."""
-        known = self.known
-        parts = [known[s] if s in known else self._stretch(s) for s in self.stretches.findall(" " + text)] if text else []
+        parts = [self.known[s] if s in self.known else self._stretch(s) for s in self.stretches.findall(" " + text)] if text else []
         if not parts or None in parts:
             return [0] * 4, "", np.zeros(0, np.int64)
         *counts, groups, pairs = zip(*parts, strict=True)
