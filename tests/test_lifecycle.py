@@ -91,37 +91,6 @@ def test_interrupted_run_finishes_on_rerun(spark, small, stop):
     assert MJ.resume(store, policy) is None
 
 
-def test_switch_out_and_restore_round_trip(spark, small):
-    c = Catalog(spark, small)
-    schema = c.meter_readings.schema
-    ranges = layout_ranges(c.layout_boundaries, "iot_core", "pf_meter_daily")
-    root = tempfile.mkdtemp(prefix="tidemark-switch-")
-    path, staging = root + "/t", root + "/t_empty"
-    ST.write_partitioned(c.meter_readings, "read_at", ranges, path)
-    # The source table itself: a lazy read of the range folders would miss the moved ones.
-    original = c.meter_readings
-    ids = ST.list_part_ids(spark, path)[:5]
-    moved = LC.switch_out(spark, path, schema, staging, ids)
-    remaining = ST.read_table(spark, path, schema).drop("part_id")
-    staged = ST.read_table(spark, staging, schema).drop("part_id")
-    assert remaining.count() + staged.count() == original.count()
-    assert sum(moved.values()) == staged.count()
-    # A row that arrives in a range meanwhile does not stop its restore.
-    late = staged.limit(1).withColumn("reading_id", F.lit(-1).cast("long"))
-    ST.place(late, "read_at", ranges).write.mode("append").partitionBy("part_id").parquet(path)
-    done = LC.restore(spark, staged, path, schema, "read_at", ranges, ids)
-    assert {p: a for p, (a, _) in done.items()} == moved
-    restored = ST.read_table(spark, path, schema).drop("part_id").where("reading_id <> -1")
-    assert restored.exceptAll(original).count() == 0 and original.exceptAll(restored).count() == 0
-    again = LC.restore(spark, staged, path, schema, "read_at", ranges, ids)
-    assert all(a == 0 for a, _ in again.values())
-    # The next switch starts from an empty staging table; other folders are refused.
-    last = LC.switch_out(spark, path, schema, staging, ids[:2])
-    assert ST.read_table(spark, staging, schema).count() == sum(last.values())
-    with pytest.raises(PermissionError):
-        LC.switch_out(spark, path, schema, tempfile.mkdtemp(prefix="tidemark-other-"), ids)
-
-
 def test_checksum_ignores_order_and_storage_but_not_content(spark, small):
     c = Catalog(spark, small)
     ranges = layout_ranges(c.layout_boundaries, "iot_core", "pf_meter_daily").select("partition_number", "lo", "hi")

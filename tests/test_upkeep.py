@@ -140,7 +140,7 @@ def test_switched_and_restored_ranges_are_logged(spark, store):
     staging = tempfile.mkdtemp(prefix="tidemark-staging-") + "/t_empty"
     moved = SW.switch_out(store, "t", staging, [202606020000, 202606030000])
     assert moved == {202606020000: 5, 202606030000: 5}
-    done = SW.restore(store, "t", ST.read_table(spark, staging, SCHEMA).drop("part_id"), list(moved))
+    done = SW.restore(store, "t", staging, list(moved))
     assert {p: n for p, (n, _) in done.items()} == moved and ids(store.read(store.tables[0])) == [*range(60)]
     logged = store.log().where("operation IN ('switch', 'restore')").select("operation", "partition_boundary", "rows").collect()
     ends = [dt.datetime(2026, 6, 3), dt.datetime(2026, 6, 4)]

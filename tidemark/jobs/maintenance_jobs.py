@@ -230,10 +230,9 @@ def restore_partitions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataF
     """Switch the expired meter ranges out, then restore them from the staging copy."""
     c = Catalog(spark, data_dir)
     store, staging, ids = _switched_out(spark, c, "restore_partitions", as_of)
-    source = ST.read_table(spark, staging, c.meter_readings.schema).drop(ST.PART_COL)
-    done = SW.restore(store, "meter_readings", source, ids)
+    done = SW.restore(store, "meter_readings", staging, ids)
     numbers = {int(r[0]): int(r[1]) for r in store.ranges().select("part_id", "partition_number").collect()}
-    return spark.createDataFrame([(numbers[p], *counts) for p, counts in done.items()], "partition_number int, rows_restored bigint, rows_after bigint")
+    return spark.createDataFrame([(numbers[p], *done.get(p, (0, 0))) for p in ids], "partition_number int, rows_restored bigint, rows_after bigint")
 
 
 def slide_window_all_policies(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

@@ -9,7 +9,9 @@ deleting an absent folder is a no-op, and a rebalance finishes the swap it began
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,59 +111,104 @@ def rebalance(
     return {"moved_rows": moved, "rewritten": written, "removed": sorted(set(affected) - present)}
 
 
+# A table's unfinished move to staging is written down under this name in its folder.
+SWITCH = "_switch"
+# The id of the move that filled a staging table.
+MOVE = "_move"
+
+
 def switch_out(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     staging_path: str,
     part_ids: list[int],
+    log: Callable[[str, dict[int, int]], None] | None = None,
 ) -> dict[int, int]:
-    """Move whole range folders into a staging table with identical columns.
+    """Move whole range folders into a staging table with identical columns; returns the rows of each.
+
+    The move is written down before anything changes: the ranges with their rows and files, and
+    the files that an earlier switch left in staging, which go. From then on, a repeated call
+    finishes this move instead of starting another. Files are moved, not copied, so at any time
+    each is in one of the tables. ``log`` gets the move's id and the rows of each range before
+    the note of the move goes; after a stop right then it is called again.
 
-    A staging table that an earlier switch wrote is cleared first; any other folder is
-    refused. Counts staged per range are verified against the source before the source
-    folders are removed.
+    Folders that no switch wrote are refused as staging, and so is another switch while one is
+    unfinished. If the ranges hold no rows, staging stays as it is: the call may repeat one whose
+    end went unnoticed.
     """
-    if ST.exists(spark, staging_path):
-        ST.delete_parts(spark, staging_path, ST.list_part_ids(spark, staging_path))
-    ids = [int(p) for p in part_ids]
-    src_counts = range_summaries(spark, path, schema, ids, with_checksum=False)
-    rows = ST.read_parts(spark, path, schema, ids)
-    rows.write.mode("append").partitionBy(ST.PART_COL).parquet(staging_path)
+    ids = sorted({int(p) for p in part_ids})
+    note = f"{path.rstrip('/')}/{SWITCH}"
+    known = ST.read_note(spark, note)
+    if known:
+        move = json.loads(known)
+        if move["staging"] != staging_path or [p for p, _ in move["ranges"]] != ids:
+            raise RuntimeError(f"an earlier switch of {path} to {move['staging']} is unfinished; repeat it first")
+    else:
+        ST.finish_swaps(spark, path)
+        held = ST.list_part_ids(spark, staging_path)
+        if ST.exists(spark, staging_path) and not ST.exists(spark, f"{staging_path.rstrip('/')}/{ST.MARKER}"):
+            raise PermissionError(f"{staging_path} is not a staging table written by this library")
+        counts = range_summaries(spark, path, schema, ids, with_checksum=False)
+        if not counts and held:
+            staged = range_summaries(spark, staging_path, schema, ids, with_checksum=False)
+            return {p: staged[p].rows if p in staged else 0 for p in ids}
+        move = {
+            "id": uuid.uuid4().hex,
+            "staging": staging_path,
+            "ranges": [(p, counts[p].rows if p in counts else 0) for p in ids],
+            "files": ST.part_files(spark, path, set(ids) & set(ST.list_part_ids(spark, path))),
+            "cleared": ST.part_files(spark, staging_path, held),
+        }
+        ST.write_note(spark, note, json.dumps(move))
     ST.mark_table(spark, staging_path)
+    ST.remove_files(spark, staging_path, move["cleared"])
+    ST.remove_note(spark, f"{staging_path.rstrip('/')}/{MOVE}")
+    ST.move_files(spark, path, staging_path, move["files"])
+    rows = {int(p): int(n) for p, n in move["ranges"]}
     staged = range_summaries(spark, staging_path, schema, ids, with_checksum=False)
-    for p in ids:
-        a = src_counts.get(p).rows if p in src_counts else 0
-        b = staged.get(p).rows if p in staged else 0
-        if a != b:
-            raise RuntimeError(f"staged rows of range {p} ({b}) differ from the source ({a}); source kept")
-    ST.delete_parts(spark, path, ids)
-    return {p: (staged[p].rows if p in staged else 0) for p in ids}
+    if {p: s.rows for p, s in staged.items()} != {p: n for p, n in rows.items() if n}:
+        raise RuntimeError(f"the rows staged in {staging_path} differ from those counted in {path}")
+    ST.write_note(spark, f"{staging_path.rstrip('/')}/{MOVE}", move["id"])
+    if log:
+        log(move["id"], rows)
+    ST.remove_note(spark, note)
+    return rows
+
+
+# Names of files that hold restored rows start with this.
+RESTORED = "restored-"
+# The batch that each row to restore belongs to: the range or archive it was taken from.
+BATCH = "_batch"
 
 
 def restore(
     spark: SparkSession,
     source: DataFrame,
     path: str,
-    schema: T.StructType,
     key: str,
     ranges: DataFrame,
-    part_ids: list[int],
+    batches: dict,
     *,
     integer: bool = False,
-) -> dict[int, tuple[int, int]]:
-    """Append the rows of ``source`` that fall in the given ranges and are not in the table.
+    compression: str | None = None,
+) -> list[tuple[int, object, int, bool]]:
+    """Put batches of rows into the table's current ranges, each batch once.
 
-    Rows are placed under the table's current ranges and compared as whole rows, repeats
-    counted, so restoring again adds nothing and rows that arrived in the meantime do not
-    stand in the way. Returns {part_id: (rows_restored, rows_after)}.
+    ``source`` has the table's columns and ``_batch``; ``batches`` gives each of its values a
+    name that stands for these rows for good. The table keeps the names of what it took, so
+    restoring again adds nothing, whatever rows arrived or were purged in the meantime, and rows
+    equal to restored ones stay. All batches come in with one swap (see
+    :func:`tidemark.sources.storage.swap_files`), so a stop leaves all or nothing.
+
+    Returns (part_id, batch, rows, whether they were added now).
     """
-    ids = [int(p) for p in part_ids]
-    placed = ST.place(source, key, ranges, integer=integer).where(F.col(ST.PART_COL).isin(ids))
-    before = range_summaries(spark, path, schema, ids, with_checksum=False)
-    held = ST.read_parts(spark, path, schema, ids).select(placed.columns)
-    missing = placed.exceptAll(held) if before else placed
-    missing.repartitionByRange(ST.PART_COL, key).sortWithinPartitions(ST.PART_COL, key).write.mode("append").partitionBy(ST.PART_COL).parquet(path)
-    after = range_summaries(spark, path, schema, ids, with_checksum=False)
-    rows = lambda found, p: found[p].rows if p in found else 0
-    return {p: (rows(after, p) - rows(before, p), rows(after, p)) for p in ids}
+    ST.finish_swaps(spark, path)
+    before = ST.applied(spark, path)
+    new = [b for b, name in batches.items() if name not in before]
+    placed = ST.place(source.where(F.col(BATCH).isin(list(batches))), key, ranges, integer=integer)
+    counts = placed.groupBy(ST.PART_COL, BATCH).count().collect()
+    if new:
+        rows = placed.where(F.col(BATCH).isin(new)).drop(BATCH)
+        ST.swap_files(rows, key, path, [], compression=compression, verify=True, once=[batches[b] for b in new], label=RESTORED)
+    return sorted((int(r[0]), r[1], int(r[2]), r[1] in new) for r in counts)

@@ -9,6 +9,7 @@ work runs on the executors.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,57 @@ def mark_table(spark: SparkSession, path: str) -> None:
         fs.create(p, True).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that is there as a whole or not at all."""
+    fs, draft = _path(spark, f"{path}.draft")
+    out = fs.create(draft, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(draft, _path(spark, path)[1])
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a note, or None if it was not written."""
+    fs, p = _path(spark, path)
+    return "\n".join(_lines(spark, fs, p)) if fs.exists(p) else None
+
+
+def remove_note(spark: SparkSession, path: str) -> None:
+    fs, p = _path(spark, path)
+    fs.delete(p, False)
+
+
+def move_files(spark: SparkSession, path: str, dest: str, names: list[str]) -> None:
+    """Move files of one folder to the same places under another; those moved before are skipped.
+
+    Both folders lie on one file system, so each file is in one of them at any time. Folders
+    that are left without data files go.
+    """
+    fs, root = _path(spark, path)
+    sub = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = sub(dest)
+
+    def move(name: str) -> None:
+        old, new = sub(root, name), sub(target, name)
+        if fs.exists(old):
+            fs.mkdirs(new.getParent())
+            if not fs.rename(old, new):
+                raise OSError(f"could not move {old} to {new}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(move, names))
+    drop_empty(spark, path, {name.rpartition("/")[0] for name in names} - {""})
+
+
+def drop_empty(spark: SparkSession, path: str, folders) -> None:
+    """Delete those of a table's folders that hold no data file any more."""
+    fs, root = _path(spark, path)
+    sub = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for folder in folders:
+        if fs.exists(sub(root, folder)) and not [f for f in fs.listStatus(sub(root, folder)) if not f.getPath().getName().startswith(("_", "."))]:
+            fs.delete(sub(root, folder), True)
+
+
 def list_part_ids(spark: SparkSession, path: str) -> list[int]:
     """part_id values that have a folder under a table root."""
     fs, p = _path(spark, path)
@@ -75,6 +127,17 @@ def delete_parts(spark: SparkSession, path: str, part_ids) -> int:
     return n
 
 
+def remove_files(spark: SparkSession, path: str, names: list[str]) -> None:
+    """Delete data files of a table that this library laid out; those gone before are skipped."""
+    if not exists(spark, path.rstrip("/") + "/" + MARKER):
+        raise PermissionError(f"{path} is not a range-partitioned table written by this library")
+    fs, root = _path(spark, path)
+    sub = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        fs.delete(sub(root, name), False)
+    drop_empty(spark, path, {name.split("/")[0] for name in names})
+
+
 def part_sizes(spark: SparkSession, path: str, schema: T.StructType, part_ids) -> dict[int, int]:
     """Bytes stored per range folder, from the scan's file metadata (no data columns read)."""
     ids = sorted({int(p) for p in part_ids} & set(list_part_ids(spark, path)))
@@ -208,7 +271,8 @@ def swap_files(
     compression: str | None = None,
     by: str | None = None,
     verify: bool = False,
-    once: str | None = None,
+    once: str | list[str] | None = None,
+    label: str = "",
 ) -> tuple[list[int], int]:
     """Replace data files of a table by the rows of ``df`` (with part_id).
 
@@ -218,12 +282,14 @@ def swap_files(
 
     Rows of one range with equal values in column ``by``, which is not stored, go into one
     file. ``verify`` compares the new files with ``df`` before any old file can go. A swap
-    named ``once`` does nothing if a swap of that name was applied before.
+    named ``once`` does nothing if a swap of that name, or of one of these names, was applied
+    before. The names of the new files start with ``label``.
     """
     spark = df.sparkSession
-    if once:
+    names = [once] if isinstance(once, str) else once or []
+    if names:
         finish_swaps(spark, path)
-        if exists(spark, f"{path.rstrip('/')}/{APPLIED}/{once}"):
+        if applied(spark, path) & set(names):
             return [], 0
     aside = f"{path.rstrip('/')}/{SWAP}{uuid.uuid4().hex}"
     rows = df.drop(by) if by else df
@@ -240,17 +306,23 @@ def swap_files(
         counts = {p: n for p, (n, _) in written.items()}
     else:
         counts = {int(r[0]): int(r[1]) for r in new.groupBy(PART_COL).count().collect()} if new else {}
-    if once:
-        _path(spark, aside)[0].create(_path(spark, f"{aside}/{ONCE}{once}")[1], True).close()
-    fs, draft = _path(spark, f"{aside}/{REPLACES}.draft")
-    out = fs.create(draft, True)
-    out.write(bytearray("\n".join(files).encode()))
-    out.close()
-    fs.rename(draft, _path(spark, f"{aside}/{REPLACES}")[1])
+    fs, folder = _path(spark, aside)
+    sub = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        fs.create(sub(folder, ONCE + name), True).close()
+    for name in part_files(spark, aside, counts) if label else []:
+        fs.rename(sub(folder, name), sub(folder, name.replace("/", f"/{label}")))
+    write_note(spark, f"{aside}/{REPLACES}", "\n".join(files))
     finish_swaps(spark, path)
     return sorted(counts), sum(counts.values())
 
 
+def applied(spark: SparkSession, path: str) -> set[str]:
+    """Names of the swaps of a table that are applied once only and were."""
+    fs, root = _path(spark, f"{path.rstrip('/')}/{APPLIED}")
+    return {st.getPath().getName() for st in fs.listStatus(root)} if fs.exists(root) else set()
+
+
 def finish_swaps(spark: SparkSession, path: str) -> int:
     """Finish the prepared swaps of a table: move the new files in, then remove the old ones.
 
@@ -277,9 +349,7 @@ def finish_swaps(spark: SparkSession, path: str) -> int:
         old = _lines(spark, fs, sub(aside, REPLACES))
         for name in old:
             fs.delete(sub(root, name), False)
-        for folder in {name.split("/")[0] for name in old}:
-            if fs.exists(sub(root, folder)) and not [f for f in fs.listStatus(sub(root, folder)) if not f.getPath().getName().startswith(("_", "."))]:
-                fs.delete(sub(root, folder), True)
+        drop_empty(spark, path, {name.split("/")[0] for name in old})
         for name in (f.getPath().getName() for f in fs.listStatus(aside)):
             if name.startswith(ONCE):
                 fs.mkdirs(sub(root, f"{APPLIED}/{name.removeprefix(ONCE)}"))
@@ -309,14 +379,18 @@ def part_bounds(ranges: DataFrame, lo, hi) -> tuple[int, int] | None:
     return int(row["a"]), int(row["b"])
 
 
-def read_window(spark: SparkSession, path: str, schema: T.StructType, key: str, ranges: DataFrame, lo, hi) -> DataFrame:
+def read_window(spark: SparkSession, path: str, schema: T.StructType, key: str, ranges: DataFrame, lo, hi, **marks: str) -> DataFrame:
     """Rows with lo <= key < hi, reading only the range folders that overlap the window.
 
+    Each of ``marks`` adds a boolean column: whether the row's file name starts with the given label.
+
     The part_id bounds prune folders at planning time (PartitionFilters); the key filter
     still applies inside the two edge ranges and is pushed into the Parquet scan.
     """
     bounds = part_bounds(ranges, lo, hi)
     t = read_table(spark, path, schema)
+    for name, label in marks.items():
+        t = t.withColumn(name, F.startswith(F.col("_metadata.file_name"), F.lit(label)))
     if bounds is None:
         return t.where(F.lit(False)).drop(PART_COL)
     a, b = bounds
