@@ -389,7 +389,7 @@ def slide_window_dry_run(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Dat
 
     c = Catalog(spark, data_dir)
     valid = P.valid_policies(c.retention_policies, c.layout_boundaries, c.layout_tables)
-    return plan_actions(valid, c.layout_boundaries, c.layout_tables, known_range_counts(c), as_of)
+    return plan_actions(valid, c.layout_boundaries, c.layout_tables, known_range_counts(c), c.archive_manifest, as_of)
 
 
 def archive_manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

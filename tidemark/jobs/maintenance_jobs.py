@@ -107,7 +107,8 @@ def append_maintenance_log(spark: SparkSession, data_dir: str, as_of=AS_OF) -> D
     """Carry out the meter layout's planned actions and return the log rows the run appended."""
     c = Catalog(spark, data_dir)
     store = _store(spark, c, "append_maintenance_log")
-    res = M.maintain(store, _policy(c, METER_DB, METER_LAYOUT), as_of, dry_run=False)
+    steps = tuple(s for s in M.STEPS if s != "audit")  # an audit reports, it is no action
+    res = M.maintain(store, _policy(c, METER_DB, METER_LAYOUT), as_of, dry_run=False, steps=steps)
     log = store.log().where(F.col("run_id") == res.run_id)
     return log.select("run_id", "seq", "operation", "database_name", "layout", "table_name", "partition_boundary", "rows")
 
@@ -268,14 +269,13 @@ def nightly_run_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataF
     """Run all active policies in id order and report outcome, work and boundary gaps of each.
 
     Gaps are those found before the run changed anything. ``purges``, ``merges`` and
-    ``splits`` count the planned actions; the run carries them out, but holds back ranges
-    whose archive conflicts. ``failed_list`` names every failed layout. The report is stored
+    ``splits`` count the planned actions, which the run carries out. ``failed_list`` names every failed layout. The report is stored
     before it is returned; pass it to :func:`require_success` to fail with those names.
     """
     c = Catalog(spark, data_dir)
     checked = P.validate_policies(c.retention_policies, c.layout_boundaries, c.layout_tables)
     active = checked.where("is_active").orderBy("id").collect()
-    plan = plan_actions(checked.where("valid"), c.layout_boundaries, c.layout_tables, known_range_counts(c), as_of)
+    plan = plan_actions(checked.where("valid"), c.layout_boundaries, c.layout_tables, known_range_counts(c), c.archive_manifest, as_of)
     planned = {tuple(r)[:3]: r[3] for r in plan.groupBy("database_name", "layout", "action").count().collect()}
     out = []
     for row in active:

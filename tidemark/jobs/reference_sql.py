@@ -495,14 +495,20 @@ SLIDE_WINDOW_DRY_RUN_SQL = _with(RANGES, POLICIES, CLASSIFIED, MARKS, PLACED, ""
   SELECT 'iot_core' AS database_name, table_name, partition_number, rows FROM stats
   UNION ALL SELECT 'fin_books', 'ledger_entries', r.partition_number, count(p.entry_id) FROM lr r LEFT JOIN placed_ledger p USING (partition_number) GROUP BY ALL),
 pt AS (
-  SELECT c.database_name, c.layout, t.table_name, c.hi, v.is_archive, g.rows FROM cls c
+  SELECT c.database_name, c.layout, t.table_name, c.hi, v.is_archive, g.rows,
+    v.is_archive AND g.rows > 0 AND coalesce((SELECT bool_and(m.rows <> g.rows) FROM archive_manifest m
+      WHERE m.database_name = c.database_name AND m.table_name = t.table_name AND m.archive_name = t.table_name || '_' ||
+        CASE WHEN c.hi_key IS NOT NULL THEN CAST(c.hi_key AS VARCHAR)
+             ELSE strftime(c.hi, '%Y%m%d_%H%M%S') || lpad(CAST(microsecond(c.hi) // 1000 % 1000 AS VARCHAR), 3, '0') END), false) AS conflicts
+  FROM cls c
   JOIN valid v USING (database_name, layout)
   JOIN layout_tables t ON t.database_name = c.database_name AND t.layout = c.layout AND NOT lower(t.table_name) LIKE '%\\_empty' ESCAPE '\\'
   LEFT JOIN given g ON g.database_name = c.database_name AND g.table_name = t.table_name AND g.partition_number = c.partition_number
   WHERE c.expired)""") + """SELECT database_name, layout, table_name, 'archive' AS action, hi AS boundary, rows FROM pt WHERE is_archive
-UNION ALL SELECT database_name, layout, table_name, 'purge', hi, rows FROM pt
+UNION ALL SELECT database_name, layout, table_name, 'purge', hi, rows FROM pt WHERE conflicts IS NOT TRUE
 UNION ALL SELECT c.database_name, c.layout, NULL, 'merge', c.hi, NULL FROM cls c JOIN valid v USING (database_name, layout)
-  WHERE c.expired AND NOT c.newest_expired AND v.is_merge
+  WHERE c.expired AND NOT c.newest_expired AND v.is_merge AND NOT EXISTS (SELECT 1 FROM pt
+    WHERE pt.database_name = c.database_name AND pt.layout = c.layout AND pt.hi = c.hi AND pt.conflicts)
 UNION ALL SELECT database_name, layout, NULL, 'split', boundary, NULL FROM fut"""
 
 METER_COLS = "reading_id, device_id, read_at, metric, value, quality, site, payload, ingested_at"

@@ -309,6 +309,8 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
             if not dry_run:
                 store.append_manifest(new_manifest)
         log.flush()
+    # The log row of the archive states these conflicts already.
+    refused = {t: set(p) for t, p in conflicts.items()}
     if stop_after == "archive":
         raise StepFailure("stopped after archive")
 
@@ -333,8 +335,9 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
                 n = summ[pid].rows if pid in summ else 0
                 purged = pid not in keep
                 res.purge.append({"table_name": spec.table_name, "partition_number": int(r["partition_number"]), "hi": r["hi"], "rows": n, "purged": purged})
-                log.add("purge", spec.table_name, int(r["partition_number"]), r["hi"], n, sizes.get(pid),
-                        status="purged" if purged else "kept", error=None if purged else "archive conflict or new rows; range kept")
+                if pid not in refused.get(spec.table_name, set()):
+                    log.add("purge", spec.table_name, int(r["partition_number"]), r["hi"], n, sizes.get(pid),
+                            status="purged" if purged else "kept", error=None if purged else "rows came since they were counted; range kept")
         log.flush()
     if stop_after == "purge":
         raise StepFailure("stopped after purge")

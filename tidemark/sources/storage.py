@@ -32,6 +32,19 @@ def _path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A folder's path as Spark reports it for the files inside."""
+    fs, p = _path(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files that lie directly in a folder."""
+    fs, p = _path(spark, path)
+    names = (st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p))
