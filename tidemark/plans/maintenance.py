@@ -147,13 +147,15 @@ def _copy_log(catalog: Catalog, store: LayoutStore) -> None:
     out.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]).write.mode("append").parquet(store.log_path)
 
 
-def _token(r, integer: bool) -> str:
+def archive_token(r, integer: bool) -> str:
+    """The part of an archive's name that stands for its range: the upper boundary."""
     if integer and r["hi_key"] is not None:
         return str(r["hi_key"])
     return r["hi"].strftime("%Y%m%d_%H%M%S") + f"{r['hi'].microsecond // 1000:03d}"
 
 
-def _value(df: DataFrame):
+def boundary_value(df: DataFrame):
+    """The time of each boundary, also where it is an integer key."""
     w = key_width("boundary_key")
     return F.coalesce(F.col("boundary"), F.when(w.isin(6, 8, 10), decode_date_key(F.col("boundary_key"))))
 
@@ -255,7 +257,7 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
         summaries[spec.table_name] = LC.range_summaries(spark, path, spec.schema, held, with_checksum=policy.is_archive)
     # Without the archive step, the manifest still decides which ranges may be purged.
     if policy.is_archive and {"archive", "purge"} & set(steps):
-        wanted = [f"{spec.table_name}_{_token(r, integer)}" for spec in store.tables for r in expired]
+        wanted = [f"{spec.table_name}_{archive_token(r, integer)}" for spec in store.tables for r in expired]
         manifest = store.manifest().where((F.col("database_name") == store.database) & F.col("archive_name").isin(wanted))
         manifest = manifest.select("table_name", "archive_name", "rows").collect()
         known: dict[tuple[str, str], set[int]] = {}
@@ -268,7 +270,7 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
             for r in expired:
                 pid = int(r["part_id"])
                 n = summ[pid].rows if pid in summ else 0
-                name = f"{spec.table_name}_{_token(r, integer)}"
+                name = f"{spec.table_name}_{archive_token(r, integer)}"
                 counts = known.get((spec.table_name, name))
                 if n == 0:
                     status = "empty"
@@ -354,7 +356,7 @@ def _run(store, policy, as_of, dry_run, steps, stop_after, log, res):
         if remove:
             try:
                 b = store.boundaries()
-                new_b = b.where(~_value(b).isin(remove))
+                new_b = b.where(~boundary_value(b).isin(remove))
                 if not dry_run:
                     store.publish_boundaries(new_b)
                     settle(store)
