@@ -143,3 +143,14 @@ def test_texts_do_not_depend_on_partitions(spark):
         for k, v in kept.items():
             spark.conf.set(k, v)
     assert len(found[0]) == 90 and found[0] == found[1] == found[2]
+
+
+def test_comments_forms_and_notices_inside_the_article_element_go():
+    # Made up: names of which one part only marks the block.
+    left_out = ['class="user-comments"', 'class="newsletter-form"', 'class="cookie-bar"', 'id="comment-12"', 'class="comments_section"']
+    for name in left_out:
+        page = f"<main><p>The article.</p><div {name}><p>Not the article.</p></div></main>"
+        assert [line.text for line in extraction.page_lines(page)] == ["The article."], name
+    for name in ['class="barcode"', 'class="form-of-art"', 'id="section-12"']:
+        page = f"<main><p>The article.</p><div {name}><p>More of it.</p></div></main>"
+        assert len(extraction.page_lines(page)) == 2, name

@@ -43,7 +43,7 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",)}
 #: Names of classes, ids and roles that mark what is not the article. Each part of a name must be
 #: a listed word, as names like ``no-sidebar`` or ``content-sidebar-wrap`` stand on the article too.
 _WORD = r"(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|cookies?|consent|notices?|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|comments?|replies|disqus|share|sharing|social|related|newsletter|subscribe|signup|popup|modal|widget|search|contentinfo|complementary|navigation)"
-NOT_ARTICLE = re.compile(rf"(?:^|\s)(?:site[_-]+)?{_WORD}(?:[_-]+(?:{_WORD}|area|box|buttons|links|list|posts))*(?:$|\s)", re.IGNORECASE)
+NOT_ARTICLE = re.compile(rf"(?:^|\s)(?:(?:site|user|reader)[_-]+)?{_WORD}(?:[_-]+(?:{_WORD}|area|bar|box|buttons|form|links|list|posts|section|thread|[0-9]+))*(?:$|\s)", re.IGNORECASE)
 #: Neighbours that share this much of their text are copies of one article; pages that differ in
 #: their articles share less, as menus and notices are left out before.
 COPY_SHARE = 0.75
