@@ -9,6 +9,7 @@ are kept though a neighbour has them too, as near pages can be copies.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from bisect import bisect
@@ -22,9 +23,11 @@ from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.common import file_system, shared_folder, slices
 
@@ -208,16 +211,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     other titles) are passed over, as what they share is the article. A page without another
     one of its host, or without a URL, keeps all its lines. Repeated rows are handled each on its own.
 
-    Sorted pages are written to shared storage in slices first, so that a page at the edge of
-    a slice finds its neighbours in others.
+    Pages are sorted as compressed lines, without their markup, and written to shared storage in
+    slices first, so that a page at the edge of a slice finds its neighbours in others.
     """
     spark = pages.sparkSession
     bare = F.regexp_replace(F.lower(F.coalesce(F.col("url").cast("string"), F.lit(""))), r"^[a-z]+://|[?#].*$", "")
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), bare.alias("at"))
-    rows = rows.withColumn("host", F.substring_index("at", "/", 1)).withColumn("tie", F.xxhash64("url", "html"))
+    rows = _with_packed_lines(rows.withColumn("host", F.substring_index("at", "/", 1)).withColumn("tie", F.xxhash64("url", "html")))
     ordered = rows.repartitionByRange("host", "at", "page_id", "tie").sortWithinPartitions("host", "at", "page_id", "tie")
     kind = pages.schema["page_id"].dataType.simpleString()
-    written = _write_slices(ordered.select("page_id", "url", "html", "at", "host"), shared_folder(spark, "page-lines"))
+    written = _write_slices(ordered.select("page_id", "url", "lines", "at", "host"), shared_folder(spark, "page-lines"))
     outer = _outer_neighbours(written)
     # A row stands for a whole slice, so the number of tasks follows the slices, not the bytes.
     plan = spark.createDataFrame(outer, "path string, before string, before_row bigint, after string, after_row bigint").coalesce(1).repartition(max(1, len(outer)))
@@ -230,6 +233,23 @@ def extract_text(pages: DataFrame) -> DataFrame:
     return plan.mapInArrow(run, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _with_packed_lines(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by ``lines``: the page's lines, compressed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=9)
+        for batch in slices(batches):
+            packed = [packer.compress(json.dumps(page_lines(t or ""), ensure_ascii=False).encode()) for t in batch.column("html").to_pylist()]
+            yield batch.drop_columns("html").append_column("lines", pa.array(packed, pa.binary()))
+
+    kept = T.StructType([f for f in pages.schema if f.name != "html"])
+    return pages.mapInArrow(run, kept.add("lines", "binary"))
+
+
+def _unpacked(lines: bytes) -> list[Line]:
+    return [Line(*line) for line in json.loads(zstandard.decompress(lines))]
+
+
 class _Page(NamedTuple):
     at: str
     host: str
@@ -261,8 +281,8 @@ def _write_slices(ordered: DataFrame, folder: str) -> list[_Slice]:
         count = second = last = 0
         with ExitStack() as stack:
             for batch in slices(batches):
-                url, html, at, host = (batch.column(i).to_pylist() for i in range(1, 5))
-                pages = [_Page(a, h, page_lines(t or "")) for a, h, t in zip(at, host, html, strict=True)]
+                url, lines, at, host = (batch.column(i).to_pylist() for i in range(1, 5))
+                pages = [_Page(a, h, _unpacked(packed)) for a, h, packed in zip(at, host, lines, strict=True)]
                 copies = []
                 for page in pages:
                     copies.append(_follows_copy(page, before))
@@ -276,7 +296,7 @@ def _write_slices(ordered: DataFrame, folder: str) -> list[_Slice]:
                     system, name = file_system(path)
                     system.create_dir(name.rpartition("/")[0], recursive=True)
                     sink = stack.enter_context(system.open_output_stream(name, compression=None))
-                    writer = stack.enter_context(pa.ipc.new_file(sink, made.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")))
+                    writer = stack.enter_context(pa.ipc.new_file(sink, made.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=9))))
                     writer.write_batch(made.slice(0, 1))
                     made = made.slice(1)
                 if made.num_rows:
