@@ -24,6 +24,25 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def with_numbered_columns(df: DataFrame, *used: str) -> tuple[DataFrame, *tuple[str, ...]]:
+    """The table with columns ``c0``, ``c1`` and so on, and the new names of the ``used`` ones.
+
+    An operator that keeps all columns works on these, so no name can clash with its own
+    working columns or needs quoting; :func:`with_names` gives the names back.
+    """
+    known = {name.lower(): f"c{i}" for i, name in enumerate(df.columns)}
+    return df.toDF(*(f"c{i}" for i in range(len(df.columns)))), *(known[name.lower()] for name in used)
+
+
+def with_names(df: DataFrame, names: list[str], added: list[str]) -> DataFrame:
+    """The columns of :func:`with_numbered_columns` under their ``names``, then the ``added`` ones.
+
+    Columns named like an added one are replaced by it, whatever the case of their letters.
+    """
+    taken = {name.lower() for name in added}
+    return df.select(*(F.col(f"c{i}").alias(name) for i, name in enumerate(names) if name.lower() not in taken), *added)
+
+
 def shared_folder(spark: SparkSession, job: str) -> str:
     """A new folder on shared storage, as a URI that tasks can open without Spark."""
     path = spark._jvm.org.apache.hadoop.fs.Path(workspace(spark, job))

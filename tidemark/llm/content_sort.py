@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WORD_SPACE, text_of
+from tidemark.llm.common import WORD_SPACE, text_of, with_names, with_numbered_columns
 
 #: The same groups in SQL, over a table or view ``documents``.
 EXACT_GROUPS_SQL = r"""
@@ -43,7 +43,8 @@ def exact_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> D
     The few texts with very many copies are counted ahead by their SHA-256 and sorted in
     several runs, so no task holds a large group.
     """
-    df = df.drop(*(c for c in ("keep_id", "group_size", "kept", "text_sha256") if c not in (text, doc_id)))
+    names = df.columns
+    df, text, doc_id = with_numbered_columns(df, text, doc_id)
     df = df.withColumn("_text", normalised(text)).withColumn("text_sha256", F.sha2("_text", 256))
     limit = max(SPLIT_ROWS, int(df.count() * SPLIT_SHARE))
     large = df.groupBy(F.col("text_sha256").alias("_sha")).agg(F.count("*").alias("_size"), F.min(doc_id).alias("_first")).where(F.col("_size") > limit)
@@ -54,10 +55,10 @@ def exact_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> D
     dealt = dealt.withColumn("_head", F.left("_text", F.lit(HEAD_CHARS))).withColumn("_hash", F.xxhash64("_text"))
     neighbours = Window.partitionBy("_head", "_hash", "_run", "_text").orderBy(F.col(doc_id).asc_nulls_last())
     group = neighbours.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
+    found = (
         dealt.repartitionByRange("_head", "_hash", "_run")
         .withColumn("keep_id", F.coalesce("_first", F.min(doc_id).over(group)))
         .withColumn("group_size", F.coalesce("_size", F.count(F.lit(1)).over(group)))
         .withColumn("kept", (F.row_number().over(neighbours) == 1) & F.col(doc_id).eqNullSafe(F.col("keep_id")))
-        .drop("_text", "_sha", "_size", "_first", "_run", "_head", "_hash")
     )
+    return with_names(found, names, ["keep_id", "group_size", "kept", "text_sha256"])

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import with_names, with_numbered_columns
 from tidemark.llm.ranks import bucket_count, shuffled, with_running
 
 #: Slots that a row of the plan holds, and the blocks up to which every executor gets the whole plan.
@@ -106,7 +107,8 @@ def mix_sources(df: DataFrame, weights: dict, source: str = "source", key: str =
     Input columns named ``block``, ``slot`` or ``place`` are replaced.
     """
     spark = df.sparkSession
-    df = df.drop(*(c for c in ("block", "slot", "place") if c not in (source, key, text)))
+    names = df.columns
+    df, source, key, text = with_numbered_columns(df, source, key, text)
     size = F.coalesce(F.octet_length(F.col(text).cast("string")), F.lit(0)).cast("long") + 8
     known = df.groupBy(F.col(source).alias("_for")).agg(F.count("*").alias("rows"), F.sum(size).alias("bytes")).collect()
     least = min(weights.values(), default=1)
@@ -117,9 +119,9 @@ def mix_sources(df: DataFrame, weights: dict, source: str = "source", key: str =
     df = df.withColumn("_source", F.col(source)).withColumn("_order", shuffled(seed, F.col(key), F.col(text)))
     placed = with_running(df, ["_source"], F.pmod("_order", F.lit(bucket_count(sum(r["rows"] for r in known)))), [F.col("_order"), F.col(key)], size)
     placed = placed.withColumn("block", F.expr(f"_before div {block_bytes}"))
-    return (
+    mixed = (
         placed.join(plan, F.col("_source").eqNullSafe(F.col("_for")) & (F.expr(f"block div {PLAN_SLOTS}") == F.col("_part")))
         .withColumn("slot", F.expr(f"_slots[cast(block % {PLAN_SLOTS} as int)]"))
         .withColumn("place", F.col("_before"))
-        .drop("_source", "_order", "_rank", "_before", "_total", "_for", "_part", "_slots")
     )
+    return with_names(mixed, names, ["block", "slot", "place"])

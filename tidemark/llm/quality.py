@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.llm.common import slices
+from tidemark.llm.common import slices, with_names, with_numbered_columns
 
 SYMBOLS = "#*$%&|<>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -140,9 +141,9 @@ def with_repetition(df: DataFrame, text: str = "text", rules: RepetitionRules |
     characters other than ASCII white space; a repeat may overlap itself.
     """
     rules = rules or RepetitionRules()
-    added = [*MEASURES, "base_failed", "kept"]
-    df = df.drop(*(c for c in added if c != text))
-    schema = ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema), *(f"{c} bigint" for c in MEASURES)])
+    names = df.columns
+    df, text = with_numbered_columns(df, text)
+    schema = T.StructType([*df.schema.fields, *(T.StructField(c, T.LongType()) for c in MEASURES)])
     at = df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +152,8 @@ def with_repetition(df: DataFrame, text: str = "text", rules: RepetitionRules |
             columns = [*batch.columns, *(pa.array(found[c], pa.int64()) for c in MEASURES)]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *MEASURES])
 
-    return df.mapInArrow(run, schema).withColumn("base_failed", base_failed(rules)).withColumn("kept", ~F.col("base_failed") & within_limits(rules))
+    found = df.mapInArrow(run, schema).withColumn("base_failed", base_failed(rules)).withColumn("kept", ~F.col("base_failed") & within_limits(rules))
+    return with_names(found, names, [*MEASURES, "base_failed", "kept"])
 
 
 def base_failed(rules: RepetitionRules) -> Column:
