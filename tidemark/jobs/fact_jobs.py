@@ -18,7 +18,7 @@ from tidemark.operators import series as S
 from tidemark.operators import stats as ST
 from tidemark.operators.boundaries import policy_values
 from tidemark.operators.ranges import assign_ranges, classify_ranges, layout_ranges, retention_cutoff
-from tidemark.sources.catalog import Catalog
+from tidemark.sources.catalog import Catalog, workspace
 
 
 def meter_ranges(c: Catalog) -> DataFrame:
@@ -313,7 +313,7 @@ def profile_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows whose partition key is NULL or cannot be decoded."""
+    """Fact rows whose partition key is NULL or cannot be decoded, written to a table of their own."""
     c = Catalog(spark, data_dir)
     nk = F.lit(None).cast("string")
     r = c.meter_readings.where(F.col("read_at").isNull()).select(
@@ -329,7 +329,10 @@ def key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         dk.cast("string").alias("raw_key"),
         F.when(dk.isNull(), "null_key").otherwise("undecodable").alias("reason"),
     )
-    return r.unionByName(a).unionByName(l_)
+    found = r.unionByName(a).unionByName(l_)
+    path = workspace(spark, "key_quarantine") + "/quarantine"
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def approx_key_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,25 +3,28 @@
 Each job lays out the layout's tables in a new folder of the session's workspace
 (``spark.checkpoint.dir``), carries out its steps there, and returns what it reads back.
 The source tables are never modified.
+
+Jobs that take ``stores`` can keep their stores instead: given that shared folder, they lay a
+layout out there the first time and from then on maintain the store that they find.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.defaults import AS_OF, LEDGER_DB, LEDGER_LAYOUT, METER_DB, METER_LAYOUT
-from tidemark.jobs.fact_jobs import known_range_counts
 from tidemark.jobs.log_jobs import interrupted_layouts
 from tidemark.operators import logs as L
 from tidemark.operators import policies as P
 from tidemark.operators.ranges import classify_ranges, layout_ranges
 from tidemark.plans import maintenance as M
 from tidemark.plans import switching as SW
-from tidemark.plans.dry_run import plan_actions
 from tidemark.plans.onboarding import onboard
+from tidemark.plans.standing import standing_store
 from tidemark.plans.store import LayoutStore
 from tidemark.sources import storage as ST
 from tidemark.sources.catalog import Catalog, workspace
@@ -44,9 +47,12 @@ def _policy(c: Catalog, database: str, layout: str) -> M.Policy:
     return M.Policy.from_row(row)
 
 
-def _store(spark: SparkSession, c: Catalog, job: str, database=METER_DB, layout=METER_LAYOUT) -> LayoutStore:
-    data = {t: c.table(t) for (db, t) in GIVEN_TABLES if db == database}
-    return M.init_store(spark, workspace(spark, job), c, database, layout, data)
+def _store(spark: SparkSession, c: Catalog, job: str, database=METER_DB, layout=METER_LAYOUT, stores: str | None = None) -> LayoutStore:
+    def lay_out(root: str) -> LayoutStore:
+        data = {t: c.table(t) for (db, t) in GIVEN_TABLES if db == database}
+        return M.init_store(spark, root, c, database, layout, data)
+
+    return standing_store(spark, stores, database, layout, lay_out) if stores else lay_out(workspace(spark, job))
 
 
 def _meter(c: Catalog):
@@ -54,18 +60,18 @@ def _meter(c: Catalog):
     return schema, layout_ranges(c.layout_boundaries, METER_DB, METER_LAYOUT)
 
 
-def maintain_layout(spark: SparkSession, data_dir: str, as_of=AS_OF, dry_run: bool = False) -> DataFrame:
+def maintain_layout(spark: SparkSession, data_dir: str, as_of=AS_OF, dry_run: bool = False, stores: str | None = None) -> DataFrame:
     """One full maintenance of the meter layout; returns rows per table and final range."""
     c = Catalog(spark, data_dir)
-    store = _store(spark, c, "maintain_layout")
+    store = _store(spark, c, "maintain_layout", stores=stores)
     M.maintain(store, _policy(c, METER_DB, METER_LAYOUT), as_of, dry_run=dry_run)
     return M.end_state(store)
 
 
-def ledger_maintain_layout(spark: SparkSession, data_dir: str, as_of=AS_OF, dry_run: bool = False) -> DataFrame:
+def ledger_maintain_layout(spark: SparkSession, data_dir: str, as_of=AS_OF, dry_run: bool = False, stores: str | None = None) -> DataFrame:
     """One full maintenance of the integer-keyed ledger layout; returns rows per final range."""
     c = Catalog(spark, data_dir)
-    store = _store(spark, c, "ledger_maintain_layout", LEDGER_DB, LEDGER_LAYOUT)
+    store = _store(spark, c, "ledger_maintain_layout", LEDGER_DB, LEDGER_LAYOUT, stores)
     M.maintain(store, _policy(c, LEDGER_DB, LEDGER_LAYOUT), as_of, dry_run=dry_run)
     return ledger_state(store)
 
@@ -78,11 +84,14 @@ def ledger_state(store: LayoutStore) -> DataFrame:
 
 
 def replay_daily_maintenance(
-    spark: SparkSession, data_dir: str, first=dt.datetime(2026, 6, 10, 10, 30), last=AS_OF
+    spark: SparkSession, data_dir: str, first=dt.datetime(2026, 6, 10, 10, 30), last=AS_OF, stores: str | None = None
 ) -> DataFrame:
-    """Catch up missed days: one maintenance per day, each on the previous day's result."""
+    """Catch up missed days: one maintenance per day, each on the previous day's result.
+
+    With ``stores``, a call after a stop goes on with the first day that did not end.
+    """
     c = Catalog(spark, data_dir)
-    store = _store(spark, c, "replay_daily_maintenance")
+    store = _store(spark, c, "replay_daily_maintenance", stores=stores)
     policy = _policy(c, METER_DB, METER_LAYOUT)
     replay(store, policy, first, last)
     return M.end_state(store)
@@ -236,7 +245,7 @@ def restore_partitions(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataF
     return spark.createDataFrame([(numbers[p], *done.get(p, (0, 0))) for p in ids], "partition_number int, rows_restored bigint, rows_after bigint")
 
 
-def slide_window_all_policies(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def slide_window_all_policies(spark: SparkSession, data_dir: str, as_of=AS_OF, stores: str | None = None) -> DataFrame:
     """Apply every active, valid policy in id order; one failure does not stop the others.
 
     Returns one row per policy: whether it ran, its run id, the action counts, and the
@@ -250,7 +259,7 @@ def slide_window_all_policies(spark: SparkSession, data_dir: str, as_of=AS_OF) -
             out.append((row["id"], row["database_name"], row["layout"], None, "skipped", row["reason"], 0, 0, 0, 0))
             continue
         try:
-            store = _store(spark, c, f"slide_window-{row['id']}", row["database_name"], row["layout"])
+            store = _store(spark, c, f"slide_window-{row['id']}", row["database_name"], row["layout"], stores)
             res = M.maintain(store, M.Policy.from_row(row), as_of, dry_run=False)
             purged = sum(p["rows"] for p in res.purge if p["purged"])
             status = "failed" if res.errors else "done"
@@ -265,29 +274,27 @@ def slide_window_all_policies(spark: SparkSession, data_dir: str, as_of=AS_OF) -
     )
 
 
-def nightly_run_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def nightly_run_report(spark: SparkSession, data_dir: str, as_of=AS_OF, stores: str | None = None) -> DataFrame:
     """Run all active policies in id order and report outcome, work and boundary gaps of each.
 
-    Gaps are those found before the run changed anything. ``purges``, ``merges`` and
-    ``splits`` count the planned actions, which the run carries out. ``failed_list`` names every failed layout. The report is stored
-    before it is returned; pass it to :func:`require_success` to fail with those names.
+    Gaps are those found before the run changed anything. ``purges`` (per table and range),
+    ``merges`` and ``splits`` count what was carried out. ``failed_list`` names every failed
+    layout. The report is stored before it is returned, under ``stores`` if given.
     """
     c = Catalog(spark, data_dir)
     checked = P.validate_policies(c.retention_policies, c.layout_boundaries, c.layout_tables)
     active = checked.where("is_active").orderBy("id").collect()
-    plan = plan_actions(checked.where("valid"), c.layout_boundaries, c.layout_tables, known_range_counts(c), c.archive_manifest, as_of)
-    planned = {tuple(r)[:3]: r[3] for r in plan.groupBy("database_name", "layout", "action").count().collect()}
     out = []
     for row in active:
         layout = (row["database_name"], row["layout"])
         reason, counts = row["reason"], (None,) * 5
         if row["valid"]:
             try:
-                store = _store(spark, c, f"nightly_run-{row['id']}", *layout)
+                store = _store(spark, c, f"nightly_run-{row['id']}", *layout, stores)
                 res = M.maintain(store, M.Policy.from_row(row), as_of, dry_run=False)
                 reason = "; ".join(res.errors) or None
                 gaps = [g["region"] for g in res.gaps]
-                counts = (gaps.count("tail"), gaps.count("head"), *(planned.get((*layout, a), 0) for a in ("purge", "merge", "split")))
+                counts = (gaps.count("tail"), gaps.count("head"), sum(p["purged"] for p in res.purge), len(res.merged), len(res.split))
             except Exception as e:  # reported at the end, so that the other layouts are maintained
                 reason = f"{type(e).__name__}: {e}"
         out.append((row["id"], *layout, "failed" if reason else "done", reason, *(counts if not reason else (None,) * 5)))
@@ -297,11 +304,20 @@ def nightly_run_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataF
         "id int, database_name string, layout string, outcome string, reason string, tail_gaps bigint, head_gaps bigint, "
         "purges bigint, merges bigint, splits bigint, failed_list string",
     )
-    path = workspace(spark, "nightly_run_report") + "/report"
+    path = f"{stores.rstrip('/')}/reports/{as_of:%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}" if stores else workspace(spark, "nightly_run_report") + "/report"
     report.coalesce(1).write.parquet(path)
     return spark.read.schema(report.schema).parquet(path)
 
 
+def nightly_run(spark: SparkSession, data_dir: str, as_of=AS_OF, stores: str | None = None) -> DataFrame:
+    """Maintain the layouts of all active policies, then fail if any of them failed.
+
+    The error names every failed layout with its reason, after all others were maintained and
+    the report was stored. Without a failure, the report is returned.
+    """
+    return require_success(nightly_run_report(spark, data_dir, as_of, stores))
+
+
 def onboard_plain_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring lineitem under management by month of its ship date; returns rows per range."""
     c = Catalog(spark, data_dir)
@@ -325,17 +341,18 @@ def require_success(report: DataFrame) -> DataFrame:
     return report
 
 
-def resume_interrupted_runs(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def resume_interrupted_runs(spark: SparkSession, data_dir: str, as_of=AS_OF, stores: str | None = None) -> DataFrame:
     """Rerun the maintenance of each layout whose latest logged run never ended.
 
     Returns those layouts with their unfinished run; only ``runnable`` ones, which have a
     valid policy, are maintained. ``as_of`` is the clock of runs that did not log theirs.
+    With ``stores``, another call no longer lists the layouts that this one finished.
     """
     c = Catalog(spark, data_dir)
-    listed = interrupted_layouts(spark, data_dir)
+    listed = interrupted_layouts(spark, data_dir, stores)
     for r in listed.where("runnable").orderBy("database_name", "layout").collect():
         layout = (r["database_name"], r["layout"])
-        resume(_store(spark, c, "resume_interrupted_runs", *layout), _policy(c, *layout), as_of)
+        resume(_store(spark, c, "resume_interrupted_runs", *layout, stores), _policy(c, *layout), as_of)
     return listed
 
 

@@ -50,6 +50,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``, in order."""
+    fs, p = _path(spark, pattern)
+    return sorted(st.getPath().toString() for st in fs.globStatus(p) or [])
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS file exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
