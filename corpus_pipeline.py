@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents its predecessor kept and the catalog's folder.
-All but the last return documents with the columns they got.
+All but the last return documents with the columns they got, whatever these are called. An
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,12 +20,20 @@ from tidemark.llm.simhash import near_duplicates
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves too much."""
+    """Drop documents that are too short or repeat themselves too much.
+
+    NULL and empty texts have no words and go. Each row is judged on its own, so repeated rows
+    stay or go together.
+    """
     return with_repetition(docs).where("kept").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts, the one with the smallest id.
+
+    A NULL text equals an empty one. Of rows that repeat the smallest id one stays, and rows
+    without an id stay only where no copy has one.
+    """
     return exact_groups(docs).where("kept").select(docs.columns)
 
 
@@ -40,12 +49,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the documents in the order of the source mixture."""
+    """Put the documents in the order of the source mixture.
+
+    All rows stay, repeated ones too. NULL is a source like others; NULL and empty texts take
+    up a few bytes of the mixture.
+    """
     return mix_sources(docs, smoothed_weights(docs)).orderBy("slot", "place", "doc_id").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents and cut them into sequences of binary lengths, each in the mixture's order."""
+    """Encode the documents and cut them into sequences of binary lengths, each in the mixture's order.
+
+    A NULL or empty text gives one sequence with the end token alone; repeated rows are packed
+    each on its own.
+    """
     return pack_in_order(docs, tokenizer("word_bpe_49k.json"), shared_folder(spark, "packing"), special_tokens=True)
 
 
