@@ -19,26 +19,26 @@ def with_running(df: DataFrame, groups: list[str], bucket: Column, order: list[C
     group. NULL is a group of its own.
     """
     df = df.withColumn("_bucket", bucket).withColumn("_value", value if value is not None else F.lit(1).cast("long"))
-    sums = df.groupBy(*groups, "_bucket").agg(F.count("*").alias("_rows"), F.sum("_value").alias("_sum"))
-    whole = Window.partitionBy(*groups)
+    # A struct is never NULL, so plain equality matches all groups and the join below finds its rows
+    # where the window left them. Null-safe equality would shuffle whole rows a second time.
+    df = df.withColumn("_group", F.struct(*groups) if groups else F.struct(F.lit(0)))
+    sums = df.groupBy("_group", "_bucket").agg(F.count("*").alias("_rows"), F.sum("_value").alias("_sum"))
+    whole = Window.partitionBy("_group")
     earlier = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(
-        *(F.col(g).alias(f"_of_{g}") for g in groups),
-        F.col("_bucket").alias("_of_bucket"),
+        "_group",
+        "_bucket",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
         F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"),
         F.sum("_sum").over(whole).alias("_total"),
     )
-    here = Window.partitionBy(*groups, "_bucket").orderBy(*order)
+    here = Window.partitionBy("_group", "_bucket").orderBy(*order)
     ranked = df.withColumn("_row", F.row_number().over(here)).withColumn("_sum", F.sum("_value").over(here.rowsBetween(Window.unboundedPreceding, 0)))
-    same = F.col("_bucket") == F.col("_of_bucket")
-    for g in groups:
-        same &= F.col(g).eqNullSafe(F.col(f"_of_{g}"))
     return (
-        ranked.join(sums, same)
+        ranked.join(sums, ["_group", "_bucket"])
         .withColumn("_rank", F.col("_rows_before") + F.col("_row") - 1)
         .withColumn("_before", F.col("_sum_before") + F.col("_sum") - F.col("_value"))
-        .drop("_bucket", "_value", "_row", "_sum", "_rows_before", "_sum_before", "_of_bucket", *(f"_of_{g}" for g in groups))
+        .drop("_group", "_bucket", "_value", "_row", "_sum", "_rows_before", "_sum_before")
     )
 
 
