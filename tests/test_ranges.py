@@ -98,3 +98,19 @@ def test_integer_placement_against_brute_force(spark, values):
     df = spark.createDataFrame(list(enumerate(keys)), "id long, k long")
     got = assign_ranges(df, "k", layout_ranges(bounds, "d", "l"), integer=True, keep=("partition_number",)).collect()
     assert sorted((r["id"], r["partition_number"]) for r in got) == [(i, 1 + sum(k is not None and v <= k for v in values)) for i, k in enumerate(keys)]
+
+
+def test_layout_ranges_are_a_literal_table_of_known_size(spark):
+    a, b, c = (D(2025, 1, day) for day in (1, 2, 3))
+    bounds = _boundaries(spark, [a, b, c])
+    ranges = layout_ranges(bounds, "d", "l")
+    found = ranges.orderBy("partition_number").collect()
+    assert [(r.partition_number, r.lo, r.hi) for r in found] == [(1, None, a), (2, a, b), (3, b, c), (4, c, None)]
+    rows = spark.range(10).select(F.expr("timestamp_ntz'2025-01-02' + make_dt_interval(0, cast(id as int))").alias("at"))
+    placed = assign_ranges(rows, "at", ranges)
+    assert {r.partition_number for r in placed.collect()} == {3}
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "ExistingRDD" not in plan
+    nothing = layout_ranges(bounds, "d", "unknown")
+    assert nothing.count() == 0 and nothing.columns == ranges.columns
+    assert {r.partition_number for r in assign_ranges(rows, "at", nothing).collect()} == {1}

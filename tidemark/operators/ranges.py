@@ -87,7 +87,9 @@ def local_ranges(boundaries: DataFrame) -> DataFrame:
     instead of deriving it from the boundaries each time.
     """
     ranges = partition_ranges(boundaries)
-    return boundaries.sparkSession.createDataFrame(ranges.collect(), ranges.schema)
+    # From an Arrow table Spark makes a literal relation of known size, so that joins with it
+    # are planned as broadcasts. From a list of rows it makes an RDD of unknown size.
+    return boundaries.sparkSession.createDataFrame(ranges.toArrow(), ranges.schema)
 
 
 def layout_ranges(boundaries: DataFrame, database: str, layout: str) -> DataFrame:
@@ -119,8 +121,9 @@ def _cell(key: Column, integer: bool, grain: str) -> Column:
 
 def _span(ranges: DataFrame, integer: bool) -> _Span | None:
     hi = F.col(KEY_BOUNDS[1] if integer else TIME_BOUNDS[1])
-    row = ranges.agg(F.min(hi), F.max(hi), F.sort_array(F.collect_set(_block(hi, integer)))).first()
-    return None if row[0] is None else _Span(row[0], row[1], tuple(row[2]))
+    # A literal relation answers this without a job.
+    rows = ranges.where(hi.isNotNull()).select(hi, _block(hi, integer)).collect()
+    return _Span(min(r[0] for r in rows), max(r[0] for r in rows), tuple(sorted({r[1] for r in rows}))) if rows else None
 
 
 def expand_ranges(ranges: DataFrame, span: _Span, *, integer: bool = False, grain: str = "day") -> DataFrame:
