@@ -241,3 +241,19 @@ def test_boundaries_within_a_minute_are_refused(spark):
     b = spark.createDataFrame([("d", "l", v, None) for v in values], "database_name string, layout string, boundary timestamp_ntz, boundary_key long")
     with pytest.raises(ValueError, match="within one minute"):
         ST.write_partitioned(spark.createDataFrame([(values[0],)], "k timestamp_ntz"), "k", layout_ranges(b, "d", "l"), tempfile.mkdtemp(prefix="tidemark-minute-") + "/t")
+
+
+def test_a_large_range_is_archived_by_many_tasks(spark, tmp_path):
+    path, ranges = f"{tmp_path}/t", layout_ranges(spark.createDataFrame([("db", "l", dt.datetime(2026, 6, 1), None)], "database_name string, layout string, boundary timestamp_ntz, boundary_key long"), "db", "l")
+    for batch in range(4):
+        rows = spark.range(50).select((F.col("id") + 50 * batch).alias("id"), F.lit(dt.datetime(2026, 5, 1)).cast("timestamp_ntz").alias("at"))
+        ST.write_partitioned(rows.coalesce(1), "at", ranges, path, mode="append")
+    # Each stored file is a task of its own, as the files of large tables are.
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        folder, archives = LC.archive_ranges(spark, path, rows.schema, f"{tmp_path}/archive", {0: "t_20260601"})
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert archives["t_20260601"].rows == 200
+    assert len(ST.data_files(spark, f"{folder}/{LC.ARCHIVE_COL}=t_20260601")) >= 4
