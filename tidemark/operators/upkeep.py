@@ -60,7 +60,7 @@ def compact(
     if groups:
         chosen = [name for g in groups for name in g]
         of = spark.createDataFrame([(name, i) for i, g in enumerate(groups) for name in g], "_name string, _group long")
-        rows = ST.read_files(spark, path, schema, chosen).withColumn("_name", _file()).join(of, "_name").drop("_name")
+        rows = ST.read_files(spark, path, schema, chosen).withColumn("_name", _file()).join(F.broadcast(of), "_name").drop("_name")
         ST.swap_files(rows, key, path, chosen, compression=compression, by="_group", verify=True)
     present = [(p, sum(n for _, n in held), len(held), len(ST.part_files(spark, path, [p]))) for p, held in sorted(files.items())]
     return spark.createDataFrame(present, "part_id bigint, rows bigint, files_before bigint, files_after bigint")
